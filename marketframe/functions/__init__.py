@@ -1,35 +1 @@
 """Column expressions shared by the operators; none needs a Python UDF."""
-
-from marketframe.functions.json_values import (
-    indicator_map,
-    indicator_number,
-    is_json_object,
-    variant_number,
-)
-from marketframe.functions.labels import percent_change, risk_level, trend_direction
-from marketframe.functions.symbols import asset_id_for_symbol, display_symbol, normalize_symbol
-from marketframe.functions.times import (
-    epoch_slice,
-    parse_iso_instant,
-    utc_date,
-    utc_month_start,
-    daily_timestamp,
-)
-
-__all__ = [
-    "indicator_map",
-    "indicator_number",
-    "is_json_object",
-    "variant_number",
-    "percent_change",
-    "risk_level",
-    "trend_direction",
-    "asset_id_for_symbol",
-    "display_symbol",
-    "normalize_symbol",
-    "epoch_slice",
-    "parse_iso_instant",
-    "utc_date",
-    "utc_month_start",
-    "daily_timestamp",
-]

@@ -12,9 +12,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.operators import analytics, series, store
+from marketframe.operators import analytics, bars, reports, series, store, temporal
+from marketframe.plans import ingest
+from marketframe.plans.warehouse import Warehouse
+from marketframe.sources import payloads
+from marketframe.sources.bar_files import bar_lines as _bar_lines
 from marketframe.sources.landing import read_landed
 
+# Parameters of the jobs that need a time. Chosen inside the span of the data;
+# callers of the operators pass their own.
+RISK_AS_OF = "2025-01-01T00:00:00Z"
+CHANGES_FROM = "2024-01-01T00:00:00Z"
+CHANGES_TO = "2025-01-01T00:00:00Z"
+
 
 def stored_observations(spark: SparkSession, folder: str) -> DataFrame:
     return store.store_observations(read_landed(spark, folder, "observations"))
@@ -31,13 +41,19 @@ def stored_sources(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ observation log
 
 
-def load_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored observation log (first write wins, content unchanged)."""
-    return stored_observations(spark, folder)
+def load_observations(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Quarantine invalid observations and append new identities to the stored log; returns the log."""
+    wh = Warehouse(spark, warehouse)
+    return ingest.load_observation_log(wh, read_landed(spark, folder, "observations")).select(
+        *store.STORED_OBSERVATION_COLUMNS
+    )
 
 
-def observation_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return store.observation_rejects(read_landed(spark, folder, "observations"))
+def observation_rejects(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Write the rejected observations to the quarantine table and return them."""
+    wh = Warehouse(spark, warehouse)
+    wh.append("quarantine_observations", store.observation_rejects(read_landed(spark, folder, "observations")), ("obs_seq",))
+    return wh.read("quarantine_observations")
 
 
 def observation_record_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,3 +132,178 @@ def monthly_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.forecast_backtest(stored_observations(spark, folder))
+
+
+def series_scorecard_table(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Write the per-series scorecard as a warehouse table and return it as stored."""
+    wh = Warehouse(spark, warehouse)
+    return wh.replace("series_scorecard", analytics.series_scorecard(stored_observations(spark, folder)))
+
+
+def series_risk_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.series_risk_as_of(stored_observations(spark, folder), RISK_AS_OF)
+
+
+# ------------------------------------------------------------ catalogs
+
+
+def load_asset_log(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Quarantine invalid asset rows and append new identities to the stored asset log."""
+    wh = Warehouse(spark, warehouse)
+    return ingest.load_asset_log(wh, read_landed(spark, folder, "asset_records"))
+
+
+def load_provider_log(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    wh = Warehouse(spark, warehouse)
+    return ingest.load_provider_log(wh, read_landed(spark, folder, "provider_records"))
+
+
+def catalog_rejects(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Write the rejected asset rows to the quarantine table and return them."""
+    wh = Warehouse(spark, warehouse)
+    wh.append("quarantine_assets", store.catalog_rejects(read_landed(spark, folder, "asset_records")), ("asset_seq",))
+    return wh.read("quarantine_assets")
+
+
+def deactivate_assets(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Append the submitted markers to the stored asset log and report on each stored marker."""
+    wh = Warehouse(spark, warehouse)
+    submitted = read_landed(spark, folder, "asset_records")
+    ingest.load_asset_log(wh, submitted.where("record_kind = 'version'"))
+    stored = ingest.append_markers(wh, submitted)
+    return temporal.deactivation_report(stored)
+
+
+def asset_state_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return temporal.asset_state_as_of(stored_assets(spark, folder))
+
+
+def assets_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return temporal.assets_as_of(stored_assets(spark, folder))
+
+
+def assets_page(spark: SparkSession, folder: str) -> DataFrame:
+    return temporal.assets_page(stored_assets(spark, folder))
+
+
+def sources_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return temporal.sources_as_of(stored_sources(spark, folder))
+
+
+def sources_page(spark: SparkSession, folder: str) -> DataFrame:
+    return temporal.sources_page(stored_sources(spark, folder))
+
+
+def lookup_assets(spark: SparkSession, folder: str) -> DataFrame:
+    return temporal.lookup_assets(read_landed(spark, folder, "lookups"), stored_assets(spark, folder))
+
+
+def lookup_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return temporal.lookup_sources(read_landed(spark, folder, "lookups"), stored_sources(spark, folder))
+
+
+def asset_history(spark: SparkSession, folder: str) -> DataFrame:
+    return temporal.asset_history(stored_assets(spark, folder))
+
+
+def source_history(spark: SparkSession, folder: str) -> DataFrame:
+    return temporal.source_history(stored_sources(spark, folder))
+
+
+def asset_activity_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return temporal.asset_activity_intervals(stored_assets(spark, folder))
+
+
+def catalog_changes_between(spark: SparkSession, folder: str) -> DataFrame:
+    return temporal.catalog_changes_between(stored_assets(spark, folder), CHANGES_FROM, CHANGES_TO)
+
+
+def observations_with_asset_version(spark: SparkSession, folder: str) -> DataFrame:
+    return temporal.observations_with_asset_version(stored_observations(spark, folder), stored_assets(spark, folder))
+
+
+def lookup_values_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return temporal.lookup_values_as_of(read_landed(spark, folder, "lookups"), stored_observations(spark, folder))
+
+
+# ------------------------------------------------------------ reports
+
+
+def provider_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.provider_coverage(stored_observations(spark, folder), stored_sources(spark, folder))
+
+
+def arrival_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.arrival_lag_report(stored_observations(spark, folder))
+
+
+def orphan_series(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.orphan_series(
+        stored_observations(spark, folder), stored_assets(spark, folder), stored_sources(spark, folder)
+    )
+
+
+def indicator_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.indicator_catalog(stored_observations(spark, folder))
+
+
+def approx_series_per_source(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_series_per_source(stored_observations(spark, folder))
+
+
+def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_return_quantiles(stored_observations(spark, folder))
+
+
+def active_asset_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.active_asset_risk(stored_observations(spark, folder), stored_assets(spark, folder))
+
+
+def risk_by_asset_class(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.risk_by_asset_class(stored_observations(spark, folder), stored_assets(spark, folder))
+
+
+# ------------------------------------------------------------ provider bars
+
+
+def normalize_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    return bars.normalize_symbols(read_landed(spark, folder, "bar_files"))
+
+
+def bar_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return _bar_lines(read_landed(spark, folder, "bar_files"))
+
+
+def bars_tail(spark: SparkSession, folder: str) -> DataFrame:
+    return bars.bars_tail(read_landed(spark, folder, "bar_files"))
+
+
+def bars_to_observations(spark: SparkSession, folder: str) -> DataFrame:
+    return bars.bars_to_observations(read_landed(spark, folder, "bar_files"))
+
+
+def catalog_from_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return bars.catalog_from_bars(read_landed(spark, folder, "bar_files"))
+
+
+def ingest_daily_bars(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load every landed daily-bar file into the warehouse; one report row per file."""
+    wh = Warehouse(spark, warehouse)
+    return ingest.ingest_daily_bars(wh, read_landed(spark, folder, "bar_files"))
+
+
+# ------------------------------------------------------------ JSON payloads
+
+
+def read_payload_records(spark: SparkSession, folder: str) -> DataFrame:
+    return payloads.read_payload_records(read_landed(spark, folder, "payload_batches"))
+
+
+def conform_payload_records(spark: SparkSession, folder: str) -> DataFrame:
+    return payloads.conform_payload_records(read_landed(spark, folder, "payload_batches"))
+
+
+def ingest_payloads(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Validate and load every landed JSON payload; one report row per batch."""
+    wh = Warehouse(spark, warehouse)
+    return ingest.ingest_payloads(wh, read_landed(spark, folder, "payload_batches"))
