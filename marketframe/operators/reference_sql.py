@@ -177,3 +177,335 @@ SELECT asset_id, source_id, "timestamp", obs_seq, batch_id, received_at AS inges
 FROM stored
 """
 )
+
+
+# ------------------------------------------------------------------ catalogs
+
+# Stored asset log: valid rows with defaults; smallest asset_seq per identity,
+# except an identity made only of undated versions from one batch keeps the largest.
+STORED_ASSETS = """
+asub AS (
+  SELECT *, CASE
+    WHEN asset_id IS NULL THEN 'missing_asset_id'
+    WHEN record_kind = 'version' THEN CASE
+      WHEN symbol IS NULL THEN 'missing_symbol' WHEN name IS NULL THEN 'missing_name'
+      WHEN asset_class IS NULL THEN 'missing_asset_class' WHEN region IS NULL THEN 'missing_region' END
+    WHEN record_kind = 'availability_marker' THEN CASE WHEN valid_from IS NULL THEN 'missing_valid_from' END
+    ELSE 'unknown_kind' END AS reject
+  FROM asset_records
+),
+av AS (
+  SELECT * EXCLUDE (valid_from), coalesce(valid_from, received_at) AS valid_from,
+         (record_kind = 'version' AND valid_from IS NULL) AS undated
+  FROM asub WHERE reject IS NULL
+),
+ag AS (
+  SELECT asset_id, valid_from, record_kind, bool_and(undated) AND min(batch_id) = max(batch_id) AS last_wins
+  FROM av GROUP BY asset_id, valid_from, record_kind
+),
+ar AS (
+  SELECT av.*, row_number() OVER (PARTITION BY av.asset_id, av.valid_from, av.record_kind
+           ORDER BY CASE WHEN ag.last_wins THEN -av.asset_seq ELSE av.asset_seq END) AS rn
+  FROM av JOIN ag USING (asset_id, valid_from, record_kind)
+),
+stored_assets AS (
+  SELECT asset_id, valid_from, record_kind, asset_seq, symbol, name, asset_class, region, currency, description,
+         attributes, CASE WHEN record_kind = 'availability_marker' THEN 'inactive' ELSE 'active' END AS status,
+         CASE WHEN record_kind = 'availability_marker' THEN coalesce(reason, 'not available anymore') END AS reason,
+         received_at AS ingested_at,
+         CASE WHEN record_kind = 'availability_marker' THEN 1 ELSE 0 END AS kind_rank
+  FROM ar WHERE rn = 1
+),
+asset_state AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY asset_id ORDER BY valid_from DESC, kind_rank DESC) AS rn
+    FROM stored_assets) WHERE rn = 1
+)
+"""
+
+STORED_SOURCES = """
+sv AS (
+  SELECT * EXCLUDE (valid_from), coalesce(valid_from, received_at) AS valid_from, valid_from IS NULL AS undated
+  FROM provider_records
+),
+sg AS (
+  SELECT source_id, valid_from, bool_and(undated) AND min(batch_id) = max(batch_id) AS last_wins
+  FROM sv GROUP BY source_id, valid_from
+),
+sr AS (
+  SELECT sv.*, row_number() OVER (PARTITION BY sv.source_id, sv.valid_from
+           ORDER BY CASE WHEN sg.last_wins THEN -sv.provider_seq ELSE sv.provider_seq END) AS rn
+  FROM sv JOIN sg USING (source_id, valid_from)
+),
+stored_sources AS (
+  SELECT source_id, valid_from, provider_seq, name, coalesce(vendor_type, 'sample') AS vendor_type, api_url,
+         license, attributes, 'active' AS status, 'version' AS record_kind, received_at AS ingested_at
+  FROM sr WHERE rn = 1
+)
+"""
+
+LOAD_ASSET_LOG_SQL = "WITH " + STORED_ASSETS + "SELECT * EXCLUDE (kind_rank) FROM stored_assets"
+
+LOAD_PROVIDER_LOG_SQL = "WITH " + STORED_SOURCES + "SELECT * FROM stored_sources"
+
+CATALOG_REJECTS_SQL = (
+    "WITH " + STORED_ASSETS + "SELECT asset_seq, asset_id, record_kind, reject AS reason FROM asub WHERE reject IS NOT NULL"
+)
+
+ASSET_STATE_AS_OF_SQL = (
+    "WITH "
+    + STORED_ASSETS
+    + """SELECT asset_id, status, valid_from, asset_seq, symbol, name, asset_class, region, currency,
+  CASE WHEN record_kind = 'availability_marker' THEN reason END AS reason
+FROM asset_state"""
+)
+
+ASSETS_AS_OF_SQL = (
+    "WITH "
+    + STORED_ASSETS
+    + """SELECT asset_id, symbol, name, asset_class, region, currency, description, attributes, valid_from, asset_seq,
+  row_number() OVER (ORDER BY valid_from DESC, asset_id) - 1 AS list_rank
+FROM asset_state WHERE record_kind = 'version'"""
+)
+
+ASSETS_PAGE_SQL = (
+    "WITH "
+    + STORED_ASSETS
+    + """, listed AS (
+  SELECT asset_id, name, valid_from, asset_seq,
+    row_number() OVER (ORDER BY valid_from DESC, asset_id) - 1 AS list_rank
+  FROM asset_state WHERE record_kind = 'version')
+SELECT list_rank, asset_id, name, valid_from, asset_seq FROM listed WHERE list_rank < 100"""
+)
+
+SOURCES_AS_OF_SQL = (
+    "WITH "
+    + STORED_SOURCES
+    + """, chosen AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_id ORDER BY valid_from DESC) AS rn
+                 FROM stored_sources) WHERE rn = 1)
+SELECT source_id, name, vendor_type, api_url, license, attributes, valid_from, provider_seq,
+  row_number() OVER (ORDER BY valid_from DESC, source_id) - 1 AS list_rank
+FROM chosen"""
+)
+
+LOOKUP_ASSETS_SQL = (
+    "WITH "
+    + STORED_ASSETS
+    + """, cand AS (
+  SELECT p.probe_id, p.asset_id, p.as_of, a.record_kind, a.asset_seq, a.valid_from, a.symbol, a.name,
+         a.asset_class, a.region, a.currency,
+         row_number() OVER (PARTITION BY p.probe_id ORDER BY a.valid_from DESC NULLS LAST, a.kind_rank DESC) AS rn
+  FROM lookups p LEFT JOIN stored_assets a
+    ON a.asset_id = p.asset_id AND (p.as_of IS NULL OR a.valid_from <= p.as_of))
+SELECT probe_id, asset_id, as_of, coalesce(record_kind = 'version', false) AS found,
+  CASE WHEN record_kind = 'version' THEN asset_seq END AS asset_seq,
+  CASE WHEN record_kind = 'version' THEN valid_from END AS valid_from,
+  CASE WHEN record_kind = 'version' THEN symbol END AS symbol,
+  CASE WHEN record_kind = 'version' THEN name END AS name,
+  CASE WHEN record_kind = 'version' THEN asset_class END AS asset_class,
+  CASE WHEN record_kind = 'version' THEN region END AS region,
+  CASE WHEN record_kind = 'version' THEN currency END AS currency
+FROM cand WHERE rn = 1"""
+)
+
+LOOKUP_SOURCES_SQL = (
+    "WITH "
+    + STORED_SOURCES
+    + """, cand AS (
+  SELECT p.probe_id, p.source_id, p.as_of, s.provider_seq, s.valid_from, s.name, s.vendor_type, s.api_url,
+         row_number() OVER (PARTITION BY p.probe_id ORDER BY s.valid_from DESC NULLS LAST) AS rn
+  FROM lookups p LEFT JOIN stored_sources s
+    ON s.source_id = p.source_id AND (p.as_of IS NULL OR s.valid_from <= p.as_of))
+SELECT probe_id, source_id, as_of, provider_seq IS NOT NULL AS found, provider_seq, valid_from, name, vendor_type,
+  api_url
+FROM cand WHERE rn = 1"""
+)
+
+ASSET_HISTORY_SQL = (
+    "WITH "
+    + STORED_ASSETS
+    + """SELECT asset_id, row_number() OVER (PARTITION BY asset_id ORDER BY valid_from, kind_rank) - 1 AS history_position,
+  valid_from, record_kind, status, asset_seq, name, reason
+FROM stored_assets"""
+)
+
+SOURCE_HISTORY_SQL = (
+    "WITH "
+    + STORED_SOURCES
+    + """SELECT source_id, row_number() OVER (PARTITION BY source_id ORDER BY valid_from) - 1 AS history_position,
+  valid_from, provider_seq, name, vendor_type, api_url
+FROM stored_sources"""
+)
+
+DEACTIVATE_ASSETS_SQL = (
+    "WITH "
+    + STORED_ASSETS
+    + """SELECT m.asset_id, m.valid_from, m.asset_seq, m.reason,
+  EXISTS (SELECT 1 FROM stored_assets v WHERE v.asset_id = m.asset_id AND v.record_kind = 'version') AS known_asset,
+  (SELECT min(v.valid_from) FROM stored_assets v
+   WHERE v.asset_id = m.asset_id AND v.record_kind = 'version' AND v.valid_from > m.valid_from) AS reactivated_at
+FROM stored_assets m WHERE m.record_kind = 'availability_marker'"""
+)
+
+OBSERVATIONS_WITH_ASSET_VERSION_SQL = (
+    "WITH "
+    + STORED_OBSERVATIONS
+    + ", "
+    + STORED_ASSETS
+    + """, cand AS (
+  SELECT o.asset_id, o.source_id, o."timestamp", o.obs_seq, a.record_kind, a.asset_seq, a.name, a.asset_class,
+    row_number() OVER (PARTITION BY o.asset_id, o.source_id, o."timestamp"
+                       ORDER BY a.valid_from DESC NULLS LAST, a.kind_rank DESC) AS rn
+  FROM stored o LEFT JOIN stored_assets a ON a.asset_id = o.asset_id AND a.valid_from <= o."timestamp")
+SELECT asset_id, source_id, "timestamp", obs_seq, coalesce(record_kind = 'version', false) AS asset_active,
+  CASE WHEN record_kind = 'version' THEN asset_seq END AS asset_seq,
+  CASE WHEN record_kind = 'version' THEN name END AS asset_name,
+  CASE WHEN record_kind = 'version' THEN asset_class END AS asset_class
+FROM cand WHERE rn = 1"""
+)
+
+LOOKUP_VALUES_AS_OF_SQL = (
+    "WITH "
+    + STORED_OBSERVATIONS
+    + """, cand AS (
+  SELECT p.probe_id, p.asset_id, p.source_id, p.as_of, o."timestamp", o.obs_seq, o.indicators, o.ind,
+    row_number() OVER (PARTITION BY p.probe_id ORDER BY o."timestamp" DESC NULLS LAST) AS rn
+  FROM lookups p LEFT JOIN stored o
+    ON o.asset_id = p.asset_id AND o.source_id = p.source_id AND (p.as_of IS NULL OR o."timestamp" <= p.as_of)),
+typed_c AS (SELECT *, json_type(ind::JSON, '$."close"') AS ct FROM cand WHERE rn = 1)
+SELECT probe_id, asset_id, source_id, as_of, obs_seq IS NOT NULL AS found, "timestamp", obs_seq, indicators,
+  CASE WHEN ct = 'BOOLEAN' THEN CASE WHEN json_extract_string(ind, '$."close"') = 'true' THEN 1.0 ELSE 0.0 END
+       WHEN ct IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(CAST(json_extract_string(ind, '$."close"') AS DOUBLE))
+       THEN CAST(json_extract_string(ind, '$."close"') AS DOUBLE) END AS close
+FROM typed_c"""
+)
+
+LATEST_VALUES_SQL = (
+    "WITH "
+    + STORED_OBSERVATIONS
+    + """, last_row AS (
+  SELECT *, count(*) OVER (PARTITION BY asset_id, source_id) AS stored_rows,
+    row_number() OVER (PARTITION BY asset_id, source_id ORDER BY "timestamp" DESC) AS rn,
+    json_type(ind::JSON, '$."close"') AS ct
+  FROM stored)
+SELECT asset_id, source_id, "timestamp", obs_seq, indicators,
+  CASE WHEN ct = 'BOOLEAN' THEN CASE WHEN json_extract_string(ind, '$."close"') = 'true' THEN 1.0 ELSE 0.0 END
+       WHEN ct IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(CAST(json_extract_string(ind, '$."close"') AS DOUBLE))
+       THEN CAST(json_extract_string(ind, '$."close"') AS DOUBLE) END AS close,
+  stored_rows
+FROM last_row WHERE rn = 1"""
+)
+
+SERIES_DETAILS_SQL = (
+    "WITH "
+    + STORED_OBSERVATIONS
+    + """, keyed AS (SELECT asset_id, source_id, "timestamp", unnest(json_keys(ind)) AS k FROM stored),
+names AS (SELECT asset_id, source_id, list_sort(list_distinct(list(k))) AS fields FROM keyed GROUP BY ALL)
+SELECT s.asset_id, s.source_id, count(*) AS count, min(s."timestamp") AS first_timestamp,
+  max(s."timestamp") AS last_timestamp, coalesce(any_value(n.fields), []) AS indicator_fields
+FROM stored s LEFT JOIN names n USING (asset_id, source_id)
+GROUP BY s.asset_id, s.source_id"""
+)
+
+OBSERVATION_REJECTS_SQL = """
+WITH clean AS (
+  SELECT *, regexp_replace(indicators, ':\\s*(NaN|-?Infinity)', ': null', 'g') AS ind FROM observations)
+SELECT obs_seq, batch_id, CASE
+  WHEN asset_id IS NULL THEN 'missing_asset_id' WHEN source_id IS NULL THEN 'missing_source_id'
+  WHEN "timestamp" IS NULL THEN 'missing_timestamp' ELSE 'bad_indicators' END AS reason
+FROM clean
+WHERE asset_id IS NULL OR source_id IS NULL OR "timestamp" IS NULL
+   OR ind IS NULL OR NOT json_valid(ind) OR json_type(ind::JSON) <> 'OBJECT'
+"""
+
+IDENTITY_CONFLICTS_SQL = (
+    "WITH "
+    + STORED_OBSERVATIONS
+    + """SELECT asset_id, source_id, "timestamp", count(*) AS submissions, count(DISTINCT indicators) AS distinct_contents,
+  min(obs_seq) AS kept_obs_seq, max(obs_seq) AS last_obs_seq, count(DISTINCT indicators) > 1 AS conflicting
+FROM valid GROUP BY asset_id, source_id, "timestamp" HAVING count(*) > 1"""
+)
+
+OBSERVATION_RECORD_IDS_SQL = (
+    "WITH "
+    + STORED_OBSERVATIONS
+    + """SELECT v.obs_seq, s.obs_seq AS kept_obs_seq, v.obs_seq = s.obs_seq AS inserted,
+  v.indicators = s.indicators AS same_content
+FROM valid v JOIN stored s USING (asset_id, source_id, "timestamp")"""
+)
+
+LOAD_BATCH_REPORT_SQL = (
+    "WITH "
+    + STORED_OBSERVATIONS
+    + """, marked AS (
+  SELECT o.batch_id, o.received_at, o.obs_seq, v.obs_seq IS NOT NULL AS is_valid,
+    s.obs_seq = o.obs_seq AS is_first, v."timestamp"
+  FROM observations o LEFT JOIN valid v ON v.obs_seq = o.obs_seq
+  LEFT JOIN stored s ON s.asset_id = v.asset_id AND s.source_id = v.source_id AND s."timestamp" = v."timestamp")
+SELECT batch_id, min(received_at) AS received_at, count(*) AS submitted, count(*) FILTER (WHERE NOT is_valid) AS rejected,
+  count(*) FILTER (WHERE is_valid AND is_first) AS inserted,
+  count(*) FILTER (WHERE is_valid AND NOT is_first) AS duplicates,
+  min("timestamp") AS min_timestamp, max("timestamp") AS max_timestamp
+FROM marked GROUP BY batch_id"""
+)
+
+PROVIDER_COVERAGE_SQL = (
+    "WITH "
+    + STORED_OBSERVATIONS
+    + ", "
+    + STORED_SOURCES
+    + """, names AS (SELECT source_id, arg_max(name, valid_from) AS provider_name FROM stored_sources GROUP BY ALL),
+obs AS (SELECT source_id, count(DISTINCT asset_id) AS assets, count(*) AS observations,
+               min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp FROM stored GROUP BY ALL)
+SELECT coalesce(n.source_id, o.source_id) AS source_id, provider_name, coalesce(assets, 0) AS assets,
+  coalesce(assets, 0) AS series, coalesce(observations, 0) AS observations, first_timestamp, last_timestamp
+FROM names n FULL JOIN obs o ON n.source_id = o.source_id"""
+)
+
+ARRIVAL_LAG_REPORT_SQL = (
+    "WITH "
+    + STORED_OBSERVATIONS
+    + """, lagged AS (SELECT source_id, batch_id, epoch_us(received_at) - epoch_us("timestamp") AS lag FROM stored)
+SELECT source_id, count(*) AS observations, count(*) FILTER (WHERE lag > 604800000000) AS late,
+  count(*) FILTER (WHERE lag < 0) AS early, trunc(max(lag) / 1000000)::BIGINT AS max_lag_seconds,
+  count(DISTINCT batch_id) FILTER (WHERE lag > 604800000000) AS late_batches
+FROM lagged GROUP BY source_id"""
+)
+
+ORPHAN_SERIES_SQL = (
+    "WITH "
+    + STORED_OBSERVATIONS
+    + ", "
+    + STORED_ASSETS
+    + ", "
+    + STORED_SOURCES
+    + """, per_series AS (SELECT asset_id, source_id, count(*) AS observations FROM stored GROUP BY ALL),
+flags AS (
+  SELECT *, asset_id NOT IN (SELECT asset_id FROM stored_assets WHERE record_kind = 'version') AS missing_asset,
+    source_id NOT IN (SELECT source_id FROM stored_sources) AS missing_source FROM per_series)
+SELECT asset_id, source_id, missing_asset, missing_source, observations FROM flags
+WHERE missing_asset OR missing_source"""
+)
+
+CATALOG_FROM_BARS_SQL = """
+WITH req AS (
+  SELECT file_id, fetched_at, lower(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS sym, asset_id AS given,
+    coalesce(asset_class, 'stock') AS asset_class, coalesce(region, 'US') AS region,
+    coalesce(currency, 'USD') AS currency
+  FROM bar_files),
+ids AS (SELECT *, coalesce(given, 'asset-' || replace(sym, '.', '-')) AS aid FROM req),
+first_file AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY aid ORDER BY fetched_at, file_id) AS rn FROM ids)
+  WHERE rn = 1)
+SELECT aid AS asset_id, upper(sym) AS symbol, upper(sym) || ' market instrument' AS name, asset_class, region,
+  currency, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS valid_from, sym AS provider_symbol, file_id
+FROM first_file
+"""
+
+NORMALIZE_SYMBOLS_SQL = """
+SELECT file_id, lower(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS normalized_symbol,
+  upper(lower(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g'))) AS display_symbol,
+  coalesce(asset_id, 'asset-' || replace(lower(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')), '.', '-')) AS asset_id
+FROM bar_files
+"""

@@ -74,35 +74,28 @@ def valid_observations(submitted: DataFrame) -> DataFrame:
     return classify_observations(submitted).where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def store_observations(submitted: DataFrame) -> DataFrame:
+STORED_PAYLOAD = ("obs_seq", "batch_id", "ingested_at", "indicators", "quality", "provenance")
+
+
+def store_observations(submitted: DataFrame, payload: tuple[str, ...] = STORED_PAYLOAD) -> DataFrame:
     """The stored observation log: one row per identity, the valid row with the smallest obs_seq.
 
     Content is kept as submitted (JSON text unchanged); a null quality becomes ``{}``.
-    There is no check against the catalogs.
+    There is no check against the catalogs. ``payload`` names the stored columns
+    to carry besides the identity; a query that needs fewer names fewer, so the
+    scan skips the rest (the first-write-wins aggregate would otherwise keep them).
     """
-    first = F.min(
-        F.struct(
-            "obs_seq",
-            "batch_id",
-            F.col("received_at").alias("ingested_at"),
-            "indicators",
-            "quality",
-            "provenance",
-        )
-    ).alias("first")
+    cols = ("obs_seq",) + tuple(c for c in payload if c != "obs_seq")
+    source = {"ingested_at": F.col("received_at")}
+    first = F.min(F.struct(*[source.get(c, F.col(c)).alias(c) for c in cols])).alias("first")
+    out = {c: F.col(f"first.{c}") for c in cols}
+    if "quality" in out:
+        out["quality"] = F.coalesce(out["quality"], F.lit("{}"))
     return (
         valid_observations(submitted)
         .groupBy(*OBSERVATION_IDENTITY)
         .agg(first)
-        .select(
-            *OBSERVATION_IDENTITY,
-            "first.obs_seq",
-            "first.batch_id",
-            "first.ingested_at",
-            "first.indicators",
-            F.coalesce("first.quality", F.lit("{}")).alias("quality"),
-            "first.provenance",
-        )
+        .select(*OBSERVATION_IDENTITY, *[out[c].alias(c) for c in payload])
     )
 
 
@@ -230,13 +223,13 @@ def store_assets(submitted_assets: DataFrame) -> DataFrame:
     markers 'inactive' with reason defaulting to 'not available anymore'. Text is kept as given.
     """
     valid = submitted_assets.where(asset_reject_reason().isNull())
-    undated = (F.col("record_kind") == "version") & F.col("valid_from").isNull()
     prepared = valid.withColumns(
         {
+            "_undated": (F.col("record_kind") == "version") & F.col("valid_from").isNull(),
             "valid_from": F.coalesce("valid_from", "received_at"),
             "ingested_at": F.col("received_at"),
         }
-    ).withColumn("_undated", undated)
+    )
     payload = (
         "symbol",
         "name",

@@ -26,8 +26,16 @@ CHANGES_FROM = "2024-01-01T00:00:00Z"
 CHANGES_TO = "2025-01-01T00:00:00Z"
 
 
-def stored_observations(spark: SparkSession, folder: str) -> DataFrame:
-    return store.store_observations(read_landed(spark, folder, "observations"))
+# Stored columns the analytics need besides the identity.
+ANALYTIC_PAYLOAD = ("obs_seq", "indicators")
+
+
+def stored_observations(spark: SparkSession, folder: str, payload: tuple[str, ...] = store.STORED_PAYLOAD) -> DataFrame:
+    return store.store_observations(read_landed(spark, folder, "observations"), payload)
+
+
+def analytic_observations(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_observations(spark, folder, ANALYTIC_PAYLOAD)
 
 
 def stored_assets(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,76 +80,78 @@ def load_batch_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def series_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return series.series_positions(stored_observations(spark, folder))
+    return series.series_positions(analytic_observations(spark, folder))
 
 
 def numeric_series(spark: SparkSession, folder: str) -> DataFrame:
-    return series.numeric_series(stored_observations(spark, folder))
+    return series.numeric_series(analytic_observations(spark, folder))
 
 
 def simple_returns(spark: SparkSession, folder: str) -> DataFrame:
-    return series.simple_returns(stored_observations(spark, folder))
+    return series.simple_returns(analytic_observations(spark, folder))
 
 
 def series_range(spark: SparkSession, folder: str) -> DataFrame:
-    return series.series_range(stored_observations(spark, folder))
+    return series.series_range(
+        stored_observations(spark, folder, ("obs_seq", "indicators", "quality", "provenance"))
+    )
 
 
 def series_details(spark: SparkSession, folder: str) -> DataFrame:
-    return series.series_details(stored_observations(spark, folder))
+    return series.series_details(analytic_observations(spark, folder))
 
 
 def latest_values(spark: SparkSession, folder: str) -> DataFrame:
-    return series.latest_values(stored_observations(spark, folder))
+    return series.latest_values(analytic_observations(spark, folder))
 
 
 # ------------------------------------------------------------ analytics
 
 
 def series_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.series_summary(stored_observations(spark, folder))
+    return analytics.series_summary(analytic_observations(spark, folder))
 
 
 def series_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.series_trend(stored_observations(spark, folder))
+    return analytics.series_trend(analytic_observations(spark, folder))
 
 
 def series_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.series_forecast(stored_observations(spark, folder))
+    return analytics.series_forecast(analytic_observations(spark, folder))
 
 
 def series_risk(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.series_risk(stored_observations(spark, folder))
+    return analytics.series_risk(analytic_observations(spark, folder))
 
 
 def series_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.series_scorecard(stored_observations(spark, folder))
+    return analytics.series_scorecard(analytic_observations(spark, folder))
 
 
 def top_risky_series(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_risky_series(stored_observations(spark, folder))
+    return analytics.top_risky_series(analytic_observations(spark, folder))
 
 
 def indicator_summary_all(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.indicator_summary_all(stored_observations(spark, folder))
+    return analytics.indicator_summary_all(analytic_observations(spark, folder))
 
 
 def monthly_risk(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.monthly_risk(stored_observations(spark, folder))
+    return analytics.monthly_risk(analytic_observations(spark, folder))
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.forecast_backtest(stored_observations(spark, folder))
+    return analytics.forecast_backtest(analytic_observations(spark, folder))
 
 
 def series_scorecard_table(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Write the per-series scorecard as a warehouse table and return it as stored."""
     wh = Warehouse(spark, warehouse)
-    return wh.replace("series_scorecard", analytics.series_scorecard(stored_observations(spark, folder)))
+    return wh.replace("series_scorecard", analytics.series_scorecard(analytic_observations(spark, folder)))
 
 
 def series_risk_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.series_risk_as_of(stored_observations(spark, folder), RISK_AS_OF)
+    return analytics.series_risk_as_of(analytic_observations(spark, folder), RISK_AS_OF)
 
 
 # ------------------------------------------------------------ catalogs
@@ -219,48 +229,48 @@ def catalog_changes_between(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def observations_with_asset_version(spark: SparkSession, folder: str) -> DataFrame:
-    return temporal.observations_with_asset_version(stored_observations(spark, folder), stored_assets(spark, folder))
+    return temporal.observations_with_asset_version(analytic_observations(spark, folder), stored_assets(spark, folder))
 
 
 def lookup_values_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    return temporal.lookup_values_as_of(read_landed(spark, folder, "lookups"), stored_observations(spark, folder))
+    return temporal.lookup_values_as_of(read_landed(spark, folder, "lookups"), analytic_observations(spark, folder))
 
 
 # ------------------------------------------------------------ reports
 
 
 def provider_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.provider_coverage(stored_observations(spark, folder), stored_sources(spark, folder))
+    return reports.provider_coverage(analytic_observations(spark, folder), stored_sources(spark, folder))
 
 
 def arrival_lag_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.arrival_lag_report(stored_observations(spark, folder))
+    return reports.arrival_lag_report(stored_observations(spark, folder, ("obs_seq", "batch_id", "ingested_at")))
 
 
 def orphan_series(spark: SparkSession, folder: str) -> DataFrame:
     return reports.orphan_series(
-        stored_observations(spark, folder), stored_assets(spark, folder), stored_sources(spark, folder)
+        stored_observations(spark, folder, ("obs_seq",)), stored_assets(spark, folder), stored_sources(spark, folder)
     )
 
 
 def indicator_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.indicator_catalog(stored_observations(spark, folder))
+    return reports.indicator_catalog(analytic_observations(spark, folder))
 
 
 def approx_series_per_source(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_series_per_source(stored_observations(spark, folder))
+    return reports.approx_series_per_source(analytic_observations(spark, folder))
 
 
 def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_return_quantiles(stored_observations(spark, folder))
+    return reports.approx_return_quantiles(analytic_observations(spark, folder))
 
 
 def active_asset_risk(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.active_asset_risk(stored_observations(spark, folder), stored_assets(spark, folder))
+    return reports.active_asset_risk(analytic_observations(spark, folder), stored_assets(spark, folder))
 
 
 def risk_by_asset_class(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.risk_by_asset_class(stored_observations(spark, folder), stored_assets(spark, folder))
+    return reports.risk_by_asset_class(analytic_observations(spark, folder), stored_assets(spark, folder))
 
 
 # ------------------------------------------------------------ provider bars
