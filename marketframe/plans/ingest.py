@@ -55,7 +55,9 @@ def ingest_daily_bars(wh: Warehouse, bar_files: DataFrame, source_id: str = bars
     """Load every downloaded daily-bar file: provider version, asset versions, new observations.
 
     Files apply in (fetched_at, file_id) order; the first applied identity wins and
-    a rejected file writes nothing. Returns one report row per file.
+    a rejected file writes nothing. Stored observations keep the file that inserted
+    them in ``batch_id`` (``obs_seq`` is null: bars have no submission sequence).
+    Returns one report row per file.
     """
     report = bars.daily_bars_load_report(bar_files, source_id)
     loaded = report.where(F.col("status") == "loaded").select("file_id")
@@ -97,7 +99,8 @@ def ingest_daily_bars(wh: Warehouse, bar_files: DataFrame, source_id: str = bars
         "asset_id",
         "source_id",
         "timestamp",
-        F.col("w.file_id").alias("file_id"),
+        F.lit(None).cast("long").alias("obs_seq"),
+        F.col("w.file_id").alias("batch_id"),
         F.col("w.fetched_at").alias("ingested_at"),
         F.to_json(
             F.struct(*[F.col(f"w.{c}").alias(c) for c in ("open", "high", "low", "close", "volume")])

@@ -142,7 +142,7 @@ def stream_bar_files(spark: SparkSession, folder: str, warehouse: str | None = N
         batch = batch.persist()
         ingest.ingest_daily_bars(wh, batch)
         stored = wh.read("observations")
-        inserted = stored.groupBy("file_id").agg(F.count(F.lit(1)).alias("_stored"))
+        inserted = stored.groupBy(F.col("batch_id").alias("file_id")).agg(F.count(F.lit(1)).alias("_stored"))
         report = (
             bars.daily_bars_load_report(batch)
             .drop("bars_inserted")
