@@ -43,3 +43,8 @@ def indicator_number(parsed: Column, name: str | Column) -> Column:
     """Numeric value of one key of a parsed indicator map; the key matches exactly."""
     key = F.lit(name) if isinstance(name, str) else name
     return variant_number(F.try_element_at(parsed, key))
+
+
+def json_number(text: Column | str, name: str) -> Column:
+    """Numeric value of one top-level key of JSON object text (null when missing or not a number)."""
+    return indicator_number(indicator_map(text), name)

@@ -30,10 +30,9 @@ from marketframe.operators.series import (
     SERIES,
     SLICE,
     numeric_values,
+    positioned_values,
     returns_frame,
     series_keys,
-    with_positions,
-    with_slice,
 )
 
 NO_VALUES = "No numeric values found for the requested indicator."
@@ -151,7 +150,7 @@ def forecast_fit(numeric: DataFrame) -> DataFrame:
 
 def series_forecast(stored: DataFrame, indicator: str = "close", slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Linear next-value forecast per series; positions keep the gaps of non-numeric rows."""
-    numeric = numeric_values(with_positions(stored, slice_seconds), indicator)
+    numeric = positioned_values(stored, indicator, slice_seconds)
     fit = forecast_fit(numeric)
     n = F.coalesce(F.col("training_rows"), F.lit(0)).cast("long")
     ok = n >= 2
@@ -311,8 +310,9 @@ def forecast_backtest(stored: DataFrame, indicator: str = "close",
     Prefix fits come from running sums of (1, x, y, x*x, x*y) within each time
     slice plus the totals of earlier slices, so no series is ordered in one task.
     """
-    rows = with_positions(stored.select(*SERIES, "timestamp", "obs_seq", "indicators"), slice_seconds)
-    numeric = numeric_values(rows, indicator).select(*SERIES, SLICE, "timestamp", "idx", "value")
+    numeric = positioned_values(stored.select(*SERIES, "timestamp", "indicators"), indicator, slice_seconds).select(
+        *SERIES, SLICE, "timestamp", "idx", "value"
+    )
     x = F.col("idx").cast("double")
     y = F.col("value")
     terms = {"_n": F.lit(1.0), "_sx": x, "_sy": y, "_sxx": x * x, "_sxy": x * y}

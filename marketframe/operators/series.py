@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions.json_values import indicator_map, indicator_number
+from marketframe.functions.json_values import indicator_map, json_number
 from marketframe.functions.times import epoch_slice
 
 SERIES = ("asset_id", "source_id")
@@ -65,22 +65,32 @@ def series_positions(stored: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECON
     )
 
 
+def with_value(rows: DataFrame, indicator: str = "close") -> DataFrame:
+    """Replace the indicator text by ``value``: the indicator's finite number (or boolean), else null.
+
+    Done before any ordering shuffle, so the JSON text does not travel through it.
+    """
+    return rows.withColumn("value", json_number("indicators", indicator)).drop("indicators")
+
+
 def numeric_values(rows: DataFrame, indicator: str = "close") -> DataFrame:
     """Rows whose indicator holds a finite number (or boolean), with it as ``value``.
 
     The key matches exactly; rows without a numeric value are dropped but keep
     any positions they were given, so ``idx`` can have gaps.
     """
-    return rows.withColumn("value", indicator_number(indicator_map("indicators"), indicator)).where(
-        F.col("value").isNotNull()
-    )
+    valued = rows if "value" in rows.columns and "indicators" not in rows.columns else with_value(rows, indicator)
+    return valued.where(F.col("value").isNotNull())
+
+
+def positioned_values(stored: DataFrame, indicator: str = "close", slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """Numeric values of ``indicator`` with their positions among all stored rows of the series."""
+    return numeric_values(with_positions(with_value(stored, indicator), slice_seconds))
 
 
 def numeric_series(stored: DataFrame, indicator: str = "close", slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """One row per stored row with a numeric value of ``indicator``: identity, idx, value."""
-    return numeric_values(with_positions(stored, slice_seconds), indicator).select(
-        *SERIES, "timestamp", "idx", "value"
-    )
+    return positioned_values(stored, indicator, slice_seconds).select(*SERIES, "timestamp", "idx", "value")
 
 
 def with_previous(numeric: DataFrame, order_col: str = "timestamp", carry: tuple[str, ...] = ("value",)) -> DataFrame:
@@ -117,7 +127,8 @@ def simple_return_col(value: str = "value", previous: str = "previous_value"):
 def returns_frame(stored: DataFrame, indicator: str = "close", slice_seconds: int = DEFAULT_SLICE_SECONDS,
                   positions: bool = False) -> DataFrame:
     """Numeric values with previous value and simple return; ``idx`` only when ``positions``."""
-    rows = with_positions(stored, slice_seconds) if positions else with_slice(stored, slice_seconds)
+    valued = with_value(stored, indicator)
+    rows = with_positions(valued, slice_seconds) if positions else with_slice(valued, slice_seconds)
     numeric = numeric_values(rows, indicator)
     carry = ("value", "idx") if positions else ("value",)
     return with_previous(numeric, "timestamp", carry).withColumn("simple_return", simple_return_col())
@@ -174,6 +185,6 @@ def latest_values(stored: DataFrame, indicator: str = "close") -> DataFrame:
         "_latest.timestamp",
         "_latest.obs_seq",
         "_latest.indicators",
-        indicator_number(indicator_map(F.col("_latest.indicators")), indicator).alias(indicator),
+        json_number(F.col("_latest.indicators"), indicator).alias(indicator),
         "stored_rows",
     )

@@ -306,7 +306,7 @@ def lookup_values_as_of(probes: DataFrame, stored: DataFrame, indicator: str = "
     takes the last observation of the nearest earlier slice from a per-slice
     table. A hot series is therefore spread over its slices.
     """
-    from marketframe.functions.json_values import indicator_map, indicator_number
+    from marketframe.functions.json_values import json_number
     from marketframe.functions.times import epoch_slice
 
     keys = ("asset_id", "source_id")
@@ -354,5 +354,5 @@ def lookup_values_as_of(probes: DataFrame, stored: DataFrame, indicator: str = "
         F.col("_row.timestamp").alias("timestamp"),
         F.col("_row.obs_seq").alias("obs_seq"),
         F.col("_row.indicators").alias("indicators"),
-        indicator_number(indicator_map(F.col("_row.indicators")), indicator).alias(indicator),
+        json_number(F.col("_row.indicators"), indicator).alias(indicator),
     )
