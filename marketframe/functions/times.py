@@ -42,3 +42,8 @@ def daily_timestamp(date_text: Column) -> Column:
 def epoch_slice(ts: Column, slice_seconds: int) -> Column:
     """Index of the fixed-width time slice holding an instant (monotone in time)."""
     return F.floor(F.unix_micros(ts) / F.lit(slice_seconds * 1_000_000)).cast("long")
+
+
+def slice_column(ts: Column, slice_seconds: int, name: str = "slice") -> Column:
+    """The slice index as a named column that records its width in the column metadata."""
+    return epoch_slice(ts, slice_seconds).alias(name, metadata={"slice_seconds": slice_seconds})

@@ -32,6 +32,7 @@ from marketframe.operators.series import (
     numeric_values,
     positioned_values,
     returns_frame,
+    series_columns,
     series_keys,
 )
 
@@ -208,7 +209,7 @@ RISK_OUTPUT = ("observations", "return_observations", "volatility", "last_return
 def series_risk(stored: DataFrame, indicator: str = "close", thresholds: RiskThresholds = DEFAULT_RISK,
                 slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Volatility of simple returns and last return per series, labelled high/medium/low/unknown."""
-    stats = risk_stats(returns_frame(stored.select(*SERIES, "timestamp", "indicators"), indicator, slice_seconds))
+    stats = risk_stats(returns_frame(series_columns(stored, "timestamp", "indicators"), indicator, slice_seconds))
     return (
         series_keys(stored)
         .join(stats, list(SERIES), "left")
@@ -227,7 +228,7 @@ def series_scorecard(stored: DataFrame, indicator: str = "close", thresholds: Ri
                      slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Summary, trend, forecast and risk of one indicator per series, computed over one
     shared positions-and-returns frame (one big shuffle for the whole scorecard)."""
-    frame = returns_frame(stored.select(*SERIES, "timestamp", "obs_seq", "indicators"), indicator,
+    frame = returns_frame(series_columns(stored, "timestamp", "indicators"), indicator,
                           slice_seconds, positions=True)
     summary = frame.groupBy(*SERIES).agg(*_summary_aggs())
     fit = forecast_fit(frame)
@@ -310,7 +311,7 @@ def forecast_backtest(stored: DataFrame, indicator: str = "close",
     Prefix fits come from running sums of (1, x, y, x*x, x*y) within each time
     slice plus the totals of earlier slices, so no series is ordered in one task.
     """
-    numeric = positioned_values(stored.select(*SERIES, "timestamp", "indicators"), indicator, slice_seconds).select(
+    numeric = positioned_values(series_columns(stored, "timestamp", "indicators"), indicator, slice_seconds).select(
         *SERIES, SLICE, "timestamp", "idx", "value"
     )
     x = F.col("idx").cast("double")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.json_values import indicator_map, variant_number
 from marketframe.operators import analytics, temporal
-from marketframe.operators.series import SERIES, returns_frame
+from marketframe.operators.series import SERIES, returns_frame, series_columns
 
 SECONDS = 1_000_000
 
@@ -99,7 +99,7 @@ QUANTILES = (0.01, 0.05, 0.5, 0.95, 0.99)
 
 def approx_return_quantiles(stored: DataFrame, indicator: str = "close", accuracy: int = 10_000) -> DataFrame:
     """Per provider: the count of simple returns and approximate quantiles (rank error about n/accuracy)."""
-    rets = returns_frame(stored.select(*SERIES, "timestamp", "indicators"), indicator).where(
+    rets = returns_frame(series_columns(stored, "timestamp", "indicators"), indicator).where(
         F.col("simple_return").isNotNull()
     )
     q = F.percentile_approx("simple_return", list(QUANTILES), accuracy)

@@ -18,15 +18,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.json_values import indicator_map, json_number
-from marketframe.functions.times import epoch_slice
+from marketframe.functions.times import slice_column
 
 SERIES = ("asset_id", "source_id")
 SLICE = "slice"
 DEFAULT_SLICE_SECONDS = 3600
 
 
+def has_slice(rows: DataFrame, slice_seconds: int) -> bool:
+    """True when ``rows`` already carries a slice column of this width (for example because
+    the stored log was clustered by series and slice), so its partitioning can be reused."""
+    return SLICE in rows.columns and rows.schema[SLICE].metadata.get("slice_seconds") == slice_seconds
+
+
+def series_columns(rows: DataFrame, *columns: str) -> DataFrame:
+    """Select the series keys and ``columns``, keeping a ``slice`` column when there is one."""
+    keep = [SLICE] if SLICE in rows.columns else []
+    return rows.select(*SERIES, *columns, *keep)
+
+
 def with_slice(rows: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS, time_col: str = "timestamp") -> DataFrame:
-    return rows.withColumn(SLICE, epoch_slice(F.col(time_col), slice_seconds))
+    if has_slice(rows, slice_seconds):
+        return rows
+    return rows.withColumn(SLICE, slice_column(F.col(time_col), slice_seconds))
 
 
 def _by_series_slice() -> Window:

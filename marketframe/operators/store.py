@@ -77,25 +77,42 @@ def valid_observations(submitted: DataFrame) -> DataFrame:
 STORED_PAYLOAD = ("obs_seq", "batch_id", "ingested_at", "indicators", "quality", "provenance")
 
 
-def store_observations(submitted: DataFrame, payload: tuple[str, ...] = STORED_PAYLOAD) -> DataFrame:
+def store_observations(
+    submitted: DataFrame, payload: tuple[str, ...] = STORED_PAYLOAD, cluster_seconds: int | None = None
+) -> DataFrame:
     """The stored observation log: one row per identity, the valid row with the smallest obs_seq.
 
     Content is kept as submitted (JSON text unchanged); a null quality becomes ``{}``.
     There is no check against the catalogs. ``payload`` names the stored columns
     to carry besides the identity; a query that needs fewer names fewer, so the
     scan skips the rest (the first-write-wins aggregate would otherwise keep them).
+
+    With ``cluster_seconds`` the rows are hash-partitioned by series and time slice
+    of that width (an identity always falls in one slice) and the result keeps the
+    ``slice`` column: the series operators then order each slice without another
+    shuffle, so deduplication and positions share one exchange, and a hot series
+    is spread over its slices.
     """
     cols = ("obs_seq",) + tuple(c for c in payload if c != "obs_seq")
+    group = list(OBSERVATION_IDENTITY)
+    if cluster_seconds:
+        from marketframe.functions.times import slice_column
+
+        submitted = submitted.withColumn("slice", slice_column(F.col("timestamp"), cluster_seconds)).repartition(
+            "asset_id", "source_id", "slice"
+        )
+        group = ["asset_id", "source_id", "slice", "timestamp"]
     source = {"ingested_at": F.col("received_at")}
     first = F.min(F.struct(*[source.get(c, F.col(c)).alias(c) for c in cols])).alias("first")
     out = {c: F.col(f"first.{c}") for c in cols}
     if "quality" in out:
         out["quality"] = F.coalesce(out["quality"], F.lit("{}"))
+    extra = ["slice"] if cluster_seconds else []
     return (
         valid_observations(submitted)
-        .groupBy(*OBSERVATION_IDENTITY)
+        .groupBy(*group)
         .agg(first)
-        .select(*OBSERVATION_IDENTITY, *[out[c].alias(c) for c in payload])
+        .select(*OBSERVATION_IDENTITY, *[out[c].alias(c) for c in payload], *extra)
     )
 
 
@@ -304,9 +321,15 @@ def append_new(
     path: str,
     identity: Sequence[str],
     sort_within: Sequence[str] = (),
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Append the rows of ``candidates`` whose identity the table at ``path`` lacks.
 
+    With ``partition_by`` (columns derived from the identity, such as the month of
+    a timestamp) the table is written in those partitions and only the partitions
+    the candidates touch are read for the existence check, so a load of recent
+    rows does not scan the whole history.
+
     The new rows are checkpointed before the write, so the returned DataFrame
     (the rows this call inserted) is not recomputed against the grown table.
     One writer per table is assumed; a rerun after a stop inserts nothing twice.
@@ -314,9 +337,18 @@ def append_new(
     existing = read_stored(spark, path)
     new_rows = candidates
     if existing is not None:
-        keys = existing.select(*identity)
-        new_rows = candidates.join(keys, [candidates[c].eqNullSafe(keys[c]) for c in identity], "left_anti")
+        keys = existing.select(*identity, *partition_by)
+        if partition_by:
+            touched = candidates.select(*partition_by).distinct()
+            keys = keys.join(touched, list(partition_by), "left_semi")
+        match = [candidates[c].eqNullSafe(keys[c]) for c in (*identity, *partition_by)]
+        new_rows = candidates.join(keys, match, "left_anti")
     new_rows = new_rows.checkpoint(eager=True)
-    out = new_rows.sortWithinPartitions(*sort_within) if sort_within else new_rows
-    out.write.mode("append").parquet(path)
+    # Partition columns lead the sort so the writer keeps the series order inside each file.
+    order = [*partition_by, *sort_within]
+    out = new_rows.sortWithinPartitions(*order) if order else new_rows
+    writer = out.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return new_rows

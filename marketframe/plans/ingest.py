@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.times import parse_iso_instant
+from marketframe.functions.times import parse_iso_instant, utc_month_start
 from marketframe.operators import bars, store
 from marketframe.plans.warehouse import Warehouse
 from marketframe.sources import payloads
@@ -21,10 +21,18 @@ OBSERVATION_SORT = ("asset_id", "source_id", "timestamp")
 PAYLOAD_SEQ_STRIDE = 1 << 24
 
 
+def append_observations(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """Append new identities to the stored observation log, which is partitioned by the UTC
+    month of the observation time: a load only reads the months it touches to check
+    which identities are already stored."""
+    monthly = rows.withColumn("month", utc_month_start(F.col("timestamp")))
+    return wh.append("observations", monthly, store.OBSERVATION_IDENTITY, OBSERVATION_SORT, ("month",))
+
+
 def load_observation_log(wh: Warehouse, submitted: DataFrame) -> DataFrame:
     """Quarantine invalid rows and append new identities to the stored observation log."""
     wh.append("quarantine_observations", store.observation_rejects(submitted), ("obs_seq",))
-    wh.append("observations", store.store_observations(submitted), store.OBSERVATION_IDENTITY, OBSERVATION_SORT)
+    append_observations(wh, store.store_observations(submitted))
     return wh.read("observations")
 
 
@@ -114,7 +122,7 @@ def ingest_daily_bars(wh: Warehouse, bar_files: DataFrame, source_id: str = bars
             )
         ).alias("provenance"),
     )
-    wh.append("observations", observations, store.OBSERVATION_IDENTITY, OBSERVATION_SORT)
+    append_observations(wh, observations)
     return report
 
 
@@ -245,5 +253,5 @@ def ingest_payloads(wh: Warehouse, payload_batches: DataFrame) -> DataFrame:
     stored = payload_stored_rows(payload_batches, status.where("accepted"))
     wh.append("sources", stored["sources"], store.SOURCE_IDENTITY)
     wh.append("assets", stored["assets"], store.ASSET_IDENTITY)
-    wh.append("observations", stored["observations"], store.OBSERVATION_IDENTITY, OBSERVATION_SORT)
+    append_observations(wh, stored["observations"])
     return ingest_payload_report(payload_batches)

@@ -35,7 +35,11 @@ def stored_observations(spark: SparkSession, folder: str, payload: tuple[str, ..
 
 
 def analytic_observations(spark: SparkSession, folder: str) -> DataFrame:
-    return stored_observations(spark, folder, ANALYTIC_PAYLOAD)
+    """The stored log as the series analytics read it: clustered by series and time slice,
+    so first-write-wins and the ordered series steps share one shuffle."""
+    return store.store_observations(
+        read_landed(spark, folder, "observations"), ANALYTIC_PAYLOAD, series.DEFAULT_SLICE_SECONDS
+    )
 
 
 def stored_assets(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,12 +61,12 @@ def run_to_end(source: DataFrame, wh: Warehouse, name: str, handler: Callable[[D
 def _observation_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """Quarantine rejects and append new identities; returns the batch's valid series keys."""
     wh.append("quarantine_observations", store.observation_rejects(batch), ("obs_seq",))
-    wh.append("observations", store.store_observations(batch), store.OBSERVATION_IDENTITY, ingest.OBSERVATION_SORT)
+    ingest.append_observations(wh, store.store_observations(batch))
     return store.valid_observations(batch).select(*SERIES).distinct()
 
 
 def _stored_series(wh: Warehouse, keys: DataFrame) -> DataFrame:
-    return wh.read("observations").join(keys, list(SERIES), "left_semi")
+    return wh.read("observations").drop("month").join(keys, list(SERIES), "left_semi")
 
 
 def stream_observation_load(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
