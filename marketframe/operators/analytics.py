@@ -32,6 +32,7 @@ from marketframe.operators.series import (
     numeric_values,
     positioned_values,
     returns_frame,
+    with_positions,
     series_columns,
     series_keys,
 )
@@ -41,6 +42,15 @@ NEED_TWO = "At least two values are required."
 NEED_THREE = "At least three values are required."
 
 
+def earliest_rows(stored: DataFrame, max_points: int | None, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """Only the earliest ``max_points`` stored rows of each series (counted before the
+    numeric test), or every row when None. The statistics default to every row; a cap
+    reproduces services that analyse a bounded window from the start of each series."""
+    if max_points is None:
+        return stored
+    return with_positions(stored, slice_seconds).where(F.col("idx") < max_points).drop("idx", "series_rows")
+
+
 def _in_range(stored: DataFrame, start, end) -> DataFrame:
     rows = stored
     if start is not None:
@@ -61,12 +71,14 @@ def _summary_aggs():
     ]
 
 
-def series_summary(stored: DataFrame, indicator: str = "close", start=None, end=None) -> DataFrame:
+def series_summary(stored: DataFrame, indicator: str = "close", start=None, end=None,
+                   max_points: int | None = None) -> DataFrame:
     """Count, min, max, average, first and last of one indicator per series, optionally in a range.
 
     Every series of the stored log gets a row, even with nothing in range.
     """
-    numeric = numeric_values(_in_range(stored, start, end).select(*SERIES, "timestamp", "indicators"), indicator)
+    rows = earliest_rows(series_columns(_in_range(stored, start, end), "timestamp", "indicators"), max_points)
+    numeric = numeric_values(rows.select(*SERIES, "timestamp", "indicators"), indicator)
     stats = numeric.groupBy(*SERIES).agg(*_summary_aggs())
     return (
         series_keys(stored)
@@ -97,9 +109,10 @@ def _trend_columns(count, first, last):
     ]
 
 
-def series_trend(stored: DataFrame, indicator: str = "close") -> DataFrame:
+def series_trend(stored: DataFrame, indicator: str = "close", max_points: int | None = None) -> DataFrame:
     """First-to-last change per series with an up/down/flat label; 'unknown' under two values."""
-    numeric = numeric_values(stored.select(*SERIES, "timestamp", "indicators"), indicator)
+    rows = earliest_rows(series_columns(stored, "timestamp", "indicators"), max_points)
+    numeric = numeric_values(rows.select(*SERIES, "timestamp", "indicators"), indicator)
     stats = numeric.groupBy(*SERIES).agg(*_summary_aggs())
     count = F.coalesce(F.col("count"), F.lit(0)).cast("long")
     return (
@@ -149,9 +162,11 @@ def forecast_fit(numeric: DataFrame) -> DataFrame:
     )
 
 
-def series_forecast(stored: DataFrame, indicator: str = "close", slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+def series_forecast(stored: DataFrame, indicator: str = "close", slice_seconds: int = DEFAULT_SLICE_SECONDS,
+                    max_points: int | None = None) -> DataFrame:
     """Linear next-value forecast per series; positions keep the gaps of non-numeric rows."""
-    numeric = positioned_values(stored, indicator, slice_seconds)
+    rows = earliest_rows(series_columns(stored, "timestamp", "indicators"), max_points, slice_seconds)
+    numeric = positioned_values(rows, indicator, slice_seconds)
     fit = forecast_fit(numeric)
     n = F.coalesce(F.col("training_rows"), F.lit(0)).cast("long")
     ok = n >= 2
@@ -207,9 +222,10 @@ RISK_OUTPUT = ("observations", "return_observations", "volatility", "last_return
 
 
 def series_risk(stored: DataFrame, indicator: str = "close", thresholds: RiskThresholds = DEFAULT_RISK,
-                slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+                slice_seconds: int = DEFAULT_SLICE_SECONDS, max_points: int | None = None) -> DataFrame:
     """Volatility of simple returns and last return per series, labelled high/medium/low/unknown."""
-    stats = risk_stats(returns_frame(series_columns(stored, "timestamp", "indicators"), indicator, slice_seconds))
+    rows = earliest_rows(series_columns(stored, "timestamp", "indicators"), max_points, slice_seconds)
+    stats = risk_stats(returns_frame(rows, indicator, slice_seconds))
     return (
         series_keys(stored)
         .join(stats, list(SERIES), "left")
@@ -225,10 +241,11 @@ def series_risk_as_of(stored: DataFrame, as_of, indicator: str = "close",
 
 
 def series_scorecard(stored: DataFrame, indicator: str = "close", thresholds: RiskThresholds = DEFAULT_RISK,
-                     slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+                     slice_seconds: int = DEFAULT_SLICE_SECONDS, max_points: int | None = None) -> DataFrame:
     """Summary, trend, forecast and risk of one indicator per series, computed over one
     shared positions-and-returns frame (one big shuffle for the whole scorecard)."""
-    frame = returns_frame(series_columns(stored, "timestamp", "indicators"), indicator,
+    rows = earliest_rows(series_columns(stored, "timestamp", "indicators"), max_points, slice_seconds)
+    frame = returns_frame(rows, indicator,
                           slice_seconds, positions=True)
     summary = frame.groupBy(*SERIES).agg(*_summary_aggs())
     fit = forecast_fit(frame)

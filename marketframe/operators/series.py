@@ -14,7 +14,7 @@ Every function takes and returns DataFrames; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.json_values import indicator_map, json_number
@@ -47,27 +47,37 @@ def _by_series_slice() -> Window:
     return Window.partitionBy(*SERIES, SLICE)
 
 
-def with_positions(stored: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
-    """Add ``idx`` (0-based rank by timestamp within the series) and ``series_rows``.
-
-    Identities are unique, so timestamps do not tie within a series. Keeps the
-    ``slice`` column so later ordered steps can reuse the partitioning.
+def with_positions(
+    stored: DataFrame,
+    slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    keys: tuple[str, ...] = SERIES,
+    time_col: str = "timestamp",
+    tie_breaker: Column | None = None,
+    name: str = "idx",
+    total: str | None = "series_rows",
+) -> DataFrame:
+    """Add ``name`` (0-based rank by ``time_col``, then ``tie_breaker``, within ``keys``)
+    and the key's row count ``total``.
+
+    For series the identity makes timestamps unique. Keeps the ``slice`` column
+    so later ordered steps can reuse the partitioning.
     """
-    sliced = with_slice(stored, slice_seconds)
-    counts = sliced.groupBy(*SERIES, SLICE).agg(F.count(F.lit(1)).alias("_n"))
-    by_series = Window.partitionBy(*SERIES).orderBy(SLICE)
-    offsets = counts.select(
-        *SERIES,
-        SLICE,
-        F.coalesce(
-            F.sum("_n").over(by_series.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy(*SERIES)).alias("series_rows"),
+    sliced = with_slice(stored, slice_seconds, time_col) if keys == SERIES else stored.withColumn(
+        SLICE, slice_column(F.col(time_col), slice_seconds)
     )
-    local = sliced.withColumn("_local", F.row_number().over(_by_series_slice().orderBy("timestamp")))
+    counts = sliced.groupBy(*keys, SLICE).agg(F.count(F.lit(1)).alias("_n"))
+    by_key = Window.partitionBy(*keys).orderBy(SLICE)
+    offset_cols = [
+        F.coalesce(F.sum("_n").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset")
+    ]
+    if total:
+        offset_cols.append(F.sum("_n").over(Window.partitionBy(*keys)).alias(total))
+    offsets = counts.select(*keys, SLICE, *offset_cols)
+    order = [F.col(time_col)] + ([tie_breaker] if tie_breaker is not None else [])
+    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order)))
     return (
-        local.join(offsets, [*SERIES, SLICE])
-        .withColumn("idx", (F.col("_offset") + F.col("_local") - 1).cast("long"))
+        local.join(offsets, [*keys, SLICE])
+        .withColumn(name, (F.col("_offset") + F.col("_local") - 1).cast("long"))
         .drop("_offset", "_local")
     )
 
@@ -133,6 +143,26 @@ def with_previous(numeric: DataFrame, order_col: str = "timestamp", carry: tuple
     )
 
 
+def with_next_time(rows: DataFrame, keys: tuple[str, ...], time_col: str, slice_seconds: int,
+                   name: str = "next_time") -> DataFrame:
+    """Add ``name``: the next greater ``time_col`` of the same key (null for the last).
+
+    ``time_col`` must be unique within a key. Rows are ordered within time slices;
+    the last row of a slice takes the first time of the nearest later slice.
+    """
+    sliced = rows.withColumn(SLICE, slice_column(F.col(time_col), slice_seconds))
+    local = sliced.withColumn("_next_local", F.lead(time_col).over(Window.partitionBy(*keys, SLICE).orderBy(time_col)))
+    firsts = sliced.groupBy(*keys, SLICE).agg(F.min(time_col).alias("_first"))
+    carry = firsts.select(
+        *keys, SLICE, F.lead("_first").over(Window.partitionBy(*keys).orderBy(SLICE)).alias("_next_carry")
+    )
+    return (
+        local.join(carry, [*keys, SLICE], "left")
+        .withColumn(name, F.coalesce("_next_local", "_next_carry"))
+        .drop("_next_local", "_next_carry", SLICE)
+    )
+
+
 def simple_return_col(value: str = "value", previous: str = "previous_value"):
     """(value - previous) / previous; null when there is no previous value or it is zero."""
     return F.when(F.col(previous) != 0, (F.col(value) - F.col(previous)) / F.col(previous))

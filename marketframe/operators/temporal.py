@@ -38,6 +38,11 @@ SOURCE_PAYLOAD = ("provider_seq", "name", "vendor_type", "api_url", "license", "
 # Instant standing for "no cutoff".
 END_OF_TIME = "9999-12-31 23:59:59.999999"
 
+# Catalog histories are ordered in time slices of this width (a small per-key, per-slice
+# table carries counts and boundary times), so a key with a very long history is not
+# ordered in one task.
+HISTORY_SLICE_SECONDS = 30 * 86_400
+
 
 def _cutoff(as_of) -> Column:
     return F.lit(as_of).cast("timestamp") if as_of is not None else F.lit(END_OF_TIME).cast("timestamp")
@@ -143,11 +148,14 @@ def sources_page(sources: DataFrame, as_of=None, offset: int = 0, limit: int = 1
 
 def effective_intervals(log: DataFrame, key: str, payload: tuple[str, ...], ranked: bool = True) -> DataFrame:
     """Per key, the rows that win their valid_from, each with ``valid_until`` (next winner's
-    valid_from, null for the last). Catalog histories are short per key, so the window is cheap."""
+    valid_from, null for the last). The next time is found per time slice, so a key with a
+    very long history is not ordered in one task."""
+    from marketframe.operators.series import with_next_time
+
     order = kind_rank() if ranked else F.lit(0)
     winners = log.groupBy(key, "valid_from").agg(F.max_by(F.struct(*payload), order).alias("_row"))
-    nxt = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
-    return winners.select(key, "valid_from", nxt.alias("valid_until"), "_row.*")
+    timed = with_next_time(winners, (key,), "valid_from", HISTORY_SLICE_SECONDS, "valid_until")
+    return timed.select(key, "valid_from", "valid_until", "_row.*")
 
 
 def as_of_join(probes: DataFrame, probe_key: str, probe_time: Column, intervals: DataFrame, key: str) -> DataFrame:
@@ -212,20 +220,26 @@ def observations_with_asset_version(stored: DataFrame, assets: DataFrame) -> Dat
     )
 
 
+def _history(log: DataFrame, key: str, tie: Column | None) -> DataFrame:
+    from marketframe.operators.series import with_positions
+
+    return with_positions(
+        log, HISTORY_SLICE_SECONDS, keys=(key,), time_col="valid_from", tie_breaker=tie,
+        name="history_position", total=None,
+    )
+
+
 def asset_history(assets: DataFrame) -> DataFrame:
     """Every stored version and marker, oldest first; a version precedes a marker at one valid_from."""
-    w = Window.partitionBy("asset_id").orderBy("valid_from", kind_rank())
-    return assets.select(
-        "asset_id", (F.row_number().over(w) - 1).cast("long").alias("history_position"), "valid_from",
-        "record_kind", "status", "asset_seq", "name", "reason",
+    return _history(assets, "asset_id", kind_rank()).select(
+        "asset_id", "history_position", "valid_from", "record_kind", "status", "asset_seq", "name", "reason",
     )
 
 
 def source_history(sources: DataFrame) -> DataFrame:
-    w = Window.partitionBy("source_id").orderBy("valid_from")
-    return sources.select(
-        "source_id", (F.row_number().over(w) - 1).cast("long").alias("history_position"), "valid_from",
-        "provider_seq", "name", "vendor_type", "api_url",
+    """Every stored provider version, oldest first; provider ids that differ in case are separate."""
+    return _history(sources, "source_id", None).select(
+        "source_id", "history_position", "valid_from", "provider_seq", "name", "vendor_type", "api_url",
     )
 
 
