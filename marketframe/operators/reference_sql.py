@@ -509,3 +509,22 @@ SELECT file_id, lower(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS normali
   coalesce(asset_id, 'asset-' || replace(lower(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')), '.', '-')) AS asset_id
 FROM bar_files
 """
+
+ASSET_ACTIVITY_INTERVALS_SQL = (
+    "WITH "
+    + STORED_ASSETS
+    + """, eff AS (
+  SELECT asset_id, valid_from, arg_max(record_kind, kind_rank) AS kind FROM stored_assets GROUP BY asset_id, valid_from),
+runs AS (
+  SELECT *, sum(CASE WHEN kind = 'availability_marker' THEN 1 ELSE 0 END)
+              OVER (PARTITION BY asset_id ORDER BY valid_from ROWS UNBOUNDED PRECEDING) AS grp
+  FROM eff),
+grouped AS (
+  SELECT asset_id, grp, min(valid_from) AS active_from, count(*) AS versions_in_interval
+  FROM runs WHERE kind = 'version' GROUP BY asset_id, grp)
+SELECT g.asset_id, g.active_from,
+  (SELECT min(m.valid_from) FROM eff m
+   WHERE m.asset_id = g.asset_id AND m.kind = 'availability_marker' AND m.valid_from > g.active_from) AS active_until,
+  g.versions_in_interval
+FROM grouped g"""
+)

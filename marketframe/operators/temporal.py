@@ -244,23 +244,32 @@ def source_history(sources: DataFrame) -> DataFrame:
 
 
 def asset_activity_intervals(assets: DataFrame) -> DataFrame:
-    """Maximal intervals [active_from, active_until) during which each asset is visible."""
+    """Maximal intervals [active_from, active_until) during which each asset is visible.
+
+    Among the rows that win their valid_from, the versions between two consecutive
+    markers form one interval, which the later marker closes. Each version finds the
+    marker interval it falls in with an as-of join, so no asset's history is ordered
+    in one task.
+    """
+    from marketframe.operators.series import with_next_time
+
     eff = effective_intervals(assets, "asset_id", ("record_kind",))
-    w = Window.partitionBy("asset_id").orderBy("valid_from")
-    active = F.col("record_kind") == "version"
-    runs = eff.withColumn("_active", active).withColumn(
-        "_run",
-        F.sum(F.when(F.col("_active") != F.coalesce(F.lag("_active").over(w), F.lit(None)), 1).otherwise(0)).over(w),
+    is_marker = F.col("record_kind") == "availability_marker"
+    markers = eff.where(is_marker).select("asset_id", "valid_from")
+    marker_iv = with_next_time(markers, ("asset_id",), "valid_from", HISTORY_SLICE_SECONDS, "valid_until")
+    versions = eff.where(~is_marker).select("asset_id", F.col("valid_from").alias("_vf"))
+    placed = as_of_join(versions, "asset_id", F.col("_vf"), marker_iv, "asset_id")
+    first_marker = markers.groupBy("asset_id").agg(F.min("valid_from").alias("_first_marker"))
+    runs = placed.groupBy("asset_id", F.col("iv_valid_from").alias("_after")).agg(
+        F.min("_vf").alias("active_from"),
+        F.count(F.lit(1)).alias("versions_in_interval"),
+        F.max("iv_valid_until").alias("_closing"),
     )
-    return (
-        runs.where("_active")
-        .groupBy("asset_id", "_run")
-        .agg(
-            F.min("valid_from").alias("active_from"),
-            F.max_by("valid_until", "valid_from").alias("active_until"),
-            F.count(F.lit(1)).alias("versions_in_interval"),
-        )
-        .drop("_run")
+    return runs.join(first_marker, "asset_id", "left").select(
+        "asset_id",
+        "active_from",
+        F.when(F.col("_after").isNull(), F.col("_first_marker")).otherwise(F.col("_closing")).alias("active_until"),
+        "versions_in_interval",
     )
 
 

@@ -38,6 +38,7 @@ QUERIES = [
     "lookup_sources",
     "asset_history",
     "source_history",
+    "asset_activity_intervals",
     "observations_with_asset_version",
     "lookup_values_as_of",
     "provider_coverage",
