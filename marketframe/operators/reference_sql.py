@@ -528,3 +528,189 @@ SELECT g.asset_id, g.active_from,
   g.versions_in_interval
 FROM grouped g"""
 )
+
+
+def _risk_rows(source: str, group: str) -> str:
+    """CTEs computing risk metrics over the numeric values in ``source`` grouped by ``group``."""
+    return f"""
+r_prev AS (
+  SELECT *, lag(value) OVER (PARTITION BY {group} ORDER BY "timestamp") AS previous_value FROM {source}
+),
+r_ret AS (
+  SELECT *, CASE WHEN previous_value <> 0 THEN (value - previous_value) / previous_value END AS r FROM r_prev
+),
+r_agg AS (
+  SELECT {group}, count(value) AS n, count(r) AS rn, stddev_pop(r) AS vol,
+         arg_max(r, "timestamp") FILTER (WHERE r IS NOT NULL) AS lr
+  FROM r_ret GROUP BY {group}
+)"""
+
+
+_RISK_LABEL = """CASE WHEN coalesce(n, 0) < 3 THEN 'unknown'
+       WHEN coalesce(vol, 0) >= 0.04 OR coalesce(lr, 0) <= -0.05 THEN 'high'
+       WHEN coalesce(vol, 0) >= 0.02 OR coalesce(lr, 0) <= -0.025 THEN 'medium'
+       ELSE 'low' END"""
+
+SERIES_RISK_AS_OF_SQL = (
+    "WITH "
+    + STORED_OBSERVATIONS
+    + """, cut AS (SELECT * FROM stored WHERE "timestamp" <= TIMESTAMPTZ '2025-01-01 00:00:00+00'),
+cut_typed AS (SELECT asset_id, source_id, "timestamp", json_type(ind::JSON, '$."close"') AS ct, ind FROM cut),
+cut_num AS (
+  SELECT asset_id, source_id, "timestamp",
+    CASE WHEN ct = 'BOOLEAN' THEN CASE WHEN json_extract_string(ind, '$."close"') = 'true' THEN 1.0 ELSE 0.0 END
+         ELSE CAST(json_extract_string(ind, '$."close"') AS DOUBLE) END AS value
+  FROM cut_typed WHERE ct IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')),
+cut_finite AS (SELECT * FROM cut_num WHERE isfinite(value)),"""
+    + _risk_rows("cut_finite", "asset_id, source_id")
+    + """
+SELECT k.asset_id, k.source_id, coalesce(n, 0) AS observations,
+  CASE WHEN n >= 3 THEN coalesce(rn, 0) END AS return_observations,
+  CASE WHEN n >= 3 THEN coalesce(vol, 0.0) END AS volatility,
+  CASE WHEN n >= 3 THEN coalesce(lr, 0.0) END AS last_return,
+  """
+    + _RISK_LABEL
+    + """ AS risk,
+  CASE WHEN coalesce(n, 0) < 3 THEN 'At least three values are required.' END AS message
+FROM (SELECT DISTINCT asset_id, source_id FROM cut) k LEFT JOIN r_agg USING (asset_id, source_id)"""
+)
+
+MONTHLY_RISK_SQL = (
+    "WITH "
+    + STORED_OBSERVATIONS
+    + """, monthly AS (
+  SELECT asset_id, source_id, "timestamp", value,
+         CAST(date_trunc('month', "timestamp" AT TIME ZONE 'UTC') AS DATE) AS month FROM finite),
+months AS (SELECT DISTINCT asset_id, source_id, CAST(date_trunc('month', "timestamp" AT TIME ZONE 'UTC') AS DATE) AS month
+           FROM stored),"""
+    + _risk_rows("monthly", "asset_id, source_id, month")
+    + """
+SELECT m.asset_id, m.source_id, m.month, coalesce(n, 0) AS observations,
+  CASE WHEN n >= 3 THEN coalesce(vol, 0.0) END AS volatility,
+  CASE WHEN n >= 3 THEN coalesce(lr, 0.0) END AS last_return,
+  """
+    + _RISK_LABEL
+    + """ AS risk
+FROM months m LEFT JOIN r_agg USING (asset_id, source_id, month)"""
+)
+
+TOP_RISKY_SERIES_SQL = (
+    "WITH risk AS (" + SERIES_RISK_SQL + """)
+SELECT CAST(row_number() OVER (ORDER BY volatility DESC, asset_id, source_id) AS INTEGER) AS rank,
+  asset_id, source_id, volatility, last_return, risk
+FROM risk WHERE risk <> 'unknown'
+ORDER BY volatility DESC, asset_id, source_id LIMIT 20"""
+)
+
+ACTIVE_ASSET_RISK_SQL = (
+    "WITH "
+    + STORED_ASSETS
+    + ", risk AS ("
+    + SERIES_RISK_SQL
+    + """)
+SELECT r.asset_id, r.source_id, a.name, r.observations, r.volatility, r.last_return, r.risk
+FROM risk r JOIN asset_state a ON a.asset_id = r.asset_id AND a.record_kind = 'version'"""
+)
+
+RISK_BY_ASSET_CLASS_SQL = (
+    "WITH "
+    + STORED_ASSETS
+    + ", risk AS ("
+    + SERIES_RISK_SQL
+    + """),
+newest AS (
+  SELECT asset_id, arg_max(asset_class, valid_from) AS cls FROM stored_assets
+  WHERE record_kind = 'version' GROUP BY asset_id),
+classed AS (
+  SELECT r.asset_id, r.risk, coalesce(lower(regexp_replace(n.cls, '^\\s+|\\s+$', '', 'g')), 'unknown') AS asset_class
+  FROM risk r LEFT JOIN newest n USING (asset_id))
+SELECT asset_class, risk, count(*) AS series, count(DISTINCT asset_id) AS assets FROM classed
+GROUP BY asset_class, risk"""
+)
+
+CATALOG_CHANGES_BETWEEN_SQL = (
+    "WITH "
+    + STORED_ASSETS
+    + """, at_t AS (
+  SELECT 1 AS side, * FROM (
+    SELECT *, row_number() OVER (PARTITION BY asset_id ORDER BY valid_from DESC, kind_rank DESC) AS k
+    FROM stored_assets WHERE valid_from <= TIMESTAMPTZ '2024-01-01 00:00:00+00') WHERE k = 1
+  UNION ALL
+  SELECT 2 AS side, * FROM (
+    SELECT *, row_number() OVER (PARTITION BY asset_id ORDER BY valid_from DESC, kind_rank DESC) AS k
+    FROM stored_assets WHERE valid_from <= TIMESTAMPTZ '2025-01-01 00:00:00+00') WHERE k = 1),
+b AS (SELECT asset_id, asset_seq, name FROM at_t WHERE side = 1 AND record_kind = 'version'),
+a AS (SELECT asset_id, asset_seq, name FROM at_t WHERE side = 2 AND record_kind = 'version'),
+both_sides AS (
+  SELECT coalesce(b.asset_id, a.asset_id) AS asset_id, b.asset_seq AS asset_seq_before, a.asset_seq AS asset_seq_after,
+         b.name AS name_before, a.name AS name_after
+  FROM b FULL JOIN a ON a.asset_id = b.asset_id)
+SELECT asset_id,
+  CASE WHEN asset_seq_before IS NULL THEN 'added' WHEN asset_seq_after IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  asset_seq_before, asset_seq_after, name_before, name_after
+FROM both_sides
+WHERE asset_seq_before IS NULL OR asset_seq_after IS NULL OR asset_seq_before <> asset_seq_after"""
+)
+
+SERIES_RANGE_SQL = (
+    "WITH " + STORED_OBSERVATIONS + """
+SELECT asset_id, source_id, "timestamp", idx AS rank, obs_seq, indicators, coalesce(quality, '{}') AS quality, provenance
+FROM positioned WHERE idx < 500"""
+)
+
+SOURCES_PAGE_SQL = (
+    "WITH "
+    + STORED_SOURCES
+    + """, chosen AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_id ORDER BY valid_from DESC) AS rn
+                 FROM stored_sources) WHERE rn = 1),
+listed AS (SELECT *, row_number() OVER (ORDER BY valid_from DESC, source_id) - 1 AS list_rank FROM chosen)
+SELECT list_rank, source_id, name, valid_from, provider_seq FROM listed WHERE list_rank < 100"""
+)
+
+INDICATOR_CATALOG_SQL = (
+    "WITH "
+    + STORED_OBSERVATIONS
+    + """, keyed AS (SELECT asset_id, source_id, "timestamp", ind, unnest(json_keys(ind)) AS k FROM stored),
+typed_k AS (
+  SELECT *, json_type(ind::JSON, '$."' || k || '"') AS kt,
+         TRY_CAST(json_extract_string(ind, '$."' || k || '"') AS DOUBLE) AS kv FROM keyed)
+SELECT source_id, k AS indicator, count(*) AS rows,
+  count(*) FILTER (WHERE kt = 'BOOLEAN' OR (kt IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(kv))) AS numeric_rows,
+  count(DISTINCT asset_id) AS series, min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM typed_k GROUP BY source_id, k"""
+)
+
+INDICATOR_SUMMARY_ALL_SQL = (
+    "WITH "
+    + STORED_OBSERVATIONS
+    + """, keyed AS (SELECT asset_id, source_id, "timestamp", ind, unnest(json_keys(ind)) AS k FROM stored),
+typed_k AS (
+  SELECT *, json_type(ind::JSON, '$."' || k || '"') AS kt,
+         TRY_CAST(json_extract_string(ind, '$."' || k || '"') AS DOUBLE) AS kv FROM keyed),
+vals AS (
+  SELECT asset_id, source_id, k AS indicator, "timestamp",
+    CASE WHEN kt = 'BOOLEAN' THEN CASE WHEN json_extract_string(ind, '$."' || k || '"') = 'true' THEN 1.0 ELSE 0.0 END
+         ELSE kv END AS value
+  FROM typed_k WHERE kt = 'BOOLEAN' OR (kt IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(kv)))
+SELECT asset_id, source_id, indicator, count(*) AS count, min(value) AS min, max(value) AS max, avg(value) AS average,
+  arg_min(value, "timestamp") AS first, arg_max(value, "timestamp") AS last
+FROM vals GROUP BY asset_id, source_id, indicator"""
+)
+
+SERIES_SCORECARD_SQL = (
+    "WITH s AS ("
+    + SERIES_SUMMARY_SQL
+    + "), t AS ("
+    + SERIES_TREND_SQL
+    + "), f AS ("
+    + SERIES_FORECAST_SQL
+    + "), r AS ("
+    + SERIES_RISK_SQL
+    + """)
+SELECT s.asset_id, s.source_id, s.indicator, s.count, s.min, s.max, s.average,
+  CASE WHEN s.count >= 1 THEN s.first END AS first, CASE WHEN s.count >= 1 THEN s.last END AS last,
+  t.absolute_change, t.percent_change, t.direction, f.model_coefficients[1] AS slope, f.model_intercept AS intercept,
+  f.forecast_next_value, f.training_rmse, r.volatility, r.last_return, r.risk
+FROM s JOIN t USING (asset_id, source_id) JOIN f USING (asset_id, source_id) JOIN r USING (asset_id, source_id)"""
+)

@@ -46,6 +46,17 @@ QUERIES = [
     "orphan_series",
     "normalize_symbols",
     "catalog_from_bars",
+    "series_risk_as_of",
+    "monthly_risk",
+    "top_risky_series",
+    "active_asset_risk",
+    "risk_by_asset_class",
+    "catalog_changes_between",
+    "series_range",
+    "sources_page",
+    "indicator_catalog",
+    "indicator_summary_all",
+    "series_scorecard",
 ]
 
 
