@@ -128,21 +128,22 @@ def series_trend(stored: DataFrame, indicator: str = "close", max_points: int |
     )
 
 
-def forecast_fit(numeric: DataFrame) -> DataFrame:
-    """Least-squares fit of value on idx per series plus the in-sample RMSE.
-
-    ``numeric`` carries series keys, ``slice``, ``idx`` and ``value``. The fit
-    uses Spark's numerically stable regression aggregates; the RMSE is computed
-    from explicit residuals. Coefficients reach the rows through a per-slice
-    table, so the residual pass stays split by slice even for a hot series.
-    """
-    fit = numeric.groupBy(*SERIES).agg(
+def _fit_aggs() -> list:
+    return [
         F.count("value").alias("training_rows"),
         F.regr_slope("value", "idx").alias("slope"),
         F.regr_intercept("value", "idx").alias("intercept"),
         F.max("idx").alias("_last_idx"),
         F.max_by("value", "idx").alias("last_value"),
-    )
+    ]
+
+
+def _with_rmse(numeric: DataFrame, fit: DataFrame) -> DataFrame:
+    """Add forecast_next_value and the in-sample RMSE (explicit residuals) to per-series fits.
+
+    Coefficients reach the rows through a per-slice table, so the residual pass
+    stays split by slice even for a hot series.
+    """
     slices = numeric.groupBy(*SERIES, SLICE).agg(F.count(F.lit(1)).alias("_rows"))
     slice_fit = slices.join(fit.select(*SERIES, "slope", "intercept"), list(SERIES))
     residual = F.col("value") - (F.col("intercept") + F.col("slope") * F.col("idx"))
@@ -151,14 +152,23 @@ def forecast_fit(numeric: DataFrame) -> DataFrame:
         .groupBy(*SERIES)
         .agg(F.sum(residual * residual).alias("_sse"))
     )
-    return fit.join(sse, list(SERIES), "left").select(
-        *SERIES,
-        "training_rows",
-        "last_value",
-        "slope",
-        "intercept",
-        (F.col("intercept") + F.col("slope") * (F.col("_last_idx") + 1)).alias("forecast_next_value"),
-        F.sqrt(F.col("_sse") / F.col("training_rows")).alias("training_rmse"),
+    return fit.join(sse, list(SERIES), "left").withColumns(
+        {
+            "forecast_next_value": F.col("intercept") + F.col("slope") * (F.col("_last_idx") + 1),
+            "training_rmse": F.sqrt(F.col("_sse") / F.col("training_rows")),
+        }
+    ).drop("_sse", "_last_idx")
+
+
+def forecast_fit(numeric: DataFrame) -> DataFrame:
+    """Least-squares fit of value on idx per series plus the in-sample RMSE.
+
+    ``numeric`` carries series keys, ``slice``, ``idx`` and ``value``. The fit
+    uses Spark's numerically stable regression aggregates; the RMSE is computed
+    from explicit residuals.
+    """
+    return _with_rmse(numeric, numeric.groupBy(*SERIES).agg(*_fit_aggs())).select(
+        *SERIES, "training_rows", "last_value", "slope", "intercept", "forecast_next_value", "training_rmse"
     )
 
 
@@ -245,18 +255,23 @@ def series_scorecard(stored: DataFrame, indicator: str = "close", thresholds: Ri
     """Summary, trend, forecast and risk of one indicator per series, computed over one
     shared positions-and-returns frame (one big shuffle for the whole scorecard)."""
     rows = earliest_rows(series_columns(stored, "timestamp", "indicators"), max_points, slice_seconds)
-    frame = returns_frame(rows, indicator,
-                          slice_seconds, positions=True)
-    summary = frame.groupBy(*SERIES).agg(*_summary_aggs())
-    fit = forecast_fit(frame)
-    risk = risk_stats(frame)
+    frame = returns_frame(rows, indicator, slice_seconds, positions=True)
+    ret = F.col("simple_return")
+    # Summary, regression and return statistics in one aggregate over the shared frame.
+    stats = frame.groupBy(*SERIES).agg(
+        *_summary_aggs(),
+        *_fit_aggs(),
+        F.count("value").alias("observations"),
+        F.count(ret).alias("return_observations"),
+        F.stddev_pop(ret).alias("_vol"),
+        F.max_by(ret, F.when(ret.isNotNull(), F.col("timestamp"))).alias("_last_return"),
+    )
+    fitted = _with_rmse(frame, stats)
     count = F.coalesce(F.col("count"), F.lit(0)).cast("long")
     two = count >= 2
     return (
         series_keys(stored)
-        .join(summary, list(SERIES), "left")
-        .join(fit, list(SERIES), "left")
-        .join(risk, list(SERIES), "left")
+        .join(fitted, list(SERIES), "left")
         .select(
             *SERIES,
             F.lit(indicator).alias("indicator"),
