@@ -31,6 +31,8 @@ from marketframe.operators import analytics, bars, series, store, temporal
 from marketframe.plans import ingest
 from marketframe.plans.warehouse import Warehouse
 from marketframe.sources.landing import landed_path
+from marketframe.functions.times import utc_month_start
+from marketframe.streaming import risk_state
 from marketframe.streaming.maintained import read_maintained, upsert_keys
 
 SERIES = ("asset_id", "source_id")
@@ -95,9 +97,47 @@ def _series_table_stream(
     return read_maintained(spark, wh.path(name))
 
 
-def stream_series_risk(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """series_risk of every series, kept current as observations arrive (late ones included)."""
-    return _series_table_stream(spark, folder, warehouse, "series_risk", analytics.series_risk)
+def stream_series_risk(spark: SparkSession, folder: str, warehouse: str | None = None,
+                       indicator: str = "close") -> DataFrame:
+    """series_risk of every series, kept current as observations arrive (late ones included).
+
+    Keeps a per-(series, slice) state table; a micro-batch rebuilds only the slices it
+    touched, reading only their months of the stored log, then recombines the touched
+    series from their slice states (see :mod:`marketframe.streaming.risk_state`).
+    """
+    wh = Warehouse(spark, warehouse)
+    name = "series_risk"
+    width = series.DEFAULT_SLICE_SECONDS
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        keys = _observation_batch(wh, batch).checkpoint(eager=True)
+        touched = (
+            series.with_slice(store.valid_observations(batch).select(*SERIES, "timestamp"), width)
+            .withColumn("month", utc_month_start(F.col("timestamp")))
+            .select(*SERIES, series.SLICE, "month")
+            .distinct()
+            .checkpoint(eager=True)
+        )
+        months = touched.select("month").distinct()
+        rows = (
+            wh.read("observations")
+            .join(months, "month", "left_semi")
+            .drop("month")
+            .transform(lambda df: series.with_slice(df, width))
+            .join(touched.select(*SERIES, series.SLICE), [*SERIES, series.SLICE], "left_semi")
+        )
+        upsert_keys(spark, wh.path(f"{name}_slices"), (*SERIES, series.SLICE), touched,
+                    risk_state.slice_states(rows, indicator, width))
+        states = read_maintained(spark, wh.path(f"{name}_slices"))
+        touched_states = states.join(keys, list(SERIES), "left_semi") if states is not None else None
+        if touched_states is None:
+            touched_states = spark.createDataFrame([], risk_state.slice_states(rows, indicator, width).schema)
+        upsert_keys(spark, wh.path(name), SERIES, keys, risk_state.combine_states(touched_states, keys, indicator))
+        batch.unpersist()
+
+    run_to_end(landed_stream(spark, folder, "observations"), wh, name, handle)
+    return read_maintained(spark, wh.path(name))
 
 
 def stream_forecast(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

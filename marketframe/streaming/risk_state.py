@@ -1,0 +1,66 @@
+"""Incremental risk state for the continuously maintained risk table.
+
+Risk depends on every return of a series, and a late observation changes the
+returns around it. Recomputing whole series per micro-batch would re-read a
+hot series' entire history each time, so the state is kept per series and
+time slice instead: value counts, the first and last numeric value, and the
+count, sum and sum of squares of the returns inside the slice. A micro-batch
+rebuilds the slices it touched (reading only their months of the stored log)
+and recombines each touched series from its slice states; the return across a
+slice boundary comes from the neighbouring slices' last and first values.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from marketframe.functions.labels import DEFAULT_RISK, RiskThresholds
+from marketframe.operators.analytics import RISK_OUTPUT, _pick, risk_columns
+from marketframe.operators.series import SERIES, SLICE, simple_return_col, with_slice, with_value
+
+
+def slice_states(rows: DataFrame, indicator: str, slice_seconds: int) -> DataFrame:
+    """Per (series, slice) with at least one numeric value: the slice's value and return state."""
+    valued = with_slice(with_value(rows.select(*SERIES, "timestamp", "indicators"), indicator), slice_seconds)
+    numeric = valued.where(F.col("value").isNotNull())
+    local = numeric.withColumn(
+        "previous_value", F.lag("value").over(Window.partitionBy(*SERIES, SLICE).orderBy("timestamp"))
+    ).withColumn("r", simple_return_col())
+    r = F.col("r")
+    return local.groupBy(*SERIES, SLICE).agg(
+        F.count("value").alias("n_values"),
+        F.min_by("value", "timestamp").alias("first_value"),
+        F.max_by("value", "timestamp").alias("last_value"),
+        F.count(r).alias("n_returns"),
+        F.sum(r).alias("sum_returns"),
+        F.sum(r * r).alias("sumsq_returns"),
+        F.max_by(r, F.when(r.isNotNull(), F.col("timestamp"))).alias("last_return_in_slice"),
+    )
+
+
+def combine_states(states: DataFrame, keys: DataFrame, indicator: str,
+                   thresholds: RiskThresholds = DEFAULT_RISK) -> DataFrame:
+    """Risk of each series in ``keys`` from all of its slice states (series without numeric
+    values get an 'unknown' row)."""
+    by_slice = Window.partitionBy(*SERIES).orderBy(SLICE)
+    prev_last = F.lag("last_value").over(by_slice)
+    boundary = F.when(prev_last != 0, (F.col("first_value") - prev_last) / prev_last)
+    with_boundary = states.withColumn("_boundary", boundary).withColumn(
+        "_slice_last", F.coalesce(F.col("last_return_in_slice"), F.col("_boundary"))
+    )
+    b = F.col("_boundary")
+    agg = with_boundary.groupBy(*SERIES).agg(
+        F.sum("n_values").alias("observations"),
+        (F.sum("n_returns") + F.count(b)).alias("return_observations"),
+        (F.coalesce(F.sum("sum_returns"), F.lit(0.0)) + F.coalesce(F.sum(b), F.lit(0.0))).alias("_sum"),
+        (F.coalesce(F.sum("sumsq_returns"), F.lit(0.0)) + F.coalesce(F.sum(b * b), F.lit(0.0))).alias("_sumsq"),
+        F.max_by("_slice_last", F.when(F.col("_slice_last").isNotNull(), F.col(SLICE))).alias("_last_return"),
+    )
+    n = F.col("return_observations")
+    mean = F.col("_sum") / n
+    variance = F.greatest(F.col("_sumsq") / n - mean * mean, F.lit(0.0))
+    stats = agg.withColumn("_vol", F.when(n > 0, F.sqrt(variance)))
+    return keys.select(*SERIES).distinct().join(stats, list(SERIES), "left").select(
+        *SERIES, F.lit(indicator).alias("indicator"), *_pick(risk_columns(thresholds), *RISK_OUTPUT)
+    )

@@ -93,3 +93,11 @@ def test_load_streams_equal_batch_reports(spark, sf001):
     got_bars = streams.stream_bar_files(spark, landing2, wh2)
     expected_bars = jobs.ingest_daily_bars(spark, sf001)
     assert_same_rows(expected_bars.toPandas(), got_bars.toPandas())
+
+
+def test_incremental_risk_on_odd_rows(spark, odd):
+    landing, wh = _fresh(spark)
+    _land_in_parts(spark, odd, "observations", "obs_seq", 5, landing)
+    got = streams.stream_series_risk(spark, landing, wh)
+    expected = analytics.series_risk(jobs.analytic_observations(spark, odd))
+    assert_same_rows(expected.toPandas(), got.toPandas(), rel=1e-9)
