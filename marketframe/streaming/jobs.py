@@ -32,7 +32,7 @@ from marketframe.plans import ingest
 from marketframe.plans.warehouse import Warehouse
 from marketframe.sources.landing import landed_path
 from marketframe.functions.times import utc_month_start
-from marketframe.streaming import risk_state
+from marketframe.streaming import slice_states
 from marketframe.streaming.maintained import read_maintained, upsert_keys
 
 SERIES = ("asset_id", "source_id")
@@ -97,17 +97,25 @@ def _series_table_stream(
     return read_maintained(spark, wh.path(name))
 
 
-def stream_series_risk(spark: SparkSession, folder: str, warehouse: str | None = None,
-                       indicator: str = "close") -> DataFrame:
-    """series_risk of every series, kept current as observations arrive (late ones included).
+def _slice_state_stream(
+    spark: SparkSession,
+    folder: str,
+    warehouse: str | None,
+    name: str,
+    states: Callable[[DataFrame, int], DataFrame],
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Maintain a per-series table from per-(series, slice) states.
 
-    Keeps a per-(series, slice) state table; a micro-batch rebuilds only the slices it
-    touched, reading only their months of the stored log, then recombines the touched
-    series from their slice states (see :mod:`marketframe.streaming.risk_state`).
+    A micro-batch appends its new identities to the stored log, rebuilds the states
+    of the slices its valid rows fall in (reading only their months of the stored
+    log), then recombines each touched series from all of its slice states.
+    Rebuilding from stored rows, not from the batch, makes a replayed micro-batch
+    produce the same tables.
     """
     wh = Warehouse(spark, warehouse)
-    name = "series_risk"
     width = series.DEFAULT_SLICE_SECONDS
+    state_path = wh.path(f"{name}_slices")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -119,40 +127,63 @@ def stream_series_risk(spark: SparkSession, folder: str, warehouse: str | None =
             .distinct()
             .checkpoint(eager=True)
         )
-        months = touched.select("month").distinct()
         rows = (
             wh.read("observations")
-            .join(months, "month", "left_semi")
+            .join(touched.select("month").distinct(), "month", "left_semi")
             .drop("month")
             .transform(lambda df: series.with_slice(df, width))
             .join(touched.select(*SERIES, series.SLICE), [*SERIES, series.SLICE], "left_semi")
         )
-        upsert_keys(spark, wh.path(f"{name}_slices"), (*SERIES, series.SLICE), touched,
-                    risk_state.slice_states(rows, indicator, width))
-        states = read_maintained(spark, wh.path(f"{name}_slices"))
-        touched_states = states.join(keys, list(SERIES), "left_semi") if states is not None else None
-        if touched_states is None:
-            touched_states = spark.createDataFrame([], risk_state.slice_states(rows, indicator, width).schema)
-        upsert_keys(spark, wh.path(name), SERIES, keys, risk_state.combine_states(touched_states, keys, indicator))
+        fresh = states(rows, width)
+        upsert_keys(spark, state_path, (*SERIES, series.SLICE), touched, fresh)
+        stored_states = read_maintained(spark, state_path)
+        if stored_states is None:
+            stored_states = spark.createDataFrame([], fresh.schema)
+        touched_states = stored_states.join(keys, list(SERIES), "left_semi")
+        upsert_keys(spark, wh.path(name), SERIES, keys, combine(touched_states, keys))
         batch.unpersist()
 
     run_to_end(landed_stream(spark, folder, "observations"), wh, name, handle)
     return read_maintained(spark, wh.path(name))
 
 
+def stream_series_risk(spark: SparkSession, folder: str, warehouse: str | None = None,
+                       indicator: str = "close") -> DataFrame:
+    """series_risk of every series, kept current as observations arrive (late ones included).
+
+    State per (series, slice): value counts, first and last value, and return sums
+    (see :mod:`marketframe.streaming.slice_states`).
+    """
+    return _slice_state_stream(
+        spark, folder, warehouse, "series_risk",
+        lambda rows, width: slice_states.slice_states(rows, indicator, width),
+        lambda states, keys: slice_states.combine_states(states, keys, indicator),
+    )
+
+
 def stream_forecast(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """series_forecast of every series, refitted over the whole series when it changes."""
+    """series_forecast of every series, refitted over the whole series when it changes: a late
+    row shifts the positions of every later row of its series."""
     return _series_table_stream(spark, folder, warehouse, "series_forecast", analytics.series_forecast)
 
 
 def stream_series_details(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """series_details of every series; replays of stored identities are not counted again."""
-    return _series_table_stream(spark, folder, warehouse, "series_details", series.series_details)
+    return _slice_state_stream(
+        spark, folder, warehouse, "series_details",
+        slice_states.details_states,
+        lambda states, keys: slice_states.combine_details(states),
+    )
 
 
-def stream_latest_values(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+def stream_latest_values(spark: SparkSession, folder: str, warehouse: str | None = None,
+                         indicator: str = "close") -> DataFrame:
     """The latest stored observation of every series; late rows never replace a newer one."""
-    return _series_table_stream(spark, folder, warehouse, "latest_values", series.latest_values)
+    return _slice_state_stream(
+        spark, folder, warehouse, "latest_values",
+        slice_states.latest_states,
+        lambda states, keys: slice_states.combine_latest(states, indicator),
+    )
 
 
 def stream_asset_state(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Incremental risk state for the continuously maintained risk table.
-
-Risk depends on every return of a series, and a late observation changes the
-returns around it. Recomputing whole series per micro-batch would re-read a
-hot series' entire history each time, so the state is kept per series and
-time slice instead: value counts, the first and last numeric value, and the
-count, sum and sum of squares of the returns inside the slice. A micro-batch
-rebuilds the slices it touched (reading only their months of the stored log)
-and recombines each touched series from its slice states; the return across a
-slice boundary comes from the neighbouring slices' last and first values.
+"""Per-(series, slice) states behind the continuously maintained per-series tables.
+
+Recomputing whole series per micro-batch would re-read a hot series' entire
+history each time, so state is kept per series and time slice instead and a
+micro-batch rebuilds only the slices it touched (reading only their months of
+the stored log), then recombines each touched series from its slice states.
+
+- risk: value counts, the first and last numeric value, and the count, sum and
+  sum of squares of the returns inside the slice; the return across a slice
+  boundary comes from the neighbouring slices' last and first values;
+- details: row counts, time bounds and indicator names;
+- latest values: the latest row and the row count.
 """
 
 from __future__ import annotations
@@ -64,3 +66,51 @@ def combine_states(states: DataFrame, keys: DataFrame, indicator: str,
     return keys.select(*SERIES).distinct().join(stats, list(SERIES), "left").select(
         *SERIES, F.lit(indicator).alias("indicator"), *_pick(risk_columns(thresholds), *RISK_OUTPUT)
     )
+
+
+def details_states(rows: DataFrame, slice_seconds: int) -> DataFrame:
+    """Per (series, slice): stored rows, time bounds and the indicator names seen."""
+    from marketframe.functions.json_values import indicator_map
+
+    sliced = with_slice(rows.select(*SERIES, "timestamp", "indicators"), slice_seconds)
+    keys = F.map_keys(indicator_map("indicators"))
+    return sliced.groupBy(*SERIES, SLICE).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("timestamp").alias("first_timestamp"),
+        F.max("timestamp").alias("last_timestamp"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(keys)))).alias("fields"),
+    )
+
+
+def combine_details(states: DataFrame) -> DataFrame:
+    return states.groupBy(*SERIES).agg(
+        F.sum("rows").alias("count"),
+        F.min("first_timestamp").alias("first_timestamp"),
+        F.max("last_timestamp").alias("last_timestamp"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("fields")))).alias("indicator_fields"),
+    )
+
+
+def latest_states(rows: DataFrame, slice_seconds: int) -> DataFrame:
+    """Per (series, slice): the latest stored row and the slice's row count."""
+    sliced = with_slice(rows.select(*SERIES, "timestamp", "obs_seq", "indicators"), slice_seconds)
+    return sliced.groupBy(*SERIES, SLICE).agg(
+        F.max_by(F.struct("timestamp", "obs_seq", "indicators"), F.col("timestamp")).alias("latest"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
+def combine_latest(states: DataFrame, indicator: str = "close") -> DataFrame:
+    from marketframe.functions.json_values import json_number
+
+    agg = states.groupBy(*SERIES).agg(
+        F.max_by("latest", F.col("latest.timestamp")).alias("_latest"), F.sum("rows").alias("stored_rows")
+    )
+    return agg.select(
+        *SERIES,
+        "_latest.timestamp",
+        "_latest.obs_seq",
+        "_latest.indicators",
+        json_number(F.col("_latest.indicators"), indicator).alias(indicator),
+        "stored_rows",
+    )
