@@ -24,14 +24,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.functions.times import utc_month_start
 from marketframe.operators import analytics, bars, series, store, temporal
 from marketframe.plans import ingest
 from marketframe.plans.warehouse import Warehouse
 from marketframe.sources.landing import landed_path
-from marketframe.functions.times import utc_month_start
 from marketframe.streaming import slice_states
 from marketframe.streaming.maintained import read_maintained, upsert_keys
 
@@ -186,18 +186,40 @@ def stream_latest_values(spark: SparkSession, folder: str, warehouse: str | None
     )
 
 
+STATE_COLUMNS = ("status", "valid_from", "asset_seq", "symbol", "name", "asset_class", "region", "currency", "reason")
+
+
+def _state_order() -> Column:
+    """Newest valid_from wins, a marker wins a tie, and for one identity the first stored row
+    (smallest asset_seq) wins, as in the stored log."""
+    return F.struct(
+        "valid_from", F.when(F.col("status") == "inactive", 1).otherwise(0), (-F.col("asset_seq")).alias("_first")
+    )
+
+
 def stream_asset_state(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Current state of every asset as versions and markers arrive out of order."""
+    """Current state of every asset as versions and markers arrive out of order.
+
+    The state is the newest stored row of each asset, an associative maximum, so a
+    micro-batch merges its own stored rows into the current state of the assets it
+    touched; the asset log itself is appended but not re-read. Taking the same
+    maximum again on a replayed micro-batch changes nothing.
+    """
     wh = Warehouse(spark, warehouse)
     name = "asset_state"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         wh.append("quarantine_assets", store.catalog_rejects(batch), ("asset_seq",))
-        wh.append("assets", store.store_assets(batch), store.ASSET_IDENTITY)
-        keys = batch.select("asset_id").where(F.col("asset_id").isNotNull()).distinct().checkpoint(eager=True)
-        touched = wh.read("assets").join(keys, "asset_id", "left_semi")
-        upsert_keys(spark, wh.path(name), ("asset_id",), keys, temporal.asset_state_as_of(touched))
+        candidates = store.store_assets(batch)
+        wh.append("assets", candidates, store.ASSET_IDENTITY)
+        incoming = temporal.asset_state_as_of(candidates).checkpoint(eager=True)
+        current = read_maintained(spark, wh.path(name))
+        merged = incoming
+        if current is not None:
+            merged = incoming.unionByName(current.join(incoming.select("asset_id"), "asset_id", "left_semi"))
+        newest = merged.groupBy("asset_id").agg(F.max_by(F.struct(*STATE_COLUMNS), _state_order()).alias("_s"))
+        upsert_keys(spark, wh.path(name), ("asset_id",), incoming, newest.select("asset_id", "_s.*"))
         batch.unpersist()
 
     run_to_end(landed_stream(spark, folder, "asset_records"), wh, name, handle)
