@@ -161,10 +161,20 @@ def stream_series_risk(spark: SparkSession, folder: str, warehouse: str | None =
     )
 
 
-def stream_forecast(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """series_forecast of every series, refitted over the whole series when it changes: a late
-    row shifts the positions of every later row of its series."""
-    return _series_table_stream(spark, folder, warehouse, "series_forecast", analytics.series_forecast)
+def stream_forecast(spark: SparkSession, folder: str, warehouse: str | None = None,
+                    indicator: str = "close") -> DataFrame:
+    """series_forecast of every series, refitted as observations arrive.
+
+    A late row shifts the positions of every later row of its series; the state per
+    (series, slice) holds centred moments in slice-local positions, which do not change
+    under such a shift, so only the touched slices are rebuilt and the series refit is
+    recombined from them (see :mod:`marketframe.streaming.slice_states`).
+    """
+    return _slice_state_stream(
+        spark, folder, warehouse, "series_forecast",
+        lambda rows, width: slice_states.forecast_states(rows, indicator, width),
+        lambda states, keys: slice_states.combine_forecast(states, keys, indicator),
+    )
 
 
 def stream_series_details(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

@@ -114,3 +114,102 @@ def combine_latest(states: DataFrame, indicator: str = "close") -> DataFrame:
         json_number(F.col("_latest.indicators"), indicator).alias(indicator),
         "stored_rows",
     )
+
+
+def forecast_states(rows: DataFrame, indicator: str, slice_seconds: int) -> DataFrame:
+    """Per (series, slice): all stored rows (for position offsets), the centred moments of
+    (local position, value) over the numeric rows, and the squared residuals around the
+    slice's own least-squares line (summed exactly from the rows).
+
+    Local positions count every stored row of the slice. Centred moments do not
+    change when a late row elsewhere shifts positions; only the slice's offset does.
+    """
+    valued = with_slice(with_value(rows.select(*SERIES, "timestamp", "indicators"), indicator), slice_seconds)
+    local = valued.withColumn(
+        "_p", (F.row_number().over(Window.partitionBy(*SERIES, SLICE).orderBy("timestamp")) - 1).cast("double")
+    )
+    y, p = F.col("value"), F.col("_p")
+    numeric = local.where(y.isNotNull())
+    n = F.count(y)
+    moments = numeric.groupBy(*SERIES, SLICE).agg(
+        n.alias("n_values"),
+        F.avg(p).alias("mean_p"),
+        F.avg(y).alias("mean_y"),
+        (F.var_pop(p) * n).alias("m2_p"),
+        (F.covar_pop(p, y) * n).alias("c_py"),
+        F.max_by(y, F.col("timestamp")).alias("last_value"),
+        F.max(p).alias("last_p"),
+    )
+    own_slope = F.coalesce(F.try_divide(F.col("c_py"), F.col("m2_p")), F.lit(0.0))
+    line = moments.select(*SERIES, SLICE, own_slope.alias("_bs"), "mean_p", "mean_y")
+    own_residual = y - (F.col("mean_y") + F.col("_bs") * (p - F.col("mean_p")))
+    own = (
+        numeric.join(line, [*SERIES, SLICE])
+        .groupBy(*SERIES, SLICE)
+        .agg(F.sum(own_residual * own_residual).alias("sse_own"))
+    )
+    counts = local.groupBy(*SERIES, SLICE).agg(F.count(F.lit(1)).alias("n_rows"))
+    return (
+        counts.join(moments, [*SERIES, SLICE], "left")
+        .join(own, [*SERIES, SLICE], "left")
+        .withColumn("n_values", F.coalesce("n_values", F.lit(0)).cast("long"))
+    )
+
+
+def combine_forecast(states: DataFrame, keys: DataFrame, indicator: str = "close") -> DataFrame:
+    """The least-squares forecast of each series in ``keys`` from its slice moments.
+
+    Slices merge with the parallel-moment formulas; the squared residuals are summed
+    per slice around the fitted line: the slice's exact residuals around its own line,
+    the part a different slope adds, and the slice mean's residual. No term cancels,
+    so the error stays close to that of an explicit residual pass.
+    """
+    from marketframe.operators.analytics import NEED_TWO
+
+    offset = F.coalesce(
+        F.sum("n_rows").over(Window.partitionBy(*SERIES).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0),
+    )
+    placed = states.withColumn("_offset", offset).where(F.col("n_values") > 0).withColumn(
+        "_xs", F.col("_offset") + F.col("mean_p")
+    )
+    totals = placed.groupBy(*SERIES).agg(
+        F.sum("n_values").alias("_n"),
+        (F.sum(F.col("n_values") * F.col("_xs")) / F.sum("n_values")).alias("_xbar"),
+        (F.sum(F.col("n_values") * F.col("mean_y")) / F.sum("n_values")).alias("_ybar"),
+        F.max_by(F.struct("last_value", (F.col("_offset") + F.col("last_p")).alias("last_idx")), F.col(SLICE)).alias(
+            "_last"
+        ),
+    )
+    dx = F.col("_xs") - F.col("_xbar")
+    dy = F.col("mean_y") - F.col("_ybar")
+    moments = placed.join(totals, list(SERIES)).groupBy(*SERIES).agg(
+        F.sum(F.col("m2_p") + F.col("n_values") * dx * dx).alias("_sxx"),
+        F.sum(F.col("c_py") + F.col("n_values") * dx * dy).alias("_sxy"),
+    )
+    fit = totals.join(moments, list(SERIES)).withColumn("_b", F.try_divide("_sxy", "_sxx")).withColumn(
+        "_a", F.col("_ybar") - F.col("_b") * F.col("_xbar")
+    )
+    b, a = F.col("_b"), F.col("_a")
+    mean_residual = F.col("mean_y") - a - b * F.col("_xs")
+    # Residuals around the series line inside a slice: those around the slice's own line,
+    # plus the part the difference of slopes adds; both are non-negative.
+    own_slope = F.coalesce(F.try_divide(F.col("c_py"), F.col("m2_p")), b)
+    within = F.coalesce(F.col("sse_own"), F.lit(0.0)) + F.col("m2_p") * (b - own_slope) * (b - own_slope)
+    sse = placed.join(fit.select(*SERIES, "_a", "_b"), list(SERIES)).groupBy(*SERIES).agg(
+        F.sum(within + F.col("n_values") * mean_residual * mean_residual).alias("_sse")
+    )
+    out = fit.join(sse, list(SERIES))
+    n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
+    ok = n >= 2
+    return keys.select(*SERIES).distinct().join(out, list(SERIES), "left").select(
+        *SERIES,
+        F.lit(indicator).alias("indicator"),
+        F.when(ok, n).alias("training_rows"),
+        F.when(ok, F.col("_last.last_value")).alias("last_value"),
+        F.when(ok, F.array(b)).alias("model_coefficients"),
+        F.when(ok, a).alias("model_intercept"),
+        F.when(ok, a + b * (F.col("_last.last_idx") + 1)).alias("forecast_next_value"),
+        F.when(ok, F.sqrt(F.greatest(F.col("_sse"), F.lit(0.0)) / n)).alias("training_rmse"),
+        F.when(~ok, F.lit(NEED_TWO)).alias("message"),
+    )
