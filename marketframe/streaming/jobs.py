@@ -8,9 +8,10 @@ they are relative to their own timestamps; there is no watermark.
 
 - The stored logs only grow by identities they lack (first write wins), so a
   replayed micro-batch inserts nothing twice.
-- Per-series tables are recomputed for the series a micro-batch touched,
-  over the whole stored series, because a late observation shifts positions
-  and returns of later rows (see :mod:`marketframe.streaming.maintained`).
+- Per-series tables are kept as per-(series, time slice) states: a micro-batch
+  rebuilds the slices it touched and recombines the touched series, so a late
+  observation in a long series costs one slice, not the whole history (see
+  :mod:`marketframe.streaming.slice_states` and :mod:`marketframe.streaming.maintained`).
 - Load reports count inserted rows from the stored rows themselves (each
   stored row keeps the batch or file that inserted it), so a replay reports
   the same numbers.
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.functions.times import utc_month_start
-from marketframe.operators import analytics, bars, series, store, temporal
+from marketframe.operators import bars, series, store, temporal
 from marketframe.plans import ingest
 from marketframe.plans.warehouse import Warehouse
 from marketframe.sources.landing import landed_path
@@ -67,10 +68,6 @@ def _observation_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
     return store.valid_observations(batch).select(*SERIES).distinct()
 
 
-def _stored_series(wh: Warehouse, keys: DataFrame) -> DataFrame:
-    return wh.read("observations").drop("month").join(keys, list(SERIES), "left_semi")
-
-
 def stream_observation_load(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Continuously load observations into the stored log; returns the stored log."""
     wh = Warehouse(spark, warehouse)
@@ -82,21 +79,6 @@ def stream_observation_load(spark: SparkSession, folder: str, warehouse: str | N
     return wh.read("observations").select(*store.STORED_OBSERVATION_COLUMNS)
 
 
-def _series_table_stream(
-    spark: SparkSession, folder: str, warehouse: str | None, name: str, compute: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    wh = Warehouse(spark, warehouse)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        keys = _observation_batch(wh, batch).checkpoint(eager=True)
-        upsert_keys(spark, wh.path(name), SERIES, keys, compute(_stored_series(wh, keys)))
-        batch.unpersist()
-
-    run_to_end(landed_stream(spark, folder, "observations"), wh, name, handle)
-    return read_maintained(spark, wh.path(name))
-
-
 def _slice_state_stream(
     spark: SparkSession,
     folder: str,
