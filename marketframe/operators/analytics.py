@@ -33,6 +33,7 @@ from marketframe.operators.series import (
     positioned_values,
     returns_frame,
     with_positions,
+    with_value,
     series_columns,
     series_keys,
 )
@@ -60,14 +61,19 @@ def _in_range(stored: DataFrame, start, end) -> DataFrame:
     return rows
 
 
+def _when_value(c: str):
+    """An ordering that skips rows without a numeric value (min_by and max_by skip null orderings)."""
+    return F.when(F.col("value").isNotNull(), F.col(c))
+
+
 def _summary_aggs():
     return [
         F.count("value").alias("count"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         F.avg("value").alias("average"),
-        F.min_by("value", "timestamp").alias("first"),
-        F.max_by("value", "timestamp").alias("last"),
+        F.min_by("value", _when_value("timestamp")).alias("first"),
+        F.max_by("value", _when_value("timestamp")).alias("last"),
     ]
 
 
@@ -112,12 +118,12 @@ def _trend_columns(count, first, last):
 def series_trend(stored: DataFrame, indicator: str = "close", max_points: int | None = None) -> DataFrame:
     """First-to-last change per series with an up/down/flat label; 'unknown' under two values."""
     rows = earliest_rows(series_columns(stored, "timestamp", "indicators"), max_points)
-    numeric = numeric_values(rows.select(*SERIES, "timestamp", "indicators"), indicator)
-    stats = numeric.groupBy(*SERIES).agg(*_summary_aggs())
+    # Rows without a numeric value stay, so every series of the log gets a row.
+    valued = with_value(rows.select(*SERIES, "timestamp", "indicators"), indicator)
+    stats = valued.groupBy(*SERIES).agg(*_summary_aggs())
     count = F.coalesce(F.col("count"), F.lit(0)).cast("long")
     return (
-        series_keys(stored)
-        .join(stats, list(SERIES), "left")
+        stats
         .select(
             *SERIES,
             F.lit(indicator).alias("indicator"),
@@ -133,8 +139,8 @@ def _fit_aggs() -> list:
         F.count("value").alias("training_rows"),
         F.regr_slope("value", "idx").alias("slope"),
         F.regr_intercept("value", "idx").alias("intercept"),
-        F.max("idx").alias("_last_idx"),
-        F.max_by("value", "idx").alias("last_value"),
+        F.max(_when_value("idx")).alias("_last_idx"),
+        F.max_by("value", _when_value("idx")).alias("last_value"),
     ]
 
 
@@ -176,13 +182,14 @@ def series_forecast(stored: DataFrame, indicator: str = "close", slice_seconds:
                     max_points: int | None = None) -> DataFrame:
     """Linear next-value forecast per series; positions keep the gaps of non-numeric rows."""
     rows = earliest_rows(series_columns(stored, "timestamp", "indicators"), max_points, slice_seconds)
-    numeric = positioned_values(rows, indicator, slice_seconds)
-    fit = forecast_fit(numeric)
+    # All positioned rows (value null where not numeric): the fit skips the nulls and
+    # every series of the log gets a row.
+    positioned = with_positions(with_value(rows, indicator), slice_seconds)
+    fit = forecast_fit(positioned)
     n = F.coalesce(F.col("training_rows"), F.lit(0)).cast("long")
     ok = n >= 2
     return (
-        series_keys(stored)
-        .join(fit, list(SERIES), "left")
+        fit
         .select(
             *SERIES,
             F.lit(indicator).alias("indicator"),
@@ -236,11 +243,7 @@ def series_risk(stored: DataFrame, indicator: str = "close", thresholds: RiskThr
     """Volatility of simple returns and last return per series, labelled high/medium/low/unknown."""
     rows = earliest_rows(series_columns(stored, "timestamp", "indicators"), max_points, slice_seconds)
     stats = risk_stats(returns_frame(rows, indicator, slice_seconds))
-    return (
-        series_keys(stored)
-        .join(stats, list(SERIES), "left")
-        .select(*SERIES, F.lit(indicator).alias("indicator"), *_pick(risk_columns(thresholds), *RISK_OUTPUT))
-    )
+    return stats.select(*SERIES, F.lit(indicator).alias("indicator"), *_pick(risk_columns(thresholds), *RISK_OUTPUT))
 
 
 def series_risk_as_of(stored: DataFrame, as_of, indicator: str = "close",
@@ -270,8 +273,7 @@ def series_scorecard(stored: DataFrame, indicator: str = "close", thresholds: Ri
     count = F.coalesce(F.col("count"), F.lit(0)).cast("long")
     two = count >= 2
     return (
-        series_keys(stored)
-        .join(fitted, list(SERIES), "left")
+        fitted
         .select(
             *SERIES,
             F.lit(indicator).alias("indicator"),

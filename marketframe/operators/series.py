@@ -117,28 +117,29 @@ def numeric_series(stored: DataFrame, indicator: str = "close", slice_seconds: i
     return positioned_values(stored, indicator, slice_seconds).select(*SERIES, "timestamp", "idx", "value")
 
 
-def with_previous(numeric: DataFrame, order_col: str = "timestamp", carry: tuple[str, ...] = ("value",)) -> DataFrame:
-    """Add ``previous_<c>`` for each carried column: the values of the preceding row of
-    the series in ``order_col`` order, bridging dropped rows and slice boundaries.
-
-    ``numeric`` must carry the ``slice`` column. The first row of each slice
-    takes the last row of the nearest earlier slice of its series.
+def with_previous(rows: DataFrame, order_col: str = "timestamp", carry: tuple[str, ...] = ("value",)) -> DataFrame:
+    """Add ``previous_<c>`` for each carried column: the values of the nearest earlier row of
+    the series (in ``order_col`` order) whose ``value`` is not null, bridging rows without a
+    value and slice boundaries.
+
+    ``rows`` must carry the ``slice`` column. Inside a slice a running "last non-null"
+    window finds the previous value; the first rows of a slice take the last value of
+    the nearest earlier slice that has one, from a per-slice table.
     """
-    packed = F.struct(*[F.col(c) for c in carry])
-    local = numeric.withColumn(
-        "_prev_local", F.lag(packed).over(_by_series_slice().orderBy(order_col))
-    )
-    slice_last = numeric.groupBy(*SERIES, SLICE).agg(F.max_by(packed, F.col(order_col)).alias("_last"))
-    carry_in = slice_last.select(
-        *SERIES,
-        SLICE,
-        F.lag("_last").over(Window.partitionBy(*SERIES).orderBy(SLICE)).alias("_carry_in"),
+    has_value = F.col("value").isNotNull()
+    packed = F.when(has_value, F.struct(*[F.col(c) for c in carry]))
+    before = _by_series_slice().orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = rows.withColumn("_prev_local", F.last(packed, ignorenulls=True).over(before))
+    slice_last = rows.groupBy(*SERIES, SLICE).agg(
+        F.max_by(packed, F.when(has_value, F.col(order_col))).alias("_last")
     )
+    earlier = Window.partitionBy(*SERIES).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carry_in = slice_last.select(*SERIES, SLICE, F.last("_last", ignorenulls=True).over(earlier).alias("_carry_in"))
     joined = local.join(carry_in, [*SERIES, SLICE], "left").withColumn(
         "_prev", F.coalesce("_prev_local", "_carry_in")
     )
     return joined.select(
-        *[c for c in numeric.columns],
+        *[c for c in rows.columns],
         *[F.col(f"_prev.{c}").alias(f"previous_{c}") for c in carry],
     )
 
@@ -170,19 +171,23 @@ def simple_return_col(value: str = "value", previous: str = "previous_value"):
 
 def returns_frame(stored: DataFrame, indicator: str = "close", slice_seconds: int = DEFAULT_SLICE_SECONDS,
                   positions: bool = False) -> DataFrame:
-    """Numeric values with previous value and simple return; ``idx`` only when ``positions``."""
+    """Every stored row with ``value`` (null when not numeric), the previous numeric value and
+    the simple return (null unless both are present); ``idx`` only when ``positions``.
+
+    Rows without a value stay in the frame, so a grouped aggregate over it still
+    gives a row for a series that has no numeric value at all.
+    """
     valued = with_value(stored, indicator)
     rows = with_positions(valued, slice_seconds) if positions else with_slice(valued, slice_seconds)
-    numeric = numeric_values(rows, indicator)
     carry = ("value", "idx") if positions else ("value",)
-    return with_previous(numeric, "timestamp", carry).withColumn("simple_return", simple_return_col())
+    return with_previous(rows, "timestamp", carry).withColumn("simple_return", simple_return_col())
 
 
 def simple_returns(stored: DataFrame, indicator: str = "close", slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Simple returns between consecutive numeric values of every series."""
     return (
         returns_frame(stored, indicator, slice_seconds, positions=True)
-        .where(F.col("previous_value").isNotNull())
+        .where(F.col("value").isNotNull() & F.col("previous_value").isNotNull())
         .select(*SERIES, "timestamp", "idx", "value", "previous_value", "simple_return")
     )
 

@@ -46,7 +46,8 @@ def test_time_cut_reaches_the_scan(spark, sf001):
     assert any("LessThanOrEqual(timestamp" in line for line in pushed)
 
 
-def test_series_windows_are_split_by_slice(spark, sf001):
-    plan = plan_of(jobs.series_risk(spark, sf001))
-    row_windows = [line for line in plan.splitlines() if line.strip().startswith("Arguments: [lag(")]
-    assert row_windows and all("slice" in line for line in row_windows)
+@pytest.mark.parametrize("name", ["series_risk", "series_forecast", "series_scorecard", "simple_returns"])
+def test_series_windows_are_split_by_slice(spark, sf001, name):
+    plan = plan_of(getattr(jobs, name)(spark, sf001))
+    windows = [line for line in plan.splitlines() if "windowspecdefinition(" in line]
+    assert windows and all("slice" in line for line in windows)
