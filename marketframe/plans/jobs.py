@@ -31,6 +31,7 @@ ANALYTIC_PAYLOAD = ("obs_seq", "indicators")
 
 
 def stored_observations(spark: SparkSession, folder: str, payload: tuple[str, ...] = store.STORED_PAYLOAD) -> DataFrame:
+    """The stored observation log derived from the landed submissions (first write wins)."""
     return store.store_observations(read_landed(spark, folder, "observations"), payload)
 
 
@@ -43,10 +44,12 @@ def analytic_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored asset log derived from the landed asset submissions."""
     return store.store_assets(read_landed(spark, folder, "asset_records"))
 
 
 def stored_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored provider log derived from the landed provider submissions."""
     return store.store_sources(read_landed(spark, folder, "provider_records"))
 
 
@@ -64,19 +67,23 @@ def load_observations(spark: SparkSession, folder: str, warehouse: str | None =
 def observation_rejects(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Write the rejected observations to the quarantine table and return them."""
     wh = Warehouse(spark, warehouse)
-    wh.append("quarantine_observations", store.observation_rejects(read_landed(spark, folder, "observations")), ("obs_seq",))
+    rejects = store.observation_rejects(read_landed(spark, folder, "observations"))
+    wh.append("quarantine_observations", rejects, ("obs_seq",))
     return wh.read("quarantine_observations")
 
 
 def observation_record_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Per valid submitted observation: the stored record its identity resolves to, and whether it was inserted."""
     return store.observation_record_ids(read_landed(spark, folder, "observations"))
 
 
 def identity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Observation identities submitted more than once: replays and conflicting corrections."""
     return store.identity_conflicts(read_landed(spark, folder, "observations"))
 
 
 def load_batch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load batch: rows submitted, rejected, inserted and dropped as already stored."""
     return store.load_batch_report(read_landed(spark, folder, "observations"))
 
 
@@ -84,28 +91,34 @@ def load_batch_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def series_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored observation with its 0-based position in its series."""
     return series.series_positions(analytic_observations(spark, folder))
 
 
 def numeric_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The numeric close of every stored observation with its position (gaps kept)."""
     return series.numeric_series(analytic_observations(spark, folder))
 
 
 def simple_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Simple returns between consecutive numeric closes of every series."""
     return series.simple_returns(analytic_observations(spark, folder))
 
 
 def series_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored observations of every series, earliest first, up to 500 per series."""
     return series.series_range(
         stored_observations(spark, folder, ("obs_seq", "indicators", "quality", "provenance"))
     )
 
 
 def series_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count, time bounds and indicator names of every stored series."""
     return series.series_details(analytic_observations(spark, folder))
 
 
 def latest_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest stored observation of every series with its numeric close."""
     return series.latest_values(analytic_observations(spark, folder))
 
 
@@ -113,38 +126,47 @@ def latest_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def series_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, min, max, mean, first and last close of every series."""
     return analytics.series_summary(analytic_observations(spark, folder))
 
 
 def series_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """First-to-last change of the close of every series, labelled up, down or flat."""
     return analytics.series_trend(analytic_observations(spark, folder))
 
 
 def series_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares next-value forecast of the close of every series, with in-sample RMSE."""
     return analytics.series_forecast(analytic_observations(spark, folder))
 
 
 def series_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Volatility of returns and last return of every series, labelled high, medium, low or unknown."""
     return analytics.series_risk(analytic_observations(spark, folder))
 
 
 def series_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary, trend, forecast and risk of every series in one row."""
     return analytics.series_scorecard(analytic_observations(spark, folder))
 
 
 def top_risky_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most volatile series with a known risk label."""
     return analytics.top_risky_series(analytic_observations(spark, folder))
 
 
 def indicator_summary_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary statistics of every numeric indicator of every series."""
     return analytics.indicator_summary_all(analytic_observations(spark, folder))
 
 
 def monthly_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk of every series within each UTC calendar month."""
     return analytics.monthly_risk(analytic_observations(spark, folder))
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk-forward errors of the linear next-value forecast for every series."""
     return analytics.forecast_backtest(analytic_observations(spark, folder))
 
 
@@ -155,6 +177,7 @@ def series_scorecard_table(spark: SparkSession, folder: str, warehouse: str | No
 
 
 def series_risk_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk of every series using only observations up to the chosen business time."""
     return analytics.series_risk_as_of(analytic_observations(spark, folder), RISK_AS_OF)
 
 
@@ -189,54 +212,67 @@ def deactivate_assets(spark: SparkSession, folder: str, warehouse: str | None =
 
 
 def asset_state_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """State of every asset with no time cutoff: the row in force, active or deactivated."""
     return temporal.asset_state_as_of(stored_assets(spark, folder))
 
 
 def assets_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visible asset with the version in force, ranked newest first."""
     return temporal.assets_as_of(stored_assets(spark, folder))
 
 
 def assets_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The first page (100 rows) of the visible asset list."""
     return temporal.assets_page(stored_assets(spark, folder))
 
 
 def sources_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every provider with the version in force, ranked newest first."""
     return temporal.sources_as_of(stored_sources(spark, folder))
 
 
 def sources_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The first page (100 rows) of the provider list."""
     return temporal.sources_page(stored_sources(spark, folder))
 
 
 def lookup_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolve each (asset, time) probe to the asset version in force, if visible."""
     return temporal.lookup_assets(read_landed(spark, folder, "lookups"), stored_assets(spark, folder))
 
 
 def lookup_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolve each (provider, time) probe to the provider version in force."""
     return temporal.lookup_sources(read_landed(spark, folder, "lookups"), stored_sources(spark, folder))
 
 
 def asset_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored asset version and marker, oldest first."""
     return temporal.asset_history(stored_assets(spark, folder))
 
 
 def source_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored provider version, oldest first."""
     return temporal.source_history(stored_sources(spark, folder))
 
 
 def asset_activity_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """The time intervals during which each asset is visible."""
     return temporal.asset_activity_intervals(stored_assets(spark, folder))
 
 
 def catalog_changes_between(spark: SparkSession, folder: str) -> DataFrame:
+    """Assets added, removed or changed between two catalog snapshots."""
     return temporal.catalog_changes_between(stored_assets(spark, folder), CHANGES_FROM, CHANGES_TO)
 
 
 def observations_with_asset_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored observation with the asset row in force at its own time."""
     return temporal.observations_with_asset_version(analytic_observations(spark, folder), stored_assets(spark, folder))
 
 
 def lookup_values_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolve each (asset, provider, time) probe to the latest stored observation at or before it."""
     return temporal.lookup_values_as_of(read_landed(spark, folder, "lookups"), analytic_observations(spark, folder))
 
 
@@ -244,36 +280,44 @@ def lookup_values_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def provider_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per provider: assets, series, observations and time span."""
     return reports.provider_coverage(analytic_observations(spark, folder), stored_sources(spark, folder))
 
 
 def arrival_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per provider: how late observations arrive after their own time."""
     return reports.arrival_lag_report(stored_observations(spark, folder, ("obs_seq", "batch_id", "ingested_at")))
 
 
 def orphan_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Series whose asset or provider has no stored catalog version."""
     return reports.orphan_series(
         stored_observations(spark, folder, ("obs_seq",)), stored_assets(spark, folder), stored_sources(spark, folder)
     )
 
 
 def indicator_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Per provider: which indicator names arrive, how often, and how often as numbers."""
     return reports.indicator_catalog(analytic_observations(spark, folder))
 
 
 def approx_series_per_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Per provider: stored rows and an estimate of distinct assets."""
     return reports.approx_series_per_source(analytic_observations(spark, folder))
 
 
 def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per provider: approximate quantiles of simple returns of the close."""
     return reports.approx_return_quantiles(analytic_observations(spark, folder))
 
 
 def active_asset_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk of series whose asset is visible in the catalog."""
     return reports.active_asset_risk(analytic_observations(spark, folder), stored_assets(spark, folder))
 
 
 def risk_by_asset_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Series per asset class and risk label."""
     return reports.risk_by_asset_class(analytic_observations(spark, folder), stored_assets(spark, folder))
 
 
@@ -281,22 +325,27 @@ def risk_by_asset_class(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """Per downloaded file: normalized symbol, display symbol and asset id."""
     return bars.normalize_symbols(read_landed(spark, folder, "bar_files"))
 
 
 def bar_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data line of every downloaded CSV, fields bound by header name."""
     return _bar_lines(read_landed(spark, folder, "bar_files"))
 
 
 def bars_tail(spark: SparkSession, folder: str) -> DataFrame:
+    """The last complete bars of every file that a provider load keeps."""
     return bars.bars_tail(read_landed(spark, folder, "bar_files"))
 
 
 def bars_to_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed OHLCV observations from the kept bars of files that parse."""
     return bars.bars_to_observations(read_landed(spark, folder, "bar_files"))
 
 
 def catalog_from_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """One derived asset version per downloaded symbol."""
     return bars.catalog_from_bars(read_landed(spark, folder, "bar_files"))
 
 
@@ -310,10 +359,12 @@ def ingest_daily_bars(spark: SparkSession, folder: str, warehouse: str | None =
 
 
 def read_payload_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every provider, asset and observation record of the landed JSON payloads."""
     return payloads.read_payload_records(read_landed(spark, folder, "payload_batches"))
 
 
 def conform_payload_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payload record: the fields that are missing or mistyped."""
     return payloads.conform_payload_records(read_landed(spark, folder, "payload_batches"))
 
 
