@@ -71,7 +71,18 @@ def observation_rejects(submitted: DataFrame) -> DataFrame:
 
 
 def valid_observations(submitted: DataFrame) -> DataFrame:
-    return classify_observations(submitted).where(F.col("reject_reason").isNull()).drop("reject_reason")
+    """Submitted observations that pass every check.
+
+    Written as plain conjunctions (not through the reject reason) so the optimizer
+    sees the keys are non-null: the branches of a query over the stored log then
+    plan identically and Spark can reuse their shuffle.
+    """
+    return submitted.where(
+        F.col("asset_id").isNotNull()
+        & F.col("source_id").isNotNull()
+        & F.col("timestamp").isNotNull()
+        & is_json_object("indicators")
+    )
 
 
 STORED_PAYLOAD = ("obs_seq", "batch_id", "ingested_at", "indicators", "quality", "provenance")
