@@ -1,24 +1,22 @@
-"""Groups of documents whose sets of word n-grams are alike, by an exact join in the metric space of Jaccard distance.
-
-The Jaccard distance d = 1 - |A ∩ B| / |A ∪ B| obeys the triangle inequality, so
-pivots divide the space: a document within the radius r of a pivot is linked to
-it, and of two documents in a pivot's region neither needs to be compared with the
-other once both are linked. What the join does:
-
-1. *Cells.* Unrelated texts are all at distance 1, where pivots can't part them,
-   so the space is first cut into cells. Two sets within r differ in at most D
-   n-grams; cut by hash into more than D segments, they agree on some of these.
-   Each set enters the cells of its D + 1 richest segments, of which a set within
-   r shares at least one.
-2. *Regions.* Each cell has a pivot. Every member is compared with it and belongs
-   to the Voronoi region of its nearest pivot within r.
-3. *Windows.* A set farther than r from all pivots can only be linked to members of
-   regions whose pivot lies within 2 r, and is copied into these.
-4. *Recursion.* Such regions, and the members that no pivot reached, are joined in
-   the same way with new pivots, four times as many each round, until none is left.
-
-Before two texts are compared, the parities of their n-grams by hash give a lower
-bound of their difference.
+"""Groups of documents whose sets of word n-grams are alike, by an exact join in a metric space.
+
+For sets of known sizes, a Jaccard likeness is a bound on the number of n-grams
+in which they differ. That number is a metric, and so is its lower bound, the
+Hamming distance between the sets' parity sketches. The join works in this space:
+
+1. *Cells.* Unrelated texts are all about equally far from each other, where pivots
+   can't part them, so the space is first cut into cells. Two linked sets differ in at
+   most D n-grams; cut by hash into more than D segments, they agree on some of them.
+   Each set enters the cells of its D + 1 richest segments, of which a set linked to it
+   shares at least one. The members of a cell are a region.
+2. *Pivots.* A large region gets pivots, and each member joins the Voronoi region of
+   its nearest one.
+3. *Windows.* By the triangle inequality, a member can only be linked to one of another
+   pivot's region if it is at most 2 D farther from that pivot than from its own. It is
+   copied into these regions.
+4. *Joins.* Within a region, a walk from its pivot links every member it can reach,
+   without naming all pairs of a dense group. The sets named are compared word for
+   word. A second round does the same for what is still apart, and names every pair.
 """
 
 from __future__ import annotations
@@ -38,6 +36,8 @@ from marketframe.llm.components import components, sized
 from marketframe.llm.stored import stored
 
 PARITY_BITS = 1024
+#: A region with more sets is divided among pivots.
+REGION_SETS = 2000
 U = np.uint64
 
 
@@ -143,85 +143,138 @@ def first_regions(sketched: DataFrame) -> DataFrame:
     return rows.join(shared, "cell").select("region", "member").distinct()
 
 
-def may_be_near(sketched: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b``) whose sizes and parities allow a likeness of ``least``."""
-    apart = (1 - least) / (1 + least)
+class Region:
+    """Members of one region, the pivot's own ones (``home``) and those copied into it."""
+
+    def __init__(self, rows: pa.Table, least: float):
+        self.least, self.apart = least, (1 - least) / (1 + least)
+        self.member, self.n, self.group, self.home = (
+            rows.column(name).to_numpy(zero_copy_only=False) for name in ("member", "n", "component", "home")
+        )
+        self.parity = parity_matrix(rows.column("parity"))
+
+    def near(self, at: int, others: np.ndarray) -> np.ndarray:
+        """Those ``others`` whose sizes and parities allow a link to the member ``at``; one of the two is at home."""
+        others = others[self.home[others] | self.home[at]]
+        n, own = self.n[others], self.n[at]
+        others = others[np.minimum(n, own) >= self.least * np.maximum(n, own) - 1e-6]
+        differ = np.bitwise_count(self.parity[others] ^ self.parity[at]).sum(axis=1)
+        return others[differ <= self.apart * (self.n[others] + own) + 1e-6]
+
+    def walk(self) -> Iterator[tuple[int, int]]:
+        """Pairs that connect all members connected by near ones."""
+        left = np.arange(len(self.member))
+        while len(left) > 1:
+            queue, left = [left[0]], left[1:]
+            while queue and len(left):
+                at = queue.pop()
+                found = self.near(at, left)
+                yield from ((self.member[at], self.member[x]) for x in found)
+                queue.extend(found)
+                left = np.setdiff1d(left, found, assume_unique=True)
+
+    def apart_pairs(self) -> Iterator[tuple[int, int]]:
+        """All near pairs from different components."""
+        for at in range(len(self.member) - 1):
+            others = np.arange(at + 1, len(self.member))
+            others = others[self.group[others] != self.group[at]]
+            yield from ((self.member[at], self.member[x]) for x in self.near(at, others))
+
+
+def parity_matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
+
+
+def voronoi(members: DataFrame, least: float) -> DataFrame:
+    """``members`` with ``pivot`` and ``home``: once for their nearest pivot, and once for each whose window they are in.
+
+    Regions of up to REGION_SETS members have one pivot and stay whole.
+    """
+    large = members.groupBy("region").agg(F.ceil(F.count("*") / REGION_SETS).alias("pivots")).where("pivots > 1")
+    whole = members.join(large, "region", "left_anti").withColumns({"pivot": F.lit(0).cast("long"), "home": F.lit(True)})
+    split = members.join(large, "region")
+    pivots = split.groupBy("region", F.pmod(F.xxhash64("member"), "pivots").alias("bucket")).agg(
+        F.min(F.struct("member", "parity")).alias("pivot")
+    ).select("region", F.col("pivot.member").alias("pivot"), F.col("pivot.parity").alias("pivot_parity"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 20_000):
-            one, other = (
-                np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
-                for name in ("a_parity", "b_parity")
-            )
-            most = apart * (batch.column("a_n").to_numpy() + batch.column("b_n").to_numpy()) + 1e-9
-            near = np.bitwise_count(one ^ other).sum(axis=1) <= most
-            yield batch.select(["a", "b"]).filter(pa.array(near))
+            far = np.bitwise_count(parity_matrix(batch.column("parity")) ^ parity_matrix(batch.column("pivot_parity")))
+            columns = [batch.column("region"), batch.column("member"), batch.column("pivot"), pa.array(far.sum(axis=1).astype(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["region", "member", "pivot", "far"])
+
+    far = stored(split.select("region", "member", "parity").join(pivots, "region").mapInArrow(
+        run, "region long, member long, pivot long, far long"
+    ))
+    home = far.groupBy("region", "member").agg(F.min(F.struct("far", "pivot")).alias("nearest"))
+    differ = (1 - least) / (1 + least) * (1 + 1 / least)  # times the set's size
+    inside = far.join(home, ["region", "member"]).join(members, ["region", "member"]).withColumn(
+        "home", F.col("pivot") == F.col("nearest.pivot")
+    ).where(F.col("home") | (F.col("far") <= F.col("nearest.far") + 2 * differ * F.col("n") + 1e-6))
+    return whole.unionByName(inside.select(*whole.columns))
 
-    of = [sketched.select(F.col("member").alias(x), F.col("n").alias(f"{x}_n"), F.col("parity").alias(f"{x}_parity")) for x in "ab"]
-    sized_pairs = pairs.join(of[0], "a").join(of[1], "b").where(f"least(a_n, b_n) >= {least} * greatest(a_n, b_n) - 1e-6")
-    return sized_pairs.mapInArrow(run, "a long, b long")
 
+def candidates(members: DataFrame, least: float, every: bool) -> DataFrame:
+    """``a`` and ``b``: near members of a region, enough to connect them or, with ``every``, all from different components."""
 
-def distances(docs: DataFrame, pairs: DataFrame, size: int, least: float) -> DataFrame:
-    """``a``, ``b``, ``common`` and ``all`` (n-grams in both and in either) of pairs with a likeness of ``least``."""
+    def pairs(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        region = Region(pa.Table.from_batches(rows), least)
+        found = np.array(list(region.apart_pairs() if every else region.walk()), dtype=np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(found.max(axis=1)), pa.array(found.min(axis=1))], ["a", "b"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, rows = None, []
+        for batch in batches:
+            region, pivot = batch.column("region").to_numpy(), batch.column("pivot").to_numpy()
+            starts = np.flatnonzero((np.diff(region) != 0) | (np.diff(pivot) != 0)) + 1
+            for start, end in zip([0, *starts], [*starts, len(region)]):
+                if start < end and (region[start], pivot[start]) != last:
+                    if rows:
+                        yield pairs(rows)
+                    last, rows = (region[start], pivot[start]), []
+                rows.append(batch.slice(start, end - start))
+        if rows:
+            yield pairs(rows)
+
+    dealt = voronoi(members, least).repartition("region", "pivot").sortWithinPartitions("region", "pivot", F.desc("home"), "member")
+    return dealt.mapInArrow(run, "a long, b long").distinct()
+
+
+def verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those ``pairs`` whose texts have a likeness of ``percent`` hundredths or more."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, grams = None, None
         for batch in slices(batches):
-            common, every = np.zeros((2, batch.num_rows), np.int64)
-            pivots = batch.column("b").to_pylist()
+            linked, pivots = [], batch.column("b").to_pylist()
             for at, (one, other) in enumerate(zip(utf8_values(batch, "a_text"), utf8_values(batch, "b_text"))):
                 if pivots[at] != last:
                     last, grams = pivots[at], shingles(other, size)
                 own = shingles(one, size)
-                common[at] = len(np.intersect1d(own, grams, assume_unique=True))
-                every[at] = len(own) + len(grams) - common[at]
-            near = pa.array(common >= least * every - 1e-9)
-            columns = [batch.column("a"), batch.column("b"), pa.array(common), pa.array(every)]
-            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "common", "every"]).filter(near)
+                common = len(np.intersect1d(own, grams, assume_unique=True))
+                linked.append(100 * common >= percent * (len(own) + len(grams) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     wanted = sized(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
     texts = docs.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("text").alias("text"))
     named = [texts.select(F.col("key").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab"]
-    return pairs.join(named[0], "a").join(named[1], "b").select("a", "b", "a_text", "b_text").mapInArrow(
-        run, "a long, b long, common long, every long"
+    return pairs.join(named[0], "a").join(named[1], "b").select("a", "b", "a_text", "b_text").mapInArrow(run, "a long, b long")
+
+
+def linked_components(docs: DataFrame, sketched: DataFrame, size: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` of the sets in ``sketched`` that are linked to one with a smaller key."""
+    least = percent / 100
+    regions = stored(first_regions(sketched))
+    members = regions.join(sketched.select("member", "n", "parity"), "member")
+    links = stored(verified(docs, stored(candidates(members.withColumn("component", F.col("member")), least, False)), size, percent))
+    known = components(links)
+    labelled = members.join(known, members["member"] == known["node"], "left").select(
+        *members.columns, F.coalesce("component", "member").alias("component")
     )
-
-
-def links_within(docs: DataFrame, sketched: DataFrame, size: int, percent: int) -> DataFrame:
-    """``a`` and ``b``: links that connect whatever is connected by pairs with a likeness of ``percent`` or more."""
-    radius = 1 - percent / 100
-    members = stored(first_regions(sketched).withColumn("linked", F.lit(False)))
-    links, pivots_each = None, 1
-    while members.where("not linked").limit(1).count():
-        bucket = F.pmod(F.xxhash64("member", F.lit(pivots_each)), F.lit(pivots_each))
-        pivots = members.where("not linked").groupBy("region", bucket.alias("bucket")).agg(F.min("member").alias("pivot"))
-        compared = members.join(pivots.select("region", "pivot"), "region").where("member != pivot")
-        pairs = compared.select(F.col("member").alias("a"), F.col("pivot").alias("b")).distinct()
-        close = stored(may_be_near(sketched, pairs, 1 - 2 * radius))
-        found = stored(distances(docs, close, size, 1 - 2 * radius).withColumn("link", F.expr(f"100 * common >= {percent} * every")))
-        own = found.where("link").select("a", "b")
-        links = own if links is None else links.unionByName(own)
-
-        near = compared.join(
-            found.select(F.col("a").alias("member"), F.col("b").alias("pivot"), "link", (1 - F.col("common") / F.col("every")).alias("d")),
-            ["member", "pivot"],
-        )
-        home = near.where("link").groupBy("region", "member").agg(F.min_by("pivot", F.struct("d", "pivot")).alias("pivot"))
-        done = home.select("region", "member").unionByName(pivots.select("region", F.col("pivot").alias("member")))
-        rest = members.join(done, ["region", "member"], "left_anti")
-        window = near.where("not link and not linked").join(done, ["region", "member"], "left_anti").select("region", "pivot", "member")
-        inner = home.join(window.select("region", "pivot").distinct(), ["region", "pivot"], "left_semi")
-        parts = [
-            rest.select(F.xxhash64("region", F.lit(pivots_each)).alias("region"), "member", "linked"),
-            window.select(F.xxhash64("region", "pivot").alias("region"), "member", F.lit(False).alias("linked")),
-            inner.select(F.xxhash64("region", "pivot").alias("region"), "member", F.lit(True).alias("linked")),
-        ]
-        following = parts[0].unionByName(parts[1]).unionByName(parts[2])
-        several = following.groupBy("region").agg(F.count("*").alias("n"), F.bool_and("linked").alias("over")).where("n > 1 and not over")
-        members = stored(following.join(several.select("region"), "region", "left_semi"))
-        pivots_each *= 4
-    return links if links is not None else members.select(F.col("member").alias("a"), F.col("member").alias("b"))
+    open_ = labelled.groupBy("region").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one != other")
+    apart = labelled.join(open_, "region", "left_semi")
+    more = stored(verified(docs, stored(candidates(apart, least, True)), size, percent))
+    return components(links.unionByName(more))
 
 
 def group_near_duplicates(
@@ -240,7 +293,7 @@ def group_near_duplicates(
     sets = sketched.where("n > 0 and key is not null").groupBy("same").agg(F.min("key").alias("member"))
     named = sketched.where("cells is not null").join(sets, "same").select("member", "n", "parity", "cells")
     unique = stored(named.dropDuplicates(["member"]))
-    linked = components(links_within(rows.where("key is not null"), unique, size, percent))
+    linked = linked_components(rows.where("key is not null"), unique, size, percent)
     classes = sets.join(linked, sets["member"] == linked["node"], "left").select(
         "same", F.coalesce("component", "member").alias("component")
     )
