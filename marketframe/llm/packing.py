@@ -108,7 +108,7 @@ def fullest(groups: list[Group], capacity: int) -> list[Group]:
     return chosen
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int, groups: int = 256, small: float = 1 / 16) -> list[Run]:
+def plan_sequences(histogram: dict[int, int], capacity: int, groups: int = 4096, small: float = 1 / 4) -> list[Run]:
     """Runs of sequences that hold every piece counted in ``histogram`` (length to number of pieces) once."""
     if histogram and not 0 < min(histogram) <= max(histogram) <= capacity:
         raise ValueError(f"lengths must lie between 1 and {capacity}")
