@@ -17,12 +17,28 @@ from pyspark.sql import functions as F
 # Variant type names (as printed by schema_of_variant) that count as numbers.
 NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "BOOLEAN")
 
-_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+# Strings have no length limit of their own, and only double quotes delimit them.
+JSON_OPTIONS = {
+    "allowNonNumericNumbers": "true",
+    "allowSingleQuotes": "false",
+    "maxStringLen": str(2**31 - 1),
+    "mode": "PERMISSIVE",
+}
+
+
+def single_value(text: Column | str, schema: str) -> Column:
+    """The one JSON value that ``text`` consists of, as ``schema``; null if it is of another kind or isn't alone.
+
+    A parser stops after the first value, so the text is read as the content of an array, which must have one element.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", JSON_OPTIONS)
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
 
 
 def indicator_map(text: Column | str) -> Column:
     """Parse JSON object text into ``map<string, variant>``; null unless it is an object."""
-    return F.from_json(text, "map<string,variant>", _JSON_OPTIONS)
+    return single_value(text, "map<string,variant>")
 
 
 def is_json_object(text: Column | str) -> Column:

@@ -18,7 +18,8 @@ _HAS_ZONE = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def parse_iso_instant(text: Column) -> Column:
-    """ISO date-time text to a timestamp; zone-less text is UTC; anything else is null."""
+    """ISO date-time text to a timestamp; zone-less text is UTC and seconds may be missing; anything else is null."""
+    text = F.regexp_replace(F.upper(text), r"^(.{10}[T ]\d{2}:\d{2})(?!:)", "$1:00")
     zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_DATE_TIME), F.try_to_timestamp(zoned))
 

@@ -43,15 +43,6 @@ NEED_TWO = "At least two values are required."
 NEED_THREE = "At least three values are required."
 
 
-def earliest_rows(stored: DataFrame, max_points: int | None, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
-    """Only the earliest ``max_points`` stored rows of each series (counted before the
-    numeric test), or every row when None. The statistics default to every row; a cap
-    reproduces services that analyse a bounded window from the start of each series."""
-    if max_points is None:
-        return stored
-    return with_positions(stored, slice_seconds).where(F.col("idx") < max_points).drop("idx", "series_rows")
-
-
 def _in_range(stored: DataFrame, start, end) -> DataFrame:
     rows = stored
     if start is not None:
@@ -77,13 +68,12 @@ def _summary_aggs():
     ]
 
 
-def series_summary(stored: DataFrame, indicator: str = "close", start=None, end=None,
-                   max_points: int | None = None) -> DataFrame:
+def series_summary(stored: DataFrame, indicator: str = "close", start=None, end=None) -> DataFrame:
     """Count, min, max, average, first and last of one indicator per series, optionally in a range.
 
     Every series of the stored log gets a row, even with nothing in range.
     """
-    rows = earliest_rows(series_columns(_in_range(stored, start, end), "timestamp", "indicators"), max_points)
+    rows = series_columns(_in_range(stored, start, end), "timestamp", "indicators")
     numeric = numeric_values(rows.select(*SERIES, "timestamp", "indicators"), indicator)
     stats = numeric.groupBy(*SERIES).agg(*_summary_aggs())
     return (
@@ -115,9 +105,9 @@ def _trend_columns(count, first, last):
     ]
 
 
-def series_trend(stored: DataFrame, indicator: str = "close", max_points: int | None = None) -> DataFrame:
+def series_trend(stored: DataFrame, indicator: str = "close") -> DataFrame:
     """First-to-last change per series with an up/down/flat label; 'unknown' under two values."""
-    rows = earliest_rows(series_columns(stored, "timestamp", "indicators"), max_points)
+    rows = series_columns(stored, "timestamp", "indicators")
     # Rows without a numeric value stay, so every series of the log gets a row.
     valued = with_value(rows.select(*SERIES, "timestamp", "indicators"), indicator)
     stats = valued.groupBy(*SERIES).agg(*_summary_aggs())
@@ -178,10 +168,9 @@ def forecast_fit(numeric: DataFrame) -> DataFrame:
     )
 
 
-def series_forecast(stored: DataFrame, indicator: str = "close", slice_seconds: int = DEFAULT_SLICE_SECONDS,
-                    max_points: int | None = None) -> DataFrame:
+def series_forecast(stored: DataFrame, indicator: str = "close", slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Linear next-value forecast per series; positions keep the gaps of non-numeric rows."""
-    rows = earliest_rows(series_columns(stored, "timestamp", "indicators"), max_points, slice_seconds)
+    rows = series_columns(stored, "timestamp", "indicators")
     # All positioned rows (value null where not numeric): the fit skips the nulls and
     # every series of the log gets a row.
     positioned = with_positions(with_value(rows, indicator), slice_seconds)
@@ -239,9 +228,9 @@ RISK_OUTPUT = ("observations", "return_observations", "volatility", "last_return
 
 
 def series_risk(stored: DataFrame, indicator: str = "close", thresholds: RiskThresholds = DEFAULT_RISK,
-                slice_seconds: int = DEFAULT_SLICE_SECONDS, max_points: int | None = None) -> DataFrame:
+                slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Volatility of simple returns and last return per series, labelled high/medium/low/unknown."""
-    rows = earliest_rows(series_columns(stored, "timestamp", "indicators"), max_points, slice_seconds)
+    rows = series_columns(stored, "timestamp", "indicators")
     stats = risk_stats(returns_frame(rows, indicator, slice_seconds))
     return stats.select(*SERIES, F.lit(indicator).alias("indicator"), *_pick(risk_columns(thresholds), *RISK_OUTPUT))
 
@@ -254,10 +243,10 @@ def series_risk_as_of(stored: DataFrame, as_of, indicator: str = "close",
 
 
 def series_scorecard(stored: DataFrame, indicator: str = "close", thresholds: RiskThresholds = DEFAULT_RISK,
-                     slice_seconds: int = DEFAULT_SLICE_SECONDS, max_points: int | None = None) -> DataFrame:
+                     slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Summary, trend, forecast and risk of one indicator per series, computed over one
     shared positions-and-returns frame (one big shuffle for the whole scorecard)."""
-    rows = earliest_rows(series_columns(stored, "timestamp", "indicators"), max_points, slice_seconds)
+    rows = series_columns(stored, "timestamp", "indicators")
     frame = returns_frame(rows, indicator, slice_seconds, positions=True)
     ret = F.col("simple_return")
     # Summary, regression and return statistics in one aggregate over the shared frame.

@@ -49,8 +49,12 @@ def bars_tail(bar_files: DataFrame) -> DataFrame:
     return kept_bars(bar_files).select("file_id", "line_no", "tail_rank", "date_text", "close_text")
 
 
+# Plain or exponent notation; a cast alone also takes "NaN", "1d" and hexadecimal text.
+_DECIMAL = r"^[ \t]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t]*$"
+
+
 def _number(text: Column) -> Column:
-    return F.when(F.trim(text) != "", text.try_cast("double"))
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def typed_bars(bar_files: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ from marketframe.functions.times import slice_column
 
 SERIES = ("asset_id", "source_id")
 SLICE = "slice"
-DEFAULT_SLICE_SECONDS = 3600
+# Thirty days: a few dozen rows of a daily series, while a dense or long one still spreads over many tasks.
+DEFAULT_SLICE_SECONDS = 30 * 86_400
 
 
 def has_slice(rows: DataFrame, slice_seconds: int) -> bool:

@@ -322,8 +322,10 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """A stored table, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def append_new(
@@ -333,7 +335,7 @@ def append_new(
     identity: Sequence[str],
     sort_within: Sequence[str] = (),
     partition_by: Sequence[str] = (),
-) -> DataFrame:
+) -> None:
     """Append the rows of ``candidates`` whose identity the table at ``path`` lacks.
 
     With ``partition_by`` (columns derived from the identity, such as the month of
@@ -341,8 +343,6 @@ def append_new(
     the candidates touch are read for the existence check, so a load of recent
     rows does not scan the whole history.
 
-    The new rows are checkpointed before the write, so the returned DataFrame
-    (the rows this call inserted) is not recomputed against the grown table.
     One writer per table is assumed; a rerun after a stop inserts nothing twice.
     """
     existing = read_stored(spark, path)
@@ -354,7 +354,6 @@ def append_new(
             keys = keys.join(touched, list(partition_by), "left_semi")
         match = [candidates[c].eqNullSafe(keys[c]) for c in (*identity, *partition_by)]
         new_rows = candidates.join(keys, match, "left_anti")
-    new_rows = new_rows.checkpoint(eager=True)
     # Partition columns lead the sort so the writer keeps the series order inside each file.
     order = [*partition_by, *sort_within]
     out = new_rows.sortWithinPartitions(*order) if order else new_rows
@@ -362,4 +361,3 @@ def append_new(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return new_rows

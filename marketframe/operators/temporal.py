@@ -85,11 +85,13 @@ def global_rank(rows: DataFrame, *order: Column, name: str = "list_rank") -> Dat
     The rows are range-partitioned and sorted (Spark's distributed sort), each
     row's position inside its partition comes from the monotonically increasing
     id, and partition offsets come from a table of one count per partition.
-    ``order`` must be a total order (unique), so reruns assign the same ranks.
+    ``order`` must be a total order (unique), so reruns assign the same ranks. The
+    sorted rows are checkpointed: both uses must see the same partitions, and a
+    second evaluation may cut them differently.
     """
     ordered = rows.orderBy(*order).withColumns(
         {"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()}
-    )
+    ).checkpoint()
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -320,7 +322,7 @@ def deactivation_report(assets: DataFrame) -> DataFrame:
 
 
 def lookup_values_as_of(probes: DataFrame, stored: DataFrame, indicator: str = "close",
-                        slice_seconds: int = 3600) -> DataFrame:
+                        slice_seconds: int = HISTORY_SLICE_SECONDS) -> DataFrame:
     """Resolve (asset_id, source_id, as_of) probes to the latest stored observation at or before
     each time (a point-in-time price lookup); null as_of means no cutoff.
 

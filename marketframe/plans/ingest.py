@@ -21,12 +21,12 @@ OBSERVATION_SORT = ("asset_id", "source_id", "timestamp")
 PAYLOAD_SEQ_STRIDE = 1 << 24
 
 
-def append_observations(wh: Warehouse, rows: DataFrame) -> DataFrame:
+def append_observations(wh: Warehouse, rows: DataFrame) -> None:
     """Append new identities to the stored observation log, which is partitioned by the UTC
     month of the observation time: a load only reads the months it touches to check
     which identities are already stored."""
     monthly = rows.withColumn("month", utc_month_start(F.col("timestamp")))
-    return wh.append("observations", monthly, store.OBSERVATION_IDENTITY, OBSERVATION_SORT, ("month",))
+    wh.append("observations", monthly, store.OBSERVATION_IDENTITY, OBSERVATION_SORT, ("month",))
 
 
 def load_observation_log(wh: Warehouse, submitted: DataFrame) -> DataFrame:

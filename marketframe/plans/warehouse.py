@@ -51,9 +51,9 @@ class Warehouse:
         identity: Sequence[str],
         sort_within: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-    ) -> DataFrame:
-        """Append rows whose identity the table lacks; returns the rows inserted by this call."""
-        return store.append_new(self.spark, rows, self.path(name), identity, sort_within, partition_by)
+    ) -> None:
+        """Append rows whose identity the table lacks."""
+        store.append_new(self.spark, rows, self.path(name), identity, sort_within, partition_by)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a derived table in full and return it as read back."""

@@ -18,8 +18,11 @@ SCHEMA = (
 
 # Made-up downloads covering the awkward shapes a provider sends.
 FILES = {
-    1: ("msft.us", 1, "Date,Open,High,Low,Close,Volume\n2026-05-01,100.0,103.0,99.5,102.5,15000\n"
-                      "2026-05-04,102.5,104.0,101.0,103.25,17500\n"),
+    1: ("qzk.us", 2, "Date,Open,High,Low,Close,Volume\n2025-11-12,7.1,7.9,6.8,7.4,812\n"
+                     "2025-11-13,7.4,7.6,7.0,7.05,640\n2025-11-14,7.05,8.3,7.05,8.2,2290\n"),
+    8: ("odd.us", 1, "Date,Open,High,Low,Close,Volume\n2025-11-12,1,2,1,NaN,3\n"),
+    9: ("hex.us", 1, "Date,Open,High,Low,Close,Volume\n2025-11-12,1d,2,0x1p3,1.5,3\n"),
+    10: ("ret.us", 1, "Date,Open,High,Low,Close,Volume\r\n2025-11-12,1,2,1,1.5,3\r\r\n"),
     2: ("\tABC.us ", 2, "﻿Date,Open,High,Low,Close,Volume\r\n2026-05-04,1,2,0.5,1.5,10\r\n"
                        "2026-05-01,1,2,0.5,1.25,1e3\r\n2026-05-02,1,2,0.5,,15.9"),
     3: ("low.us", None, "date,open,high,low,close,volume\n2026-05-01,1,2,3,4,5\n"),
@@ -70,7 +73,7 @@ def test_tail_keeps_last_complete_lines_in_file_order(files):
     tail = {}
     for r in bars.bars_tail(files).collect():
         tail.setdefault(r.file_id, []).append((r.tail_rank, r.date_text))
-    assert sorted(tail[1]) == [(0, "2026-05-04")]
+    assert sorted(tail[1]) == [(0, "2025-11-14"), (1, "2025-11-13")]
     assert sorted(tail[2]) == [(0, "2026-05-01"), (1, "2026-05-04")]
     assert 5 not in tail and 7 not in tail
 
@@ -79,14 +82,17 @@ def test_observations_parse_and_reject_whole_files(files):
     obs = {}
     for r in bars.bars_to_observations(files).collect():
         obs.setdefault(r.file_id, []).append(r)
-    assert [(o.asset_id, o.close, o.provenance_symbol) for o in obs[1]] == [("asset-msft-us", 103.25, "msft.us")]
+    assert sorted((o.asset_id, o.close, o.provenance_symbol) for o in obs[1]) == [
+        ("asset-qzk-us", 7.05, "qzk.us"), ("asset-qzk-us", 8.2, "qzk.us")
+    ]
+    assert not {8, 9, 10} & set(obs)  # NaN, a type suffix, and a second carriage return are no numbers
     assert sorted(o.volume for o in obs[2]) == [10, 1000]
     assert 4 not in obs  # a kept bar has an empty Volume
     assert 6 not in obs  # a kept bar has 'n/a'
     report = {r.file_id: r for r in bars.daily_bars_load_report(files).collect()}
     assert report[4].status == "rejected" and report[4].bars_kept == 0
     assert report[7].status == "loaded" and report[7].bars_kept == 0
-    assert report[1].bars_inserted == 1
+    assert report[1].bars_inserted == 2
 
 
 def test_symbols_and_catalog(files):
@@ -94,5 +100,5 @@ def test_symbols_and_catalog(files):
     assert (norm[2].normalized_symbol, norm[2].display_symbol, norm[2].asset_id) == ("abc.us", "ABC.US", "asset-abc-us")
     cat = {r.asset_id: r for r in bars.catalog_from_bars(files).collect()}
     assert len(cat) == len(FILES)
-    assert cat["asset-msft-us"].name == "MSFT.US market instrument" and cat["asset-msft-us"].region == "US"
-    assert cat["asset-msft-us"].valid_from == datetime(2026, 1, 1)
+    assert cat["asset-qzk-us"].name == "QZK.US market instrument" and cat["asset-qzk-us"].region == "US"
+    assert cat["asset-qzk-us"].valid_from == datetime(2026, 1, 1)

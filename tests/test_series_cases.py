@@ -225,13 +225,3 @@ def test_top_risky_series_order(spark, sf001):
     assert vols == sorted(vols, reverse=True)
     best = analytics.series_risk(obs).where(F.col("risk") != "unknown").agg(F.max("volatility")).first()[0]
     assert vols[0] == best
-
-
-def test_max_points_keeps_the_earliest_rows(spark):
-    obs = stored(series_of(spark, [100, 105, 103, 110]))
-    s = one(analytics.series_summary(obs, max_points=3))
-    assert (s["count"], s["last"]) == (3, 103.0)
-    assert one(analytics.series_trend(obs, max_points=3))["last"] == 103.0
-    assert one(analytics.series_forecast(obs, max_points=3))["training_rows"] == 3
-    assert one(analytics.series_risk(obs, max_points=2))["risk"] == "unknown"
-    assert one(analytics.series_scorecard(obs, max_points=3))["count"] == 3
