@@ -50,7 +50,7 @@ def bars_tail(bar_files: DataFrame) -> DataFrame:
 
 
 # Plain or exponent notation; a cast alone also takes "NaN", "1d" and hexadecimal text.
-_DECIMAL = r"^[ \t]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t]*$"
+_DECIMAL = r"^[ \t]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t]*\z"
 
 
 def _number(text: Column) -> Column:
