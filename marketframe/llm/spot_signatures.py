@@ -41,12 +41,13 @@ def spot_signatures(docs: DataFrame, text: str, into: str, anchors: list[str] =
     them. A text without a spot has one signature, of itself; a null or empty text has none.
     """
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(docs[text]), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    marked = F.btrim(F.regexp_replace(words, f" (?:({one_of(anchors)}) )+", f" $1{MARK}"))
-    spots = docs.withColumn("__words", F.split(marked, " "))
+    # One anchor a match: a pattern that repeats a group recurses, and long runs of anchors would exhaust the stack.
+    marked = F.replace(F.regexp_replace(words, f" ({one_of(anchors)})(?= )", f" $1{MARK}"), F.lit(f"{MARK} "), F.lit(MARK))
+    spots = docs.withColumn("__words", F.split(F.btrim(marked), " "))
 
     def signature(word: Column, at: Column) -> Column:
         after = [F.substring_index(F.get("__words", at + step), MARK, -1) for step in range(1, chain)]
-        return F.when(F.contains(word, F.lit(MARK)), F.xxhash64(word, *after))
+        return F.when(F.contains(word, F.lit(MARK)), F.xxhash64(F.substring_index(word, MARK, -2), *after))
 
     found = F.sort_array(F.array_distinct(F.array_compact(F.transform("__words", signature))))
     spots = spots.withColumn(into, found)
