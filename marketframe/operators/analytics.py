@@ -326,10 +326,13 @@ def monthly_risk(stored: DataFrame, indicator: str = "close", thresholds: RiskTh
     )
 
 
-def forecast_backtest(stored: DataFrame, indicator: str = "close",
-                      slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
-    """Walk-forward test of the linear forecast: for every numeric value from the third on,
-    fit on all earlier values, predict at (previous idx + 1) and score the error.
+def walk_forward(stored: DataFrame, indicator: str = "close",
+                 slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """Every numeric value with what the values before it predict.
+
+    Adds ``values_before`` (their number), ``first_value``, ``previous_value`` and, from the
+    third value on, ``line_prediction``: the least-squares line of all earlier values at the
+    position after the last of them.
 
     Prefix fits come from running sums of (1, x, y, x*x, x*y) within each time
     slice plus the totals of earlier slices, so no series is ordered in one task.
@@ -341,31 +344,47 @@ def forecast_backtest(stored: DataFrame, indicator: str = "close",
     y = F.col("value")
     terms = {"_n": F.lit(1.0), "_sx": x, "_sy": y, "_sxx": x * x, "_sxy": x * y}
     numeric = numeric.withColumns(terms)
-    before = Window.partitionBy(*SERIES, SLICE).orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = Window.partitionBy(*SERIES, SLICE).orderBy("timestamp")
+    before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     local = numeric.select(
         *SERIES, SLICE, "timestamp", "idx", "value",
         *[F.coalesce(F.sum(c).over(before), F.lit(0.0)).alias(f"{c}_local") for c in terms],
-        F.lag("idx").over(Window.partitionBy(*SERIES, SLICE).orderBy("timestamp")).alias("_prev_idx_local"),
+        F.lag(F.struct("idx", "value")).over(in_slice).alias("_previous_local"),
     )
     slice_tot = numeric.groupBy(*SERIES, SLICE).agg(
-        *[F.sum(c).alias(c) for c in terms], F.max("idx").alias("_max_idx")
+        *[F.sum(c).alias(c) for c in terms],
+        F.min(F.struct("idx", "value")).alias("_first"),
+        F.max(F.struct("idx", "value")).alias("_last"),
     )
-    earlier = Window.partitionBy(*SERIES).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy(*SERIES).orderBy(SLICE)
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     carry = slice_tot.select(
         *SERIES, SLICE,
         *[F.coalesce(F.sum(c).over(earlier), F.lit(0.0)).alias(f"{c}_carry") for c in terms],
-        F.lag("_max_idx").over(Window.partitionBy(*SERIES).orderBy(SLICE)).alias("_prev_idx_carry"),
+        F.first("_first").over(by_slice).alias("_series_first"),
+        F.lag("_last").over(by_slice).alias("_previous_carry"),
     )
-    j = local.join(carry, [*SERIES, SLICE])
-    tot = {c: F.col(f"{c}_local") + F.col(f"{c}_carry") for c in terms}
-    n, sx, sy, sxx, sxy = (tot[c] for c in terms)
+    n, sx, sy, sxx, sxy = (F.col(f"{c}_local") + F.col(f"{c}_carry") for c in terms)
     slope = (n * sxy - sx * sy) / (n * sxx - sx * sx)
-    intercept = (sy - slope * sx) / n
-    prev_idx = F.coalesce(F.col("_prev_idx_local"), F.col("_prev_idx_carry"))
+    previous = F.coalesce(F.col("_previous_local"), F.col("_previous_carry"))
+    line = (sy - slope * sx) / n + slope * (previous["idx"] + 1)
+    return local.join(carry, [*SERIES, SLICE]).select(
+        *SERIES, "timestamp", "idx", "value",
+        n.cast("long").alias("values_before"),
+        F.col("_series_first.value").alias("first_value"),
+        previous["value"].alias("previous_value"),
+        F.when(n >= 2, line).alias("line_prediction"),
+    )
+
+
+def forecast_backtest(stored: DataFrame, indicator: str = "close",
+                      slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """Walk-forward test of the linear forecast: for every numeric value from the third on,
+    fit on all earlier values, predict at (previous idx + 1) and score the error."""
     scored = (
-        j.withColumn("_n_before", n)
-        .where(F.col("_n_before") >= 2)
-        .withColumn("_err", F.col("value") - (intercept + slope * (prev_idx + 1)))
+        walk_forward(stored, indicator, slice_seconds)
+        .where(F.col("values_before") >= 2)
+        .withColumn("_err", F.col("value") - F.col("line_prediction"))
     )
     return scored.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("predictions"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.operators import analytics, bars, reports, series, store, temporal
+from marketframe.operators import analytics, bars, prices, reports, series, store, temporal
 from marketframe.plans import ingest
 from marketframe.plans.warehouse import Warehouse
 from marketframe.sources import payloads
@@ -181,6 +181,42 @@ def series_risk_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.series_risk_as_of(analytic_observations(spark, folder), RISK_AS_OF)
 
 
+def series_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest peak-to-trough fall of the close of every series, and its recovery."""
+    return prices.series_drawdown(analytic_observations(spark, folder))
+
+
+def risk_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Past risk labels as reported then and as late data restate them."""
+    stored = store.store_observations(
+        read_landed(spark, folder, "observations"), (*ANALYTIC_PAYLOAD, "ingested_at"), series.DEFAULT_SLICE_SECONDS
+    )
+    return prices.risk_restatements(stored, RISK_AS_OF)
+
+
+def best_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The simple forecast with the smallest past error for every series, and its next value."""
+    return prices.best_forecast(analytic_observations(spark, folder))
+
+
+# ------------------------------------------------------------ prices
+
+
+def price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily open, high, low and close of every series, from all its observations."""
+    return prices.price_bars(analytic_observations(spark, folder))
+
+
+def consolidated_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """One agreed daily price per asset from all its providers, with those that stand out."""
+    return prices.consolidated_prices(analytic_observations(spark, folder))
+
+
+def market_beta(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly every series moves with the median return of the market."""
+    return prices.market_beta(analytic_observations(spark, folder))
+
+
 # ------------------------------------------------------------ catalogs
 
 
