@@ -9,10 +9,10 @@ already apply.
 
 Snapshots at one time are a filter plus a per-key ``max_by`` (partial
 aggregation, so a key with many versions is pre-reduced map-side). Lookups
-for a table of (key, time) probes join against *effective intervals*: per key
-the rows that win their ``valid_from``, each valid until the next one. The
-intervals do not overlap, so a probe matches at most one interval and no
-per-probe regrouping is needed; AQE splits a hot key of the probe side.
+for a table of (key, time) probes merge the probes into the log in time order
+and carry the last log row forward (:func:`with_row_in_force`): the work grows
+with the number of probes and log rows, never with their product, and a hot
+key is spread over its time slices.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.functions.json_values import json_number
+from marketframe.functions.times import epoch_slice
+
 ASSET_PAYLOAD = (
     "asset_seq",
     "symbol",
@@ -160,65 +163,85 @@ def effective_intervals(log: DataFrame, key: str, payload: tuple[str, ...], rank
     return timed.select(key, "valid_from", "valid_until", "_row.*")
 
 
-def as_of_join(probes: DataFrame, probe_key: str, probe_time: Column, intervals: DataFrame, key: str) -> DataFrame:
-    """Left-join each probe to the interval of its key that contains its time (inclusive start).
+def with_row_in_force(
+    probes: DataFrame, time: Column, log: DataFrame, keys: tuple[str, ...], log_time: str, payload: tuple[str, ...],
+    order: Column | None = None, slice_seconds: int = HISTORY_SLICE_SECONDS,
+) -> DataFrame:
+    """Add ``_row`` to each probe: the latest log row of its ``keys`` at or before ``time``, else null.
 
-    Interval columns other than the key come back prefixed with ``iv_``.
+    ``order`` decides between log rows of one time (the greatest wins). Probes and log
+    rows are merged per key and time slice, and the last log row is carried forward
+    inside each slice; a probe that has none before it in its slice takes the last row of
+    the nearest earlier slice, from a table with one row per key and slice.
     """
-    iv = intervals.select(*[F.col(c).alias(c if c == key else f"iv_{c}") for c in intervals.columns])
-    p = probes.withColumn("_t", probe_time)
-    cond = (
-        (p[probe_key] == iv[key])
-        & (iv["iv_valid_from"] <= p["_t"])
-        & (iv["iv_valid_until"].isNull() | (p["_t"] < iv["iv_valid_until"]))
+    others = [c for c in probes.columns if c not in keys]
+    rows = log.select(
+        *keys,
+        F.col(log_time).alias("_t"),
+        F.lit(False).alias("_asked"),
+        (F.lit(0) if order is None else order).alias("_order"),
+        F.struct(log_time, *payload).alias("_row"),
+    )
+    asked = probes.select(
+        *keys, time.alias("_t"), F.lit(True).alias("_asked"), F.lit(0).alias("_order"), F.struct(*others).alias("_probe")
+    )
+    merged = rows.unionByName(asked, allowMissingColumns=True).withColumn("slice", epoch_slice(F.col("_t"), slice_seconds))
+    so_far = (
+        Window.partitionBy(*keys, "slice").orderBy("_t", "_asked", "_order").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    local = merged.withColumn("_local", F.last("_row", ignorenulls=True).over(so_far)).where("_asked")
+    slice_last = merged.groupBy(*keys, "slice").agg(
+        F.max_by("_row", F.when(~F.col("_asked"), F.struct("_t", "_order"))).alias("_last")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slice_last.select(*keys, "slice", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    return local.join(carried, [*keys, "slice"], "left").select(
+        *keys, "_probe.*", F.coalesce("_local", "_carried").alias("_row")
     )
-    joined = p.join(iv, cond, "left")
-    return joined.drop(iv[key]).drop("_t") if key == probe_key else joined.drop("_t")
+
+
+def _asked_time() -> Column:
+    return F.coalesce(F.col("as_of"), F.lit(END_OF_TIME).cast("timestamp"))
 
 
 def lookup_assets(probes: DataFrame, assets: DataFrame) -> DataFrame:
     """Resolve (asset_id, as_of) probes to the version in force; not found when unknown,
     not yet valid or deactivated."""
-    intervals = effective_intervals(assets, "asset_id", ASSET_PAYLOAD)
-    t = F.coalesce(F.col("as_of"), F.lit(END_OF_TIME).cast("timestamp"))
-    joined = as_of_join(probes.select("probe_id", "asset_id", "as_of"), "asset_id", t, intervals, "asset_id")
-    found = F.coalesce(F.col("iv_record_kind") == "version", F.lit(False))
-
-    def pick(c: str) -> Column:
-        return F.when(found, F.col(f"iv_{c}")).alias(c)
-
-    return joined.select(
-        "probe_id", "asset_id", "as_of", found.alias("found"),
-        pick("asset_seq"), pick("valid_from"), pick("symbol"), pick("name"), pick("asset_class"),
-        pick("region"), pick("currency"),
+    resolved = with_row_in_force(
+        probes.select("probe_id", "asset_id", "as_of"), _asked_time(), assets, ("asset_id",), "valid_from",
+        ASSET_PAYLOAD, kind_rank(),
+    )
+    found = F.coalesce(F.col("_row.record_kind") == "version", F.lit(False))
+    shown = ("asset_seq", "valid_from", "symbol", "name", "asset_class", "region", "currency")
+    return resolved.select(
+        "probe_id", "asset_id", "as_of", found.alias("found"), *[F.when(found, F.col(f"_row.{c}")).alias(c) for c in shown]
     )
 
 
 def lookup_sources(probes: DataFrame, sources: DataFrame) -> DataFrame:
     """Resolve (source_id, as_of) probes to the provider version in force at each time."""
-    intervals = effective_intervals(sources, "source_id", SOURCE_PAYLOAD, ranked=False)
-    t = F.coalesce(F.col("as_of"), F.lit(END_OF_TIME).cast("timestamp"))
-    joined = as_of_join(probes.select("probe_id", "source_id", "as_of"), "source_id", t, intervals, "source_id")
-    found = F.col("iv_provider_seq").isNotNull()
-    return joined.select(
-        "probe_id", "source_id", "as_of", found.alias("found"),
-        F.col("iv_provider_seq").alias("provider_seq"), F.col("iv_valid_from").alias("valid_from"),
-        F.col("iv_name").alias("name"), F.col("iv_vendor_type").alias("vendor_type"),
-        F.col("iv_api_url").alias("api_url"),
+    shown = ("provider_seq", "valid_from", "name", "vendor_type", "api_url")
+    resolved = with_row_in_force(
+        probes.select("probe_id", "source_id", "as_of"), _asked_time(), sources, ("source_id",), "valid_from",
+        SOURCE_PAYLOAD,
+    )
+    return resolved.select(
+        "probe_id", "source_id", "as_of", F.col("_row").isNotNull().alias("found"), *[f"_row.{c}" for c in shown]
     )
 
 
 def observations_with_asset_version(stored: DataFrame, assets: DataFrame) -> DataFrame:
     """Every stored observation with the asset row in force at its own time."""
-    intervals = effective_intervals(assets, "asset_id", ASSET_PAYLOAD)
-    obs = stored.select("asset_id", "source_id", "timestamp", "obs_seq")
-    joined = as_of_join(obs, "asset_id", F.col("timestamp"), intervals, "asset_id")
-    active = F.coalesce(F.col("iv_record_kind") == "version", F.lit(False))
-    return joined.select(
+    resolved = with_row_in_force(
+        stored.select("asset_id", "source_id", "timestamp", "obs_seq"), F.col("timestamp"), assets, ("asset_id",),
+        "valid_from", ("record_kind", "asset_seq", "name", "asset_class"), kind_rank(),
+    )
+    active = F.coalesce(F.col("_row.record_kind") == "version", F.lit(False))
+    return resolved.select(
         "asset_id", "source_id", "timestamp", "obs_seq", active.alias("asset_active"),
-        F.when(active, F.col("iv_asset_seq")).alias("asset_seq"),
-        F.when(active, F.col("iv_name")).alias("asset_name"),
-        F.when(active, F.col("iv_asset_class")).alias("asset_class"),
+        F.when(active, F.col("_row.asset_seq")).alias("asset_seq"),
+        F.when(active, F.col("_row.name")).alias("asset_name"),
+        F.when(active, F.col("_row.asset_class")).alias("asset_class"),
     )
 
 
@@ -250,8 +273,7 @@ def asset_activity_intervals(assets: DataFrame) -> DataFrame:
 
     Among the rows that win their valid_from, the versions between two consecutive
     markers form one interval, which the later marker closes. Each version finds the
-    marker interval it falls in with an as-of join, so no asset's history is ordered
-    in one task.
+    marker interval it falls in by time slices, so no asset's history is ordered in one task.
     """
     from marketframe.operators.series import with_next_time
 
@@ -260,12 +282,12 @@ def asset_activity_intervals(assets: DataFrame) -> DataFrame:
     markers = eff.where(is_marker).select("asset_id", "valid_from")
     marker_iv = with_next_time(markers, ("asset_id",), "valid_from", HISTORY_SLICE_SECONDS, "valid_until")
     versions = eff.where(~is_marker).select("asset_id", F.col("valid_from").alias("_vf"))
-    placed = as_of_join(versions, "asset_id", F.col("_vf"), marker_iv, "asset_id")
+    placed = with_row_in_force(versions, F.col("_vf"), marker_iv, ("asset_id",), "valid_from", ("valid_until",))
     first_marker = markers.groupBy("asset_id").agg(F.min("valid_from").alias("_first_marker"))
-    runs = placed.groupBy("asset_id", F.col("iv_valid_from").alias("_after")).agg(
+    runs = placed.groupBy("asset_id", F.col("_row.valid_from").alias("_after")).agg(
         F.min("_vf").alias("active_from"),
         F.count(F.lit(1)).alias("versions_in_interval"),
-        F.max("iv_valid_until").alias("_closing"),
+        F.max("_row.valid_until").alias("_closing"),
     )
     return runs.join(first_marker, "asset_id", "left").select(
         "asset_id",
@@ -304,80 +326,36 @@ def deactivation_report(assets: DataFrame) -> DataFrame:
     markers = assets.where(F.col("record_kind") == "availability_marker").select(
         "asset_id", "valid_from", "asset_seq", "reason"
     )
-    versions = assets.where(F.col("record_kind") == "version").select(
-        "asset_id", F.col("valid_from").alias("_vf")
-    )
-    per_marker = (
-        markers.join(versions, "asset_id", "left")
-        .groupBy("asset_id", "valid_from", "asset_seq", "reason")
-        .agg(
-            F.count("_vf").alias("_versions"),
-            F.min(F.when(F.col("_vf") > F.col("valid_from"), F.col("_vf"))).alias("reactivated_at"),
-        )
+    versions = assets.where(F.col("record_kind") == "version")
+    # Seen backwards in time, the first later version is the last one before the marker.
+    backwards = versions.select(
+        "asset_id", "valid_from", F.timestamp_micros(-F.unix_micros("valid_from")).alias("_backwards")
     )
-    return per_marker.select(
-        "asset_id", "valid_from", "asset_seq", "reason", (F.col("_versions") > 0).alias("known_asset"),
-        "reactivated_at",
+    just_after = F.timestamp_micros(-F.unix_micros("valid_from") - 1)
+    reactivated = with_row_in_force(markers, just_after, backwards, ("asset_id",), "_backwards", ("valid_from",))
+    known = versions.groupBy("asset_id").agg(F.lit(True).alias("_known"))
+    return reactivated.join(known, "asset_id", "left").select(
+        "asset_id", "valid_from", "asset_seq", "reason", F.coalesce("_known", F.lit(False)).alias("known_asset"),
+        F.col("_row.valid_from").alias("reactivated_at"),
     )
 
 
 def lookup_values_as_of(probes: DataFrame, stored: DataFrame, indicator: str = "close",
                         slice_seconds: int = HISTORY_SLICE_SECONDS) -> DataFrame:
     """Resolve (asset_id, source_id, as_of) probes to the latest stored observation at or before
-    each time (a point-in-time price lookup); null as_of means no cutoff.
-
-    Probes and observations are merged per series and time slice and carried
-    forward inside each slice; a probe whose slice holds no earlier observation
-    takes the last observation of the nearest earlier slice from a per-slice
-    table. A hot series is therefore spread over its slices.
-    """
-    from marketframe.functions.json_values import json_number
-    from marketframe.functions.times import epoch_slice
-
+    each time (a point-in-time price lookup); null as_of means no cutoff."""
     keys = ("asset_id", "source_id")
-    payload_type = "struct<timestamp:timestamp,obs_seq:bigint,indicators:string>"
-    obs = stored.select(
-        *keys,
-        F.col("timestamp").alias("_t"),
-        F.lit(0).alias("_kind"),
-        F.struct("timestamp", "obs_seq", "indicators").alias("_payload"),
-        F.lit(None).cast("long").alias("probe_id"),
-        F.lit(None).cast("timestamp").alias("as_of"),
-    )
-    prb = probes.select(
-        *keys,
-        F.coalesce(F.col("as_of"), F.lit(END_OF_TIME).cast("timestamp")).alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast(payload_type).alias("_payload"),
-        "probe_id",
-        "as_of",
-    )
-    merged = obs.unionByName(prb).withColumn("slice", epoch_slice(F.col("_t"), slice_seconds))
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    local = merged.withColumn("_local", F.last("_payload", ignorenulls=True).over(in_slice)).where(
-        F.col("_kind") == 1
-    )
-    slice_last = merged.where(F.col("_kind") == 0).groupBy(*keys, "slice").agg(
-        F.max_by("_payload", "_t").alias("_last"), F.lit(1).alias("_row_type")
-    )
-    probe_slices = merged.where(F.col("_kind") == 1).groupBy(*keys, "slice").agg(
-        F.lit(None).cast(payload_type).alias("_last"), F.lit(0).alias("_row_type")
-    )
-    earlier = Window.partitionBy(*keys).orderBy("slice", "_row_type").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        slice_last.unionByName(probe_slices)
-        .withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier))
-        .where(F.col("_row_type") == 0)
-        .select(*keys, "slice", "_carry")
+    resolved = with_row_in_force(
+        probes.select("probe_id", *keys, "as_of"), _asked_time(), stored, keys, "timestamp", ("obs_seq", "indicators"),
+        slice_seconds=slice_seconds,
     )
-    found = local.join(carry, [*keys, "slice"], "left").withColumn("_row", F.coalesce("_local", "_carry"))
-    return found.select(
+    return resolved.select(
         "probe_id",
         *keys,
         "as_of",
         F.col("_row").isNotNull().alias("found"),
-        F.col("_row.timestamp").alias("timestamp"),
-        F.col("_row.obs_seq").alias("obs_seq"),
-        F.col("_row.indicators").alias("indicators"),
+        "_row.timestamp",
+        "_row.obs_seq",
+        "_row.indicators",
         json_number(F.col("_row.indicators"), indicator).alias(indicator),
     )

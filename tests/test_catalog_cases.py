@@ -140,3 +140,35 @@ def test_global_rank_spans_partitions(spark):
     want = [r.v for r in df.orderBy(F.desc("k"), F.asc("v")).collect()]
     assert got == want
     assert ranked.agg(F.min("list_rank"), F.max("list_rank")).first() == (0, 4999)
+
+
+def test_one_asset_with_many_versions_markers_and_probes(spark):
+    """A version every hour, a marker half an hour after each: work must not grow with versions times probes."""
+    n, start = 20_000, 1_600_000_000
+    at = f"timestamp_seconds({start} + id * 1800)"
+    log = spark.range(2 * n).selectExpr(
+        "'a' asset_id", "id asset_seq", f"{at} valid_from", "if(id % 2 = 0, 'version', 'availability_marker') record_kind",
+        *[f"concat('{c}', id) {c}" for c in ("symbol", "name", "asset_class", "region", "currency", "description",
+                                             "attributes", "status", "reason")],
+    )
+    # Probe i asks a second after row i % 2n; those after a marker find nothing.
+    probes = spark.range(5 * n).selectExpr(
+        "id probe_id", "'a' asset_id", f"timestamp_seconds({start} + (id % {2 * n}) * 1800 + 1) as_of"
+    )
+    got = temporal.lookup_assets(probes, log)
+    right = got.where(f"if(probe_id % 2 = 0, found and asset_seq = probe_id % {2 * n}, not found and asset_seq is null)")
+    assert got.count() == right.count() == 5 * n
+    report = temporal.deactivation_report(log)
+    assert report.count() == n
+    assert report.where("known_asset and unix_seconds(reactivated_at) = unix_seconds(valid_from) + 1800").count() == n - 1
+
+
+def test_a_version_at_the_time_of_a_marker_does_not_reactivate(spark):
+    marker = dict(record_kind="availability_marker")
+    log = stored_assets(spark, [
+        dict(asset_id="x", valid_from=t(2026, 1, 1)), dict(asset_id="x", valid_from=t(2026, 1, 1), **marker),
+        dict(asset_id="x", valid_from=t(2027, 1, 1)), dict(asset_id="y", valid_from=t(2026, 1, 1), **marker),
+    ])
+    got = {r.asset_id: r for r in temporal.deactivation_report(log).collect()}
+    assert got["x"].reactivated_at == datetime(2027, 1, 1) and got["x"].known_asset
+    assert got["y"].reactivated_at is None and not got["y"].known_asset
