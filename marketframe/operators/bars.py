@@ -9,6 +9,8 @@ tail and the reject flag come from one window keyed by file.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,19 @@ from marketframe.sources.bar_files import bar_line_rows
 
 DEFAULT_BAR_LIMIT = 100
 DEFAULT_BAR_SOURCE = "daily-bars-public"
+
+
+@dataclass(frozen=True)
+class BarProvider:
+    """Who serves the bars: kept in the provider log and in each observation's provenance."""
+
+    source_id: str = DEFAULT_BAR_SOURCE
+    provider: str = "public-quotes"
+    name: str = "Public Daily Bars"
+    url: str = "https://bars.public-quotes.test/v1/"
+    license: str = "public web endpoint; terms apply"
+
+
 # Derived catalog rows are valid from this fixed instant, so reloading a symbol
 # with other request options changes nothing.
 CATALOG_VALID_FROM = "2026-01-01T00:00:00Z"

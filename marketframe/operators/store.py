@@ -268,6 +268,7 @@ def store_assets(submitted_assets: DataFrame) -> DataFrame:
         "attributes",
         "reason",
         "ingested_at",
+        "batch_id",
     )
     stored = _first_write_wins(prepared, ASSET_IDENTITY, "asset_seq", payload, F.col("_undated"))
     is_marker = F.col("record_kind") == "availability_marker"
@@ -286,6 +287,7 @@ def store_assets(submitted_assets: DataFrame) -> DataFrame:
         F.when(is_marker, F.lit("inactive")).otherwise(F.lit("active")).alias("status"),
         F.when(is_marker, F.coalesce("reason", F.lit(DEFAULT_REASON))).alias("reason"),
         "ingested_at",
+        "batch_id",
     )
 
 
@@ -298,7 +300,7 @@ def store_sources(submitted_sources: DataFrame) -> DataFrame:
             "ingested_at": F.col("received_at"),
         }
     )
-    payload = ("name", "vendor_type", "api_url", "license", "attributes", "ingested_at")
+    payload = ("name", "vendor_type", "api_url", "license", "attributes", "ingested_at", "batch_id")
     stored = _first_write_wins(prepared, SOURCE_IDENTITY, "provider_seq", payload, F.col("_undated"))
     return stored.select(
         "source_id",
@@ -312,6 +314,7 @@ def store_sources(submitted_sources: DataFrame) -> DataFrame:
         F.lit("active").alias("status"),
         F.lit("version").alias("record_kind"),
         "ingested_at",
+        "batch_id",
     )
 
 

@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.functions.json_values import json_number
 from marketframe.functions.times import parse_iso_instant, utc_month_start
 from marketframe.operators import bars, store
 from marketframe.plans.warehouse import Warehouse
 from marketframe.sources import payloads
 
 OBSERVATION_SORT = ("asset_id", "source_id", "timestamp")
-# Payload records get an arrival sequence of batch_id * stride + array position.
-PAYLOAD_SEQ_STRIDE = 1 << 24
 
 
 def append_observations(wh: Warehouse, rows: DataFrame) -> None:
@@ -59,30 +58,33 @@ def append_markers(wh: Warehouse, submitted: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- daily bars
 
 
-def ingest_daily_bars(wh: Warehouse, bar_files: DataFrame, source_id: str = bars.DEFAULT_BAR_SOURCE) -> DataFrame:
+def ingest_daily_bars(
+    wh: Warehouse, bar_files: DataFrame, provider: bars.BarProvider = bars.BarProvider()
+) -> DataFrame:
     """Load every downloaded daily-bar file: provider version, asset versions, new observations.
 
     Files apply in (fetched_at, file_id) order; the first applied identity wins and
     a rejected file writes nothing. Stored observations keep the file that inserted
-    them in ``batch_id`` (``obs_seq`` is null: bars have no submission sequence).
+    them in ``batch_id`` and the line of their bar in ``obs_seq``.
     Returns one report row per file.
     """
+    source_id = provider.source_id
     report = bars.daily_bars_load_report(bar_files, source_id)
     loaded = report.where(F.col("status") == "loaded").select("file_id")
     files = bar_files.join(loaded, "file_id", "left_semi")
-    provider = files.groupBy().agg(F.min("fetched_at").alias("received_at")).select(
+    version = files.groupBy().agg(F.min("fetched_at").alias("received_at")).select(
         F.lit(0).cast("long").alias("provider_seq"),
         F.lit(0).cast("long").alias("batch_id"),
         "received_at",
         F.lit(source_id).alias("source_id"),
-        F.lit(source_id).alias("name"),
+        F.lit(provider.name).alias("name"),
         F.lit("public_rest_csv").alias("vendor_type"),
-        F.lit(None).cast("string").alias("api_url"),
-        F.lit(None).cast("string").alias("license"),
+        F.lit(provider.url).alias("api_url"),
+        F.lit(provider.license).alias("license"),
         F.lit('{"format": "csv", "frequency": "daily"}').alias("attributes"),
         F.lit(bars.CATALOG_VALID_FROM).cast("timestamp").alias("valid_from"),
     ).where(F.col("received_at").isNotNull())
-    wh.append("sources", store.store_sources(provider), store.SOURCE_IDENTITY)
+    wh.append("sources", store.store_sources(version), store.SOURCE_IDENTITY)
     catalog = bars.catalog_from_bars(files).select(
         "asset_id",
         "valid_from",
@@ -100,6 +102,7 @@ def ingest_daily_bars(wh: Warehouse, bar_files: DataFrame, source_id: str = bars
         F.lit("active").alias("status"),
         F.lit(None).cast("string").alias("reason"),
         F.current_timestamp().alias("ingested_at"),
+        F.col("file_id").alias("batch_id"),
     )
     wh.append("assets", catalog, store.ASSET_IDENTITY)
     first = bars.first_applied_bars(bars.loaded_bars(files, source_id))
@@ -107,7 +110,7 @@ def ingest_daily_bars(wh: Warehouse, bar_files: DataFrame, source_id: str = bars
         "asset_id",
         "source_id",
         "timestamp",
-        F.lit(None).cast("long").alias("obs_seq"),
+        F.col("w.line_no").cast("long").alias("obs_seq"),
         F.col("w.file_id").alias("batch_id"),
         F.col("w.fetched_at").alias("ingested_at"),
         F.to_json(
@@ -116,7 +119,8 @@ def ingest_daily_bars(wh: Warehouse, bar_files: DataFrame, source_id: str = bars
         F.lit("{}").alias("quality"),
         F.to_json(
             F.struct(
-                F.lit("public_rest_csv").alias("provider"),
+                F.lit(provider.provider).alias("provider"),
+                F.lit(provider.url).alias("url"),
                 F.col("w.normalized_symbol").alias("symbol"),
                 F.col("w.date_text").alias("date"),
             )
@@ -126,6 +130,30 @@ def ingest_daily_bars(wh: Warehouse, bar_files: DataFrame, source_id: str = bars
     return report
 
 
+def bar_observation_lineage(wh: Warehouse, source_id: str = bars.DEFAULT_BAR_SOURCE) -> DataFrame:
+    """Every stored observation of the daily-bar load with its file, line, provider, licence and provenance."""
+    provider = wh.read("sources").where(
+        (F.col("source_id") == source_id) & (F.col("valid_from") == F.lit(bars.CATALOG_VALID_FROM).cast("timestamp"))
+    )
+    observations = wh.read("observations").where(F.col("source_id") == source_id)
+    told = {f"provenance_{c}": F.get_json_object("provenance", f"$.{c}") for c in ("provider", "url", "symbol", "date")}
+    return observations.join(
+        provider.select("source_id", F.col("name").alias("source_name"), "vendor_type", "api_url", "license"), "source_id"
+    ).select(
+        "asset_id",
+        "source_id",
+        "timestamp",
+        F.col("batch_id").alias("file_id"),
+        F.col("obs_seq").cast("int").alias("line_no"),
+        json_number("indicators", "close").alias("close"),
+        "source_name",
+        "vendor_type",
+        "api_url",
+        "license",
+        *[value.alias(name) for name, value in told.items()],
+    )
+
+
 # ---------------------------------------------------------------- JSON payloads
 
 
@@ -207,31 +235,33 @@ def payload_rows(payload_batches: DataFrame, accepted: DataFrame) -> dict[str, D
     return {"sources": src, "assets": ast, "observations": obs}
 
 
-def _seq(df: DataFrame, name: str) -> DataFrame:
-    """Arrival sequence of payload records: batch first, then position in the array."""
-    return df.withColumn(name, F.col("batch_id") * F.lit(PAYLOAD_SEQ_STRIDE) + F.col("position"))
-
-
 def payload_stored_rows(payload_batches: DataFrame, accepted: DataFrame) -> dict[str, DataFrame]:
-    """The rows the accepted batches store, per log (first applied identity wins)."""
+    """The rows the accepted batches store, per log (first applied identity wins).
+
+    Records apply by batch, then by position in their array. Stored rows keep the two apart,
+    as ``batch_id`` and sequence, so neither has a limit.
+    """
     rows = payload_rows(payload_batches, accepted)
-    stored_sources = store.store_sources(_seq(rows["sources"], "provider_seq"))
-    stored_assets = store.store_assets(_seq(rows["assets"], "asset_seq"))
-    stored_obs = store.store_observations(_seq(rows["observations"], "obs_seq"))
-    return {"sources": stored_sources, "assets": stored_assets, "observations": stored_obs}
+    logs = {
+        "sources": (store.store_sources, "provider_seq"),
+        "assets": (store.store_assets, "asset_seq"),
+        "observations": (store.store_observations, "obs_seq"),
+    }
+    return {
+        log: store_rows(rows[log].withColumn(seq, F.struct("batch_id", "position"))).withColumn(
+            seq, F.col(f"{seq}.position").cast("long")
+        )
+        for log, (store_rows, seq) in logs.items()
+    }
 
 
 def ingest_payload_report(payload_batches: DataFrame) -> DataFrame:
     """Per batch: accepted, submitted and inserted counts per section."""
     status = payload_batch_status(payload_batches)
     stored = payload_stored_rows(payload_batches, status.where("accepted"))
-    seq_col = {"sources": "provider_seq", "assets": "asset_seq", "observations": "obs_seq"}
     out = status
     for name, df in stored.items():
-        per_batch = df.groupBy((F.col(seq_col[name]) / F.lit(PAYLOAD_SEQ_STRIDE)).cast("long").alias("batch_id")).agg(
-            F.count(F.lit(1)).alias(f"{name}_inserted")
-        )
-        out = out.join(per_batch, "batch_id", "left")
+        out = out.join(df.groupBy("batch_id").agg(F.count(F.lit(1)).alias(f"{name}_inserted")), "batch_id", "left")
     return out.select(
         "batch_id",
         "accepted",

@@ -223,12 +223,12 @@ def market_beta(spark: SparkSession, folder: str) -> DataFrame:
 def load_asset_log(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Quarantine invalid asset rows and append new identities to the stored asset log."""
     wh = Warehouse(spark, warehouse)
-    return ingest.load_asset_log(wh, read_landed(spark, folder, "asset_records"))
+    return ingest.load_asset_log(wh, read_landed(spark, folder, "asset_records")).drop("batch_id")
 
 
 def load_provider_log(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     wh = Warehouse(spark, warehouse)
-    return ingest.load_provider_log(wh, read_landed(spark, folder, "provider_records"))
+    return ingest.load_provider_log(wh, read_landed(spark, folder, "provider_records")).drop("batch_id")
 
 
 def catalog_rejects(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -391,6 +391,13 @@ def ingest_daily_bars(spark: SparkSession, folder: str, warehouse: str | None =
     return ingest.ingest_daily_bars(wh, read_landed(spark, folder, "bar_files"))
 
 
+def bar_observation_lineage(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load every landed daily-bar file, then trace each stored observation to its file, line and provider."""
+    wh = Warehouse(spark, warehouse)
+    ingest.ingest_daily_bars(wh, read_landed(spark, folder, "bar_files"))
+    return ingest.bar_observation_lineage(wh)
+
+
 # ------------------------------------------------------------ JSON payloads
 
 

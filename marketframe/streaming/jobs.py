@@ -32,7 +32,7 @@ from marketframe.functions.times import utc_month_start
 from marketframe.operators import bars, series, store, temporal
 from marketframe.plans import ingest
 from marketframe.plans.warehouse import Warehouse
-from marketframe.sources.landing import landed_path
+from marketframe.sources.landing import landed_path, read_landed
 from marketframe.streaming import slice_states
 from marketframe.streaming.maintained import read_maintained, upsert_keys
 
@@ -79,6 +79,12 @@ def stream_observation_load(spark: SparkSession, folder: str, warehouse: str | N
     return wh.read("observations").select(*store.STORED_OBSERVATION_COLUMNS)
 
 
+def stream_lookup_values(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Point-in-time price lookups, answered from the observation log that the stream has stored so far."""
+    stored = stream_observation_load(spark, folder, warehouse)
+    return temporal.lookup_values_as_of(read_landed(spark, folder, "lookups"), stored)
+
+
 def _slice_state_stream(
     spark: SparkSession,
     folder: str,
@@ -246,13 +252,9 @@ def stream_payload_ingest(spark: SparkSession, folder: str, warehouse: str | Non
     """Continuous JSON ingest into the three logs; returns the per-batch report."""
     wh = Warehouse(spark, warehouse)
     name = "payload_report"
-    stride = ingest.PAYLOAD_SEQ_STRIDE
 
-    def inserted_by_batch(table: str, seq: str, label: str) -> DataFrame:
-        rows = wh.read(table)
-        return rows.groupBy(F.expr(f"{seq} div {stride}").alias("batch_id")).agg(
-            F.count(F.lit(1)).alias(label)
-        )
+    def inserted_by_batch(table: str, label: str) -> DataFrame:
+        return wh.read(table).groupBy("batch_id").agg(F.count(F.lit(1)).alias(label))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -261,15 +263,12 @@ def stream_payload_ingest(spark: SparkSession, folder: str, warehouse: str | Non
             "batch_id", "accepted", "sources_submitted", "assets_submitted", "observations_submitted"
         )
         report = status
-        for table, seq, label in (
-            ("sources", "provider_seq", "sources_inserted"),
-            ("assets", "asset_seq", "assets_inserted"),
-            ("observations", "obs_seq", "observations_inserted"),
-        ):
+        for table in ("sources", "assets", "observations"):
+            label = f"{table}_inserted"
             if wh.read(table) is None:
                 report = report.withColumn(label, F.lit(0).cast("long"))
             else:
-                report = report.join(inserted_by_batch(table, seq, label), "batch_id", "left").withColumn(
+                report = report.join(inserted_by_batch(table, label), "batch_id", "left").withColumn(
                     label, F.coalesce(label, F.lit(0)).cast("long")
                 )
         wh.append(name, report, ("batch_id",))

@@ -96,3 +96,18 @@ def test_ingest_rejects_whole_batches_and_reruns_add_nothing(spark, warehouse_ro
     ingest.ingest_payloads(wh, landed)
     assert {t: wh.read(t).count() for t in counts} == counts
     assert wh.read("rejected_batches").select("batch_id").collect()[0].batch_id == 11
+
+
+def test_batches_numbered_by_epoch_milliseconds(spark, warehouse_root):
+    """The earlier batch wins whatever the positions, and large batch numbers are counted as they are."""
+    first, second = 1_790_000_000_000, 1_790_000_000_001
+    row = {"asset_id": "a", "source_id": "s", "timestamp": "2026-05-01T00:00:00Z", "indicators": {"close": 1}}
+    landed = batches(spark, {
+        first: {"time_series": [{**row, "asset_id": "b"}, row]},
+        second: {"time_series": [{**row, "indicators": {"close": 2}}, {**row, "asset_id": "c"}]},
+    })
+    wh = Warehouse(spark, warehouse_root)
+    report = {r.batch_id: r.observations_inserted for r in ingest.ingest_payloads(wh, landed).collect()}
+    assert report == {first: 2, second: 1}
+    stored = {r.asset_id: (r.batch_id, r.obs_seq, r.indicators) for r in wh.read("observations").collect()}
+    assert stored == {"b": (first, 0, '{"close":1}'), "a": (first, 1, '{"close":1}'), "c": (second, 1, '{"close":1}')}

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import timedelta
 
 from builders import DAY0, observations
-from marketframe.operators import store
+from marketframe.operators import bars, store
 from marketframe.plans import ingest, jobs
 from marketframe.plans.warehouse import Warehouse
 from marketframe.sources.landing import read_landed
@@ -54,3 +55,19 @@ def test_daily_bar_load_reruns_add_nothing(spark, sf001, warehouse_root):
     ingest.ingest_daily_bars(wh, files)
     assert wh.read("observations").count() == stored
     assert wh.read("sources").count() == 1
+
+
+def test_bar_observations_name_their_file_and_provider(spark, sf001, warehouse_root):
+    wh = Warehouse(spark, warehouse_root)
+    files = read_landed(spark, sf001, "bar_files")
+    provider = bars.BarProvider(source_id="b", provider="made-up", name="Bars", url="https://b.test/?a=1", license="free")
+    inserted = {r.file_id: r.bars_inserted for r in ingest.ingest_daily_bars(wh, files, provider).collect() if r.bars_inserted}
+    rows = ingest.bar_observation_lineage(wh, "b").collect()
+    assert inserted and Counter(r.file_id for r in rows) == inserted
+    assert {(r.source_name, r.vendor_type, r.api_url, r.license, r.provenance_provider, r.provenance_url) for r in rows} == {
+        ("Bars", "public_rest_csv", provider.url, "free", "made-up", provider.url)
+    }
+    typed = {(r.file_id, r.line_no): r for r in bars.typed_bars(files).collect()}
+    for r in rows:
+        bar = typed[r.file_id, r.line_no]
+        assert (r.close, r.timestamp, r.provenance_date) == (bar.close, bar.timestamp, bar.date_text)

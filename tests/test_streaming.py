@@ -101,3 +101,11 @@ def test_incremental_risk_on_odd_rows(spark, odd):
     got = streams.stream_series_risk(spark, landing, wh)
     expected = analytics.series_risk(jobs.analytic_observations(spark, odd))
     assert_same_rows(expected.toPandas(), got.toPandas(), rel=1e-9)
+
+
+def test_streamed_lookups_equal_batch(spark, odd):
+    landing, wh = _fresh(spark)
+    _land_in_parts(spark, odd, "observations", "obs_seq", 3, landing)
+    _land_in_parts(spark, odd, "lookups", "probe_id", 1, landing)
+    got = streams.stream_lookup_values(spark, landing, wh)
+    assert_same_rows(jobs.lookup_values_as_of(spark, odd).toPandas(), got.toPandas())
