@@ -106,6 +106,6 @@ def test_incremental_risk_on_odd_rows(spark, odd):
 def test_streamed_lookups_equal_batch(spark, odd):
     landing, wh = _fresh(spark)
     _land_in_parts(spark, odd, "observations", "obs_seq", 3, landing)
-    _land_in_parts(spark, odd, "lookups", "probe_id", 1, landing)
+    _land_in_parts(spark, odd, "lookups", "probe_id", 2, landing)
     got = streams.stream_lookup_values(spark, landing, wh)
     assert_same_rows(jobs.lookup_values_as_of(spark, odd).toPandas(), got.toPandas())
