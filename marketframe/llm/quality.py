@@ -62,9 +62,10 @@ def count_trigrams(docs: DataFrame, text: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << 24, dtype=np.int32)
         for batch in slices(batches):
-            keys = [trigram_keys(words) for value in utf8_values(batch, 0) if (words := words_of(value))]
-            found, times = np.unique(np.concatenate(keys) if keys else np.zeros(0, np.int32), return_counts=True)
-            counts[found] += times.astype(np.int32)
+            for value in utf8_values(batch, 0):
+                if words := words_of(value):
+                    found, times = np.unique(trigram_keys(words), return_counts=True)
+                    counts[found] += times.astype(np.int32)
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found].astype(np.int64))], ["trigram", "count"])
 
@@ -164,14 +165,12 @@ def measure(docs: DataFrame, text: str = "text", into: str = "measures") -> Data
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts = utf8_values(batch, at)
-            words = [words_of(value) for value in texts]
-            keys = [trigram_keys(found) if found else np.zeros(0, np.int32) for found in words]
-            logs = log_probabilities(model.value, np.concatenate(keys))
-            sums, end, rows = np.concatenate([[0.0], np.cumsum(logs)]), 0, []
-            for value, found, own in zip(texts, words, keys):
-                start, end = end, end + len(own)
-                rows.append(measures(value, found, float(sums[start] - sums[end]) / len(own) if found else None))
+            rows = []
+            for value in utf8_values(batch, at):
+                # One text at a time: arrays of many long texts would stay in the worker's memory.
+                words = words_of(value)
+                perplexity = -float(log_probabilities(model.value, trigram_keys(words)).mean()) if words else None
+                rows.append(measures(value, words, perplexity))
             columns = [pa.array(column, field.type) for column, field in zip(zip(*rows), kind)]
             struct = pa.StructArray.from_arrays(columns, fields=list(kind))
             yield pa.RecordBatch.from_arrays([*batch.columns, struct], [*batch.schema.names, into])
