@@ -7,7 +7,10 @@ finished model is a few sorted arrays of keys and log probabilities that every
 task searches.
 
 A text is rejected when its perplexity is far outside the middle half of its
-language's texts: above it lies noise, below it lies repetition.
+language's texts: above it lies noise, below it lies repetition. Perplexity is
+taken per byte and per word with a letter or digit. The second one tells lists and
+filler from prose, whatever signs they use: they lack the short common words, and
+what stands between or behind their words adds to the cost of these.
 """
 
 from __future__ import annotations
@@ -27,10 +30,15 @@ from marketframe.llm.arrow_text import slices, utf8_values, words_of
 
 SYMBOLS = b"#*$%&|<>"
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+#: From the first letter or digit of a word to its end.
+LETTERED = re.compile(r"[^\W_][^ \t-\r]*")
+#: How far the band per word reaches, in quartile distances, and how much wider it is for a text of one word.
+WORD_REACH, WORD_NOISE = 3.0, 15.0
 
 MEASURES = T.StructType(
     [T.StructField(name, T.LongType()) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    + [T.StructField("log_perplexity", T.DoubleType())]
+    + [T.StructField("log_perplexity", T.DoubleType()), T.StructField("n_lettered", T.LongType())]
+    + [T.StructField("n_echoes", T.LongType()), T.StructField("word_log_perplexity", T.DoubleType())]
 )
 
 
@@ -142,12 +150,14 @@ def repeated_words(words: list[bytes], window: int = 5) -> int:
     return total
 
 
-def measures(text: bytes, words: list[bytes], perplexity: float | None) -> tuple:
+def measures(text: bytes, words: list[bytes], cost: float, n_bytes: int) -> tuple:
+    """``cost`` is the negative log probability of all ``n_bytes`` that the model predicts."""
     lines = [line for line in text.split(b"\n") if words_of(line)]
-    joined = b"".join(words)
+    joined, lettered = b"".join(words), len(LETTERED.findall(text.decode()))
     return (
         len(words), len(joined.translate(None, CONTINUATION_BYTES)), sum(map(text.count, [b"%c" % s for s in SYMBOLS])),
-        len(lines) - len(set(lines)), repeated_words(words), perplexity,
+        len(lines) - len(set(lines)), repeated_words(words), cost / n_bytes if words else None,
+        lettered, sum(map(bytes.__eq__, words, words[1:])), cost / max(1, lettered) if words else None,
     )
 
 
@@ -156,8 +166,9 @@ def measure(docs: DataFrame, text: str = "text", into: str = "measures") -> Data
 
     Words are runs of anything but ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` the
     characters of ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier line, ``n_repeat_words``
-    the words in five-word windows that occur twice or more. ``log_perplexity`` is per byte, under a model of all
-    texts of ``docs``; a text without words has none.
+    the words in five-word windows that occur twice or more, ``n_lettered`` the words with a letter
+    or digit, ``n_echoes`` the words that equal the one before. ``log_perplexity`` is per byte, under a model of all
+    texts of ``docs``, and ``word_log_perplexity`` per lettered word; a text without words has neither.
     """
     counts = count_trigrams(docs, text).toPandas()
     model = docs.sparkSession.sparkContext.broadcast(fit_model(counts["trigram"].to_numpy(), counts["count"].to_numpy()))
@@ -169,8 +180,8 @@ def measure(docs: DataFrame, text: str = "text", into: str = "measures") -> Data
             for value in utf8_values(batch, at):
                 # One text at a time: arrays of many long texts would stay in the worker's memory.
                 words = words_of(value)
-                perplexity = -float(log_probabilities(model.value, trigram_keys(words)).mean()) if words else None
-                rows.append(measures(value, words, perplexity))
+                logs = log_probabilities(model.value, trigram_keys(words)) if words else np.zeros(1)
+                rows.append(measures(value, words, -float(logs.sum()), len(logs)))
             columns = [pa.array(column, field.type) for column, field in zip(zip(*rows), kind)]
             struct = pa.StructArray.from_arrays(columns, fields=list(kind))
             yield pa.RecordBatch.from_arrays([*batch.columns, struct], [*batch.schema.names, into])
@@ -190,31 +201,52 @@ def fails_symbols(measures: str = "measures", most: float = 0.3) -> F.Column:
     return m["n_symbols"] > most * m["n_words"]
 
 
+def fails_echoes(measures: str = "measures", most: float = 0.2) -> F.Column:
+    """More than ``most`` of the words only repeat the word before; in prose hardly any do."""
+    m = F.col(measures)
+    return m["n_echoes"] > most * m["n_words"]
+
+
 def perplexity_bands(measured: DataFrame, lang: str, reach: float) -> DataFrame:
-    """``lang``, ``low`` and ``high``: the quartiles of the texts that pass the counts, moved out by ``reach`` times
-    their distance. Where a language's texts are all alike, the distance counts as 0.02 at least."""
-    value = F.col("measures.log_perplexity")
-    quartiles = measured.where(~fails_counts() & ~fails_symbols()).groupBy(measured[lang].alias("lang")).agg(
-        F.percentile_approx(value, [0.25, 0.75], 10_000).alias("q")
+    """``lang``, and ``low`` and ``high`` per byte and per word: the quartiles of the texts that pass the counts, moved
+    out by ``reach`` and WORD_REACH times their distance. Where a language's texts are all alike, the distance counts
+    as 0.02 a byte and 0.1 a word at least."""
+    good = measured.where(~fails_counts() & ~fails_symbols() & ~fails_echoes())
+    quartiles = good.groupBy(measured[lang].alias("lang")).agg(*(
+        F.percentile_approx(f"measures.{name}", [0.25, 0.75], 10_000).alias(name)
+        for name in ("log_perplexity", "word_log_perplexity")
+    ))
+
+    def band(name: str, prefix: str, reach: float, least: float) -> list[F.Column]:
+        low, high = F.col(name)[0], F.col(name)[1]
+        apart = F.greatest(high - low, F.lit(least)) * reach
+        return [(low - apart).alias(f"{prefix}low"), (high + apart).alias(f"{prefix}high")]
+
+    return quartiles.select(
+        "lang", *band("log_perplexity", "", reach, 0.02), *band("word_log_perplexity", "word_", WORD_REACH, 0.1)
     )
-    apart = F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.02)) * reach
-    return quartiles.select("lang", (F.col("q")[0] - apart).alias("low"), (F.col("q")[1] + apart).alias("high"))
 
 
 def judge(
     measured: DataFrame, bands: DataFrame, lang: str = "lang", into: str = "kept", noise: float = 6.0
 ) -> DataFrame:
-    """``measured`` with a boolean ``into``: it passes the counts of words and symbols, and its
-    perplexity lies in its language's band.
+    """``measured`` with a boolean ``into``: it passes the counts of words, symbols and echoes, and its perplexity lies
+    in its language's bands.
 
-    The mean over few characters varies more, so the band is wider by ``noise`` / sqrt(characters) on both sides. A
-    null language is a language of its own; one without a band has no limits.
+    The mean over few characters varies more, so the band per byte is wider by ``noise`` / sqrt(characters) on both
+    sides, and that per word by WORD_NOISE / sqrt(lettered words). A null language is a language of its own; one without a band has no limits.
     """
-    bands = bands.select(*(F.col(name).alias(f"__{name}") for name in ("lang", "low", "high")))
-    wider = noise / F.sqrt(F.greatest(F.col("measures.word_chars"), F.lit(1)))
-    inside = F.col("measures.log_perplexity").between(F.col("__low") - wider, F.col("__high") + wider)
+    limits = ("low", "high", "word_low", "word_high")
+    bands = bands.select(*(F.col(name).alias(f"__{name}") for name in ("lang", *limits)))
+
+    def inside(value: str, prefix: str, noise: float, size: str) -> F.Column:
+        wider = noise / F.sqrt(F.greatest(F.col(f"measures.{size}"), F.lit(1)))
+        return F.col(f"measures.{value}").between(F.col(f"__{prefix}low") - wider, F.col(f"__{prefix}high") + wider)
+
+    likely = inside("log_perplexity", "", noise, "word_chars") & inside("word_log_perplexity", "word_", WORD_NOISE, "n_lettered")
     judged = measured.join(bands, measured[lang].eqNullSafe(F.col("__lang")), "left")
-    return judged.withColumn(into, ~fails_counts() & ~fails_symbols() & F.coalesce(inside, F.lit(True))).drop("__lang", "__low", "__high")
+    passes = ~fails_counts() & ~fails_symbols() & ~fails_echoes() & F.coalesce(likely, F.lit(True))
+    return judged.withColumn(into, passes).drop("__lang", *(f"__{name}" for name in limits))
 
 
 def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang", reach: float = 8.0) -> DataFrame:
