@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 #: Up to so many boilerplate lines of all sites together go to every task; beyond that the pages are joined by site.
 BROADCAST_LINES = 500_000
+#: On so many pages, a line is boilerplate from a smaller share of the site on.
+MANY_PAGES, MANY_RATIO = 10, 0.01
 
 
 def line_keys(text: Column) -> Column:
@@ -22,9 +24,10 @@ def line_keys(text: Column) -> Column:
 
 
 def boilerplate_lines(docs: DataFrame, site: str, text: str, max_ratio: float, min_pages: int) -> DataFrame:
-    """``site`` and ``lines``: hashes of the lines that more than ``max_ratio`` of its different pages hold.
+    """``site`` and ``lines``: hashes of the lines that at least ``min_pages`` and more than ``max_ratio`` of its different
+    pages hold, or at least MANY_PAGES and more than MANY_RATIO of them.
 
-    A site has at most (lines per page / ``max_ratio``) such lines, however many pages it has.
+    A site has at most (lines per page / the smaller ratio) such lines, however many pages it has.
     """
     pages = docs.select(docs[site].alias("site"), F.xxhash64(docs[text]).alias("page"), docs[text].alias("text")).where(
         "site is not null and text is not null"
@@ -32,9 +35,11 @@ def boilerplate_lines(docs: DataFrame, site: str, text: str, max_ratio: float, m
     totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
     lines = pages.select("site", "page", F.explode(F.array_distinct(line_keys(F.col("text")))).alias("line"))
     counts = lines.where("line is not null").distinct().groupBy("site", "line").agg(F.count("*").alias("held_by"))
+    held_by, on_pages = F.col("held_by"), F.col("pages")
+    often = (held_by >= min_pages) & (held_by > max_ratio * on_pages)
     return (
-        counts.where(F.col("held_by") >= min_pages).join(totals, "site")
-        .where(F.col("held_by") > max_ratio * F.col("pages"))
+        counts.where(held_by >= min(min_pages, MANY_PAGES)).join(totals, "site")
+        .where(often | (held_by >= MANY_PAGES) & (held_by > MANY_RATIO * on_pages))
         .groupBy("site").agg(F.collect_set("line").alias("lines"))
     )
 
@@ -45,6 +50,7 @@ def drop_repeated_lines(
     """``docs`` with the same rows and columns, and texts without the boilerplate lines of their site.
 
     A line is boilerplate if at least ``min_pages`` different pages and more than ``max_ratio`` of the site's hold it.
+    On a site with many pages a smaller share is no chance any more: MANY_PAGES and more than MANY_RATIO are enough.
     A text without such a line, a null text and the texts of a null site stay as they are; a text of nothing else
     becomes empty.
     """
