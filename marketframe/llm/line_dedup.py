@@ -1,7 +1,12 @@
 """Removing lines that a site repeats on many of its pages: menus, notices, calls to subscribe.
 
-Lines are counted per site by the pages that hold them. Copies of a page count
-as one page, so a page that was crawled often doesn't lose its own text.
+Lines are counted per site by the pages that hold them. Copies and near copies of
+a page count as one page, so a page that was crawled often, or stands there in
+several versions, doesn't lose its own text.
+
+Near copies are found by sketches, the smallest hashes of a page's three-word
+n-grams. Pages that share one of the first of these are compared with the first
+page that has it, not with each other, so the work grows with the pages alone.
 """
 
 from __future__ import annotations
@@ -9,10 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.llm.components import components, sized
+from marketframe.llm.stored import stored
+
 #: Up to so many boilerplate lines of all sites together go to every task; beyond that the pages are joined by site.
 BROADCAST_LINES = 500_000
 #: On so many pages, a line is boilerplate from a smaller share of the site on.
 MANY_PAGES, MANY_RATIO = 10, 0.01
+#: Hashes in a page's sketch, and how many of them lead to pages to compare it with.
+SKETCH, PROBES = 64, 8
+#: Pages are near copies if their n-grams have this Jaccard likeness, as their sketches estimate it.
+ALIKE = 0.7
 
 
 def line_keys(text: Column) -> Column:
@@ -23,6 +35,26 @@ def line_keys(text: Column) -> Column:
     )
 
 
+def near_copies(pages: DataFrame) -> DataFrame:
+    """``page`` and ``original`` for near copies within a site, from ``site``, ``page`` (a hash of ``text``) and ``text``.
+
+    All pages of a group have the same original, which has no row itself.
+    """
+    words = pages.withColumn("words", F.split(F.btrim("text"), r"\s+"))
+    grams = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2)))
+    sketch = F.slice(F.sort_array(F.array_distinct(grams)), 1, SKETCH)
+    sketches = stored(words.select("site", "page", sketch.alias("sketch")).dropDuplicates(["site", "page"]))
+    probes = sketches.select("site", "page", F.explode(F.slice("sketch", 1, PROBES)).alias("gram"))
+    firsts = probes.groupBy("site", "gram").agg(F.min("page").alias("first"), F.count("*").alias("n")).where("n > 1")
+    pairs = probes.join(firsts, ["site", "gram"]).where("page != first").select("page", "first").distinct()
+    by_page = sketches.select("page", "sketch").dropDuplicates(["page"])
+    both = pairs.join(by_page, "page").join(by_page.select(F.col("page").alias("first"), F.col("sketch").alias("other")), "first")
+    least = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH)
+    common = F.size(F.array_intersect(least, F.array_intersect("sketch", "other")))
+    links = both.where(common >= ALIKE * F.size(least)).select(F.col("page").alias("a"), F.col("first").alias("b"))
+    return components(links).select(F.col("node").alias("page"), F.col("component").alias("original"))
+
+
 def boilerplate_lines(docs: DataFrame, site: str, text: str, max_ratio: float, min_pages: int) -> DataFrame:
     """``site`` and ``lines``: hashes of the lines that at least ``min_pages`` and more than ``max_ratio`` of its different
     pages hold, or at least MANY_PAGES and more than MANY_RATIO of them.
@@ -32,8 +64,12 @@ def boilerplate_lines(docs: DataFrame, site: str, text: str, max_ratio: float, m
     pages = docs.select(docs[site].alias("site"), F.xxhash64(docs[text]).alias("page"), docs[text].alias("text")).where(
         "site is not null and text is not null"
     )
+    keys = pages.select("site", "page", F.array_distinct(line_keys(F.col("text"))).alias("lines"))
+    pages = keys.join(sized(near_copies(pages)), "page", "left").select(
+        "site", F.coalesce("original", "page").alias("page"), "lines"
+    )
     totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
-    lines = pages.select("site", "page", F.explode(F.array_distinct(line_keys(F.col("text")))).alias("line"))
+    lines = pages.select("site", "page", F.explode("lines").alias("line"))
     counts = lines.where("line is not null").distinct().groupBy("site", "line").agg(F.count("*").alias("held_by"))
     held_by, on_pages = F.col("held_by"), F.col("pages")
     often = (held_by >= min_pages) & (held_by > max_ratio * on_pages)
