@@ -4,7 +4,8 @@ A page falls into blocks at its block-level tags. The first pass labels blocks
 that speak for themselves: those in menus, footers, forms and the like and those
 made of links are out; long ones with as many common words as running text are
 in. The second pass gives every block left open, mostly short ones, the label of
-its nearest decided neighbours.
+its nearest decided neighbours. An article element speaks for its blocks: those are
+left out only if they stand between two that are out.
 """
 
 from __future__ import annotations
@@ -147,10 +148,12 @@ def main_text(page: str, rules: Rules = Rules()) -> str:
         before[at] = labels[at] if labels[at] is not None else before[at - 1]
     for at in range(len(labels) - 2, -1, -1):
         after[at] = labels[at] if labels[at] is not None else after[at + 1]
+    readable = True in labels  # otherwise the language may be one without common words here, and no neighbour can be in
     kept = []
     for at, block in enumerate(blocks):
-        near = {before[at], after[at]} - {None}
-        if labels[at] or labels[at] is None and (block.in_article if len(near) != 1 or block.in_article else near == {True}):
+        near = {before[at], after[at]}
+        belongs = near != {False} or not readable if block.in_article else True in near and False not in near
+        if labels[at] or labels[at] is None and belongs:
             kept.append(block.text)
     return "\n\n".join(kept)
 
