@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe.llm import (
-    bpe, html_text, jaccard_join, line_dedup, packing, ppm, quality, reply_trees, spot_signatures, url_filter,
+    bpe, html_text, jaccard_join, line_dedup, packing, periodic_runs, ppm, quality, ranked_search, reply_trees,
+    rule_ensemble, spot_signatures, url_filter,
 )
+from marketframe.llm.stored import stored
 
 SITE_RULES = (
     url_filter.Rule(url_filter.BLOCK, "net/"),
@@ -117,3 +119,39 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Stretches of every document that repeat the same words, the one with most periods, and digests of all of them and
+    of the text without the repetitions. ``docs`` has ``doc_id`` and ``text``."""
+    found = periodic_runs.find_runs(docs.select("doc_id", "text"))
+    lines = F.transform("found.runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+
+    def more_periods(a: F.Column, b: F.Column) -> F.Column:
+        """Whole numbers only, so that equal ratios are equal; then the earlier start and the shorter period win."""
+        longer = a["length"] * b["period"] - b["length"] * a["period"]
+        earlier = F.when(a["start"] == b["start"], a["period"] - b["period"]).otherwise(a["start"] - b["start"])
+        return F.when(longer != 0, -F.signum(longer)).otherwise(F.signum(earlier)).cast("int")
+
+    best = F.get(F.array_sort("found.runs", more_periods), F.lit(0))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("found.runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("found.collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to see what a corpus tells about a test."""
+    return ranked_search.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality; a fifth of them is held out from learning."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    measured = stored(rule_ensemble.with_statistics(docs).select("doc_id", "statistics"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = table(spark, folder, "labels").select("doc_id", "quality")
+    rules = rule_ensemble.fit(measured.where(~held_out).join(labels, "doc_id"), "quality")
+    scored = measured.select("doc_id", held_out.alias("held_out"), rules.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
