@@ -7,11 +7,14 @@ or a boolean (true is 1.0, false is 0.0); the text ``"12.5"`` does not.
 
 Parsing goes to ``map<string, variant>`` so that the JSON type of every value
 survives: a bare cast would turn the string ``"12.5"`` into 12.5.
+
+Of a key that an object repeats, the last value counts. Spark's variants need a session setting
+for that (:func:`keep_last_of_repeated_keys`); without it, objects that repeat a key can't be read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Variant type names (as printed by schema_of_variant) that count as numbers.
@@ -26,14 +29,30 @@ JSON_OPTIONS = {
 }
 
 
+# Key of the object that is put behind a text to see whether the text ends where its value does.
+END = ":end"
+
+
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Lets JSON objects inside variants repeat a key, as JSON readers commonly do."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def single_value(text: Column | str, schema: str) -> Column:
-    """The one JSON value that ``text`` consists of, as ``schema``; null if it is of another kind or isn't alone.
+    """The one JSON object that ``text`` consists of, as ``schema`` (a map or struct type); null if it is anything else.
 
-    A parser stops after the first value, so the text is read as the content of an array, which must have one element.
+    A parser stops after the first value and ignores what follows. So the text is read as the first element of an array
+    whose second one holds a hash of the text: a text can close the array early, but it can't contain its own hash.
     """
     text = F.col(text) if isinstance(text, str) else text
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", JSON_OPTIONS)
-    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+    own = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{END}":'), own.cast("string"), F.lit("}]"))
+    if schema.startswith("struct<"):
+        schema = f"{schema[:-1]},`{END}`:bigint>"
+    values = F.from_json(wrapped, f"array<{schema}>", JSON_OPTIONS)
+    end = F.get(values, F.lit(1))[END]
+    end = end if schema.startswith("struct<") else F.try_variant_get(end, "$", "bigint")
+    return F.when((F.size(values) == 2) & (end == own), F.get(values, F.lit(0)))
 
 
 def indicator_map(text: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Provider symbol normalisation.
 
-A requested symbol is stripped of surrounding white space (tabs and line
-breaks included) and lower-cased; the display symbol is its upper-case form
+A requested symbol is stripped of surrounding white space (tabs, line breaks
+and Unicode's blanks included) and lower-cased; the display symbol is its upper-case form
 and the derived asset id is ``asset-`` plus the symbol with '.' turned to '-'.
 """
 
@@ -10,10 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# White space of Unicode, and the four separators that ASCII reserves for files, groups, records and units.
+WHITE_SPACE = r"(?U)[\s\x1C-\x1F]"
+
+
+def strip(text: Column) -> Column:
+    """The text without white space at its ends."""
+    return F.regexp_replace(text, rf"^{WHITE_SPACE}+|{WHITE_SPACE}+\z", "")
+
 
 def normalize_symbol(symbol: Column) -> Column:
     """Strip all surrounding white space (not only blanks) and lower-case."""
-    return F.lower(F.regexp_replace(symbol, r"^\s+|\s+$", ""))
+    return F.lower(strip(symbol))
 
 
 def display_symbol(normalized: Column) -> Column:

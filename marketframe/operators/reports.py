@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.functions.symbols import strip
 from marketframe.functions.json_values import indicator_map, variant_number
 from marketframe.operators import analytics, temporal
 from marketframe.operators.series import SERIES, returns_frame, series_columns
@@ -121,7 +122,7 @@ def risk_by_asset_class(stored: DataFrame, assets: DataFrame, as_of=None, indica
     """Series per (asset class, risk label), the class taken from the newest version at ``as_of``."""
     versions = assets.where(F.col("record_kind") == "version")
     newest = temporal.newest_per_key(versions, "asset_id", ("asset_class",), as_of, ranked=False).select(
-        "asset_id", F.lower(F.regexp_replace("asset_class", r"^\s+|\s+$", "")).alias("_class")
+        "asset_id", F.lower(strip(F.col("asset_class"))).alias("_class")
     )
     risk = analytics.series_risk(stored, indicator).select(*SERIES, "risk")
     classed = risk.join(newest, "asset_id", "left").withColumn(

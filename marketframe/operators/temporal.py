@@ -200,16 +200,29 @@ def with_row_in_force(
     )
 
 
-def _asked_time() -> Column:
-    return F.coalesce(F.col("as_of"), F.lit(END_OF_TIME).cast("timestamp"))
+def with_row_as_of(
+    probes: DataFrame, log: DataFrame, keys: tuple[str, ...], log_time: str, payload: tuple[str, ...],
+    order: Column | None = None, slice_seconds: int = HISTORY_SLICE_SECONDS,
+) -> DataFrame:
+    """Add ``_row`` to each probe: the latest log row of its ``keys`` at or before ``as_of``, the latest of all if that is null.
+
+    Probes without a time would all fall in a key's last slice; they join the newest row of their key instead, so that
+    any number of them is spread over many tasks.
+    """
+    timed = with_row_in_force(
+        probes.where("as_of is not null"), F.col("as_of"), log, keys, log_time, payload, order, slice_seconds
+    )
+    newest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(log_time, *payload), F.struct(log_time, F.lit(0) if order is None else order)).alias("_row")
+    )
+    return timed.unionByName(probes.where("as_of is null").join(newest, list(keys), "left"))
 
 
 def lookup_assets(probes: DataFrame, assets: DataFrame) -> DataFrame:
     """Resolve (asset_id, as_of) probes to the version in force; not found when unknown,
     not yet valid or deactivated."""
-    resolved = with_row_in_force(
-        probes.select("probe_id", "asset_id", "as_of"), _asked_time(), assets, ("asset_id",), "valid_from",
-        ASSET_PAYLOAD, kind_rank(),
+    resolved = with_row_as_of(
+        probes.select("probe_id", "asset_id", "as_of"), assets, ("asset_id",), "valid_from", ASSET_PAYLOAD, kind_rank()
     )
     found = F.coalesce(F.col("_row.record_kind") == "version", F.lit(False))
     shown = ("asset_seq", "valid_from", "symbol", "name", "asset_class", "region", "currency")
@@ -221,9 +234,8 @@ def lookup_assets(probes: DataFrame, assets: DataFrame) -> DataFrame:
 def lookup_sources(probes: DataFrame, sources: DataFrame) -> DataFrame:
     """Resolve (source_id, as_of) probes to the provider version in force at each time."""
     shown = ("provider_seq", "valid_from", "name", "vendor_type", "api_url")
-    resolved = with_row_in_force(
-        probes.select("probe_id", "source_id", "as_of"), _asked_time(), sources, ("source_id",), "valid_from",
-        SOURCE_PAYLOAD,
+    resolved = with_row_as_of(
+        probes.select("probe_id", "source_id", "as_of"), sources, ("source_id",), "valid_from", SOURCE_PAYLOAD
     )
     return resolved.select(
         "probe_id", "source_id", "as_of", F.col("_row").isNotNull().alias("found"), *[f"_row.{c}" for c in shown]
@@ -345,8 +357,8 @@ def lookup_values_as_of(probes: DataFrame, stored: DataFrame, indicator: str = "
     """Resolve (asset_id, source_id, as_of) probes to the latest stored observation at or before
     each time (a point-in-time price lookup); null as_of means no cutoff."""
     keys = ("asset_id", "source_id")
-    resolved = with_row_in_force(
-        probes.select("probe_id", *keys, "as_of"), _asked_time(), stored, keys, "timestamp", ("obs_seq", "indicators"),
+    resolved = with_row_as_of(
+        probes.select("probe_id", *keys, "as_of"), stored, keys, "timestamp", ("obs_seq", "indicators"),
         slice_seconds=slice_seconds,
     )
     return resolved.select(

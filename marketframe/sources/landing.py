@@ -13,6 +13,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketframe.functions.json_values import keep_last_of_repeated_keys
+
 LANDED_TABLES = (
     "provider_records",
     "asset_records",
@@ -36,4 +38,5 @@ def landed_path(folder: str, name: str) -> str:
 
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landed table from a landing folder."""
+    keep_last_of_repeated_keys(spark)
     return spark.read.parquet(landed_path(folder, name))

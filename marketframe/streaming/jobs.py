@@ -85,6 +85,16 @@ def stream_lookup_values(spark: SparkSession, folder: str, warehouse: str | None
     return temporal.lookup_values_as_of(read_landed(spark, folder, "lookups"), stored)
 
 
+def months_of_slices(touched: DataFrame, slice_seconds: int) -> DataFrame:
+    """Every UTC month that a slice of ``touched`` reaches into, whichever of its months the new rows lie in."""
+    first, last = (
+        utc_month_start(F.timestamp_micros((F.col(series.SLICE) + after) * (slice_seconds * 1_000_000) - after))
+        for after in (0, 1)
+    )
+    slices = touched.select(series.SLICE).distinct()
+    return slices.select(F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month")).distinct()
+
+
 def _slice_state_stream(
     spark: SparkSession,
     folder: str,
@@ -110,14 +120,13 @@ def _slice_state_stream(
         keys = _observation_batch(wh, batch).checkpoint(eager=True)
         touched = (
             series.with_slice(store.valid_observations(batch).select(*SERIES, "timestamp"), width)
-            .withColumn("month", utc_month_start(F.col("timestamp")))
-            .select(*SERIES, series.SLICE, "month")
+            .select(*SERIES, series.SLICE)
             .distinct()
             .checkpoint(eager=True)
         )
         rows = (
             wh.read("observations")
-            .join(touched.select("month").distinct(), "month", "left_semi")
+            .join(months_of_slices(touched, width), "month", "left_semi")
             .drop("month")
             .transform(lambda df: series.with_slice(df, width))
             .join(touched.select(*SERIES, series.SLICE), [*SERIES, series.SLICE], "left_semi")

@@ -7,16 +7,36 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.functions.json_values import is_json_object
+from marketframe.functions.json_values import is_json_object, json_number, keep_last_of_repeated_keys
+from marketframe.functions.symbols import normalize_symbol
 from marketframe.functions.times import parse_iso_instant
 from marketframe.operators import temporal
 from marketframe.sources import payloads
 
 
+@pytest.fixture(autouse=True)
+def json_setting(spark):
+    keep_last_of_repeated_keys(spark)
+
+
 def test_an_object_stands_alone_and_has_double_quotes(spark):
-    texts = ['{"close":1}', "{}", '{"close":1} x', '{"close":1}{"b":2}', '{"a":1},{"b":2}', "{'close':1}", "[]", "", None]
-    rows = spark.createDataFrame([(t,) for t in texts], "t string")
-    assert [r[0] for r in rows.select(is_json_object("t")).collect()] == [True, True] + [False] * 7
+    good = ['{"close":1}', "{}", ' {"a":{"b":1,"b":2},"close":3}\n', '{"a":1,"a":2}']
+    bad = [
+        '{"close":1} x', '{"close":1}{"b":2}', '{"a":1},{"b":2}', '{"close":1}] x', '{"a":1},{":end":0}] x', '{"a":1}]',
+        "{'close':1}", "[]", "null", "", None,
+    ]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    assert [r[0] for r in rows.select(is_json_object("t")).collect()] == [True] * len(good) + [False] * len(bad)
+
+
+def test_a_value_beside_a_repeated_key_is_read(spark):
+    rows = spark.createDataFrame([('{"a":{"b":1,"b":2},"close":3.5,"text":"3.5"}',)], "t string")
+    assert rows.select(json_number("t", "close"), json_number("t", "text")).first()[:] == (3.5, None)
+
+
+def test_symbols_lose_all_white_space_around_them(spark):
+    rows = spark.createDataFrame([("\u00a0\t aB c.Us\u3000\x1f\n",), ("\u2003",)], "s string")
+    assert [r[0] for r in rows.select(normalize_symbol(F.col("s"))).collect()] == ["ab c.us", ""]
 
 
 def test_times_may_lack_seconds_and_spell_the_zone_small(spark):
@@ -26,7 +46,7 @@ def test_times_may_lack_seconds_and_spell_the_zone_small(spark):
 
 
 @pytest.mark.parametrize(("body", "valid"), [
-    ('{"sources":[],"x":1,"x":2}', True), ('{"assets":[{"a":1,"a":2}]}', False), ("{} x", False), ("[{}]", False),
+    ('{"sources":[],"x":1,"x":2}', True), ('{"assets":[{"a":{"b":1,"b":2}}]}', True), ("{} x", False), ("[{}]", False), ('{"assets":[]}] x', False),
 ])
 def test_bodies(spark, body, valid):
     batches = spark.createDataFrame([(1, None, body)], "batch_id long, landed_at timestamp, body string")

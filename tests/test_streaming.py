@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,12 +96,28 @@ def test_load_streams_equal_batch_reports(spark, sf001):
     assert_same_rows(expected_bars.toPandas(), got_bars.toPandas())
 
 
-def test_incremental_risk_on_odd_rows(spark, odd):
+@pytest.mark.parametrize(("stream", "batch"), [
+    (streams.stream_series_risk, analytics.series_risk),
+    (streams.stream_forecast, analytics.series_forecast),
+    (streams.stream_series_details, series.series_details),
+    (streams.stream_latest_values, series.latest_values),
+])
+def test_incremental_tables_on_odd_rows(spark, odd, stream, batch):
     landing, wh = _fresh(spark)
     _land_in_parts(spark, odd, "observations", "obs_seq", 5, landing)
-    got = streams.stream_series_risk(spark, landing, wh)
-    expected = analytics.series_risk(jobs.analytic_observations(spark, odd))
-    assert_same_rows(expected.toPandas(), got.toPandas(), rel=1e-9)
+    got = stream(spark, landing, wh)
+    assert_same_rows(batch(jobs.analytic_observations(spark, odd)).toPandas(), got.toPandas(), rel=1e-9)
+
+
+def test_months_of_slices_cover_both_ends(spark):
+    # Thirty days from 30 January 2025 on reach over all of February into March.
+    width = 30 * 86_400
+    at = spark.createDataFrame([(1738195200 // width,), (0,)], "slice long")
+    months = sorted(str(r[0]) for r in streams.months_of_slices(at, width).collect())
+    assert months[0] == "1970-01-01" and len(months) in (2, 3, 4)
+    for (place,) in at.collect():
+        days = [(place * width + day * 86_400) for day in range(30)]
+        assert {str(datetime.fromtimestamp(day, timezone.utc).date().replace(day=1)) for day in days} <= set(months)
 
 
 def test_streamed_lookups_equal_batch(spark, odd):
