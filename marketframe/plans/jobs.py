@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.operators import analytics, bars, prices, reports, series, store, temporal
+from marketframe.operators import analytics, bars, prediction, prices, reports, requests, series, store, temporal
 from marketframe.plans import ingest
 from marketframe.plans.warehouse import Warehouse
 from marketframe.sources import payloads
@@ -24,6 +24,7 @@ from marketframe.sources.landing import read_landed
 RISK_AS_OF = "2025-01-01T00:00:00Z"
 CHANGES_FROM = "2024-01-01T00:00:00Z"
 CHANGES_TO = "2025-01-01T00:00:00Z"
+PREDICT_FROM = "2025-07-01"
 
 
 # Stored columns the analytics need besides the identity.
@@ -199,6 +200,11 @@ def best_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return prices.best_forecast(analytic_observations(spark, folder))
 
 
+def predict_high_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every series is labelled high-risk in its next month, learned from the months before July 2025."""
+    return prediction.predict_high_risk(analytic_observations(spark, folder), PREDICT_FROM)
+
+
 # ------------------------------------------------------------ prices
 
 
@@ -312,6 +318,20 @@ def lookup_values_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return temporal.lookup_values_as_of(read_landed(spark, folder, "lookups"), analytic_observations(spark, folder))
 
 
+def answer_requests(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Names, price summary, trend and risk over the 90 days before each requested time, from the stored logs.
+
+    Loads what has landed, which adds nothing to a warehouse that holds it already, and answers from the stored tables.
+    """
+    wh = Warehouse(spark, warehouse)
+    return requests.answer_requests(
+        read_landed(spark, folder, "lookups"),
+        ingest.load_observation_log(wh, read_landed(spark, folder, "observations")),
+        ingest.load_asset_log(wh, read_landed(spark, folder, "asset_records")),
+        ingest.load_provider_log(wh, read_landed(spark, folder, "provider_records")),
+    )
+
+
 # ------------------------------------------------------------ reports
 
 
