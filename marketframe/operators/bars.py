@@ -53,7 +53,14 @@ def normalize_symbols(bar_files: DataFrame) -> DataFrame:
 
 
 def kept_bars(bar_files: DataFrame) -> DataFrame:
-    """The last N complete lines of every file (file order), with ``tail_rank`` 0 for the last."""
+    """The last N complete lines of every file (file order), with ``tail_rank`` 0 for the last.
+
+    Files read from a folder come with their last bars instead of their text.
+    """
+    if "kept" in bar_files.columns:
+        return bar_files.select("file_id", F.posexplode("kept").alias("tail_rank", "_bar")).select(
+            "file_id", "_bar.*", "tail_rank"
+        )
     lines = bar_line_rows(bar_files.select("file_id", "content", "bar_limit"), keep=("bar_limit",)).where("complete")
     rank = F.row_number().over(Window.partitionBy("file_id").orderBy(F.desc("line_no"))) - 1
     limit = F.coalesce(F.col("bar_limit"), F.lit(DEFAULT_BAR_LIMIT))
