@@ -10,10 +10,14 @@ defaults documented on each operator.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.operators import analytics, bars, prediction, prices, reports, requests, series, store, temporal
-from marketframe.plans import ingest
+from marketframe.operators import (
+    analytics, bars, outliers, prediction, prices, reports, requests, return_quantiles, series, store, temporal, trends,
+)
+from marketframe.plans import clustered, ingest
 from marketframe.plans.warehouse import Warehouse
 from marketframe.sources import payloads
 from marketframe.sources.bar_files import bar_lines as _bar_lines
@@ -205,6 +209,29 @@ def predict_high_risk(spark: SparkSession, folder: str) -> DataFrame:
     return prediction.predict_high_risk(analytic_observations(spark, folder), PREDICT_FROM)
 
 
+def clustered_series_risk(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Risk of every series from a log that is clustered once, as a table of the catalog, so that its rows don't move."""
+    stored = stored_observations(spark, folder, ANALYTIC_PAYLOAD)
+    return analytics.series_risk(clustered.write_clustered_log(stored, table or f"observations_{uuid.uuid4().hex}"))
+
+
+def rolling_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored closes far from their neighbours in time, with the later correction that the log discarded."""
+    return outliers.rolling_outliers(analytic_observations(spark, folder), read_landed(spark, folder, "observations"))
+
+
+def return_quantiles_by_period(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The worst, typical and best returns of every series in each month, quarter and year, from stored sketches."""
+    wh = Warehouse(spark, warehouse)
+    states = return_quantiles.monthly_return_states(analytic_observations(spark, folder))
+    return return_quantiles.return_quantiles_by_period(wh.replace_parts("return_states", states, "month"))
+
+
+def trend_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The successive trends of every series and the days on which they change."""
+    return trends.trend_breaks(analytic_observations(spark, folder))
+
+
 # ------------------------------------------------------------ prices
 
 

@@ -59,3 +59,10 @@ class Warehouse:
         """Write a derived table in full and return it as read back."""
         rows.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
+
+    def replace_parts(self, name: str, rows: DataFrame, part: str) -> DataFrame:
+        """Write ``rows`` to a derived table in place of the parts (values of column ``part``) that they belong to, and
+        return the whole table."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(part).parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name))
