@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe.llm.arrow_text import slices, utf8_values, words_of
+from marketframe.llm.stored import stored
 
 SYMBOLS = b"#*$%&|<>"
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -185,6 +186,8 @@ def measure(docs: DataFrame, text: str = "text", into: str = "measures") -> Data
             columns = [pa.array(column, field.type) for column, field in zip(zip(*rows), kind)]
             struct = pa.StructArray.from_arrays(columns, fields=list(kind))
             yield pa.RecordBatch.from_arrays([*batch.columns, struct], [*batch.schema.names, into])
+        # Idle workers live on beside the tasks of later stages.
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(into, MEASURES)]))
 
@@ -250,6 +253,9 @@ def judge(
 
 
 def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang", reach: float = 8.0) -> DataFrame:
-    """The rows of ``docs`` that pass, unchanged."""
-    bands = perplexity_bands(measure(docs.select(text, lang), text), lang, reach).checkpoint()
-    return judge(measure(docs, text), bands, lang).where("kept").select(*docs.columns)
+    """The rows of ``docs`` that pass, unchanged. Texts are measured once; columns may have any names."""
+    names = [f"column_{at}" for at in range(len(docs.columns))]
+    text, lang = (names[docs.columns.index(name)] for name in (text, lang))
+    measured = stored(measure(docs.toDF(*names), text))
+    judged = judge(measured, perplexity_bands(measured, lang, reach), lang)
+    return judged.where("kept").select(*names).toDF(*docs.columns)

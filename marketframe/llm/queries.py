@@ -6,13 +6,8 @@ or token ids, the job returns their digests, which are enough to compare two run
 
 from __future__ import annotations
 
-import hashlib
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketframe.llm import (
     bpe, html_text, jaccard_join, line_dedup, packing, periodic_runs, ppm, quality, ranked_search, reply_trees,
@@ -68,16 +63,11 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
 
 
-@F.pandas_udf(T.StringType())
-def ids_sha256(ids: pd.Series) -> pd.Series:
-    return ids.map(lambda row: hashlib.sha256(np.asarray(row, dtype="<u4").tobytes()).hexdigest())
-
-
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
-    decoded = bpe.decode(bpe.encode(table(spark, folder, "documents")))
-    return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_sha256("ids").alias("ids_sha256"),
+    both = bpe.round_trip(table(spark, folder, "documents"))
+    return both.select(
+        "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
