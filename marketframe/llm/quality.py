@@ -22,12 +22,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe.llm.arrow_text import slices, utf8_values, words_of
-from marketframe.llm.stored import stored
 
 SYMBOLS = b"#*$%&|<>"
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -162,17 +162,22 @@ def measures(text: bytes, words: list[bytes], cost: float, n_bytes: int) -> tupl
     )
 
 
-def measure(docs: DataFrame, text: str = "text", into: str = "measures") -> DataFrame:
+def corpus_model(docs: DataFrame, text: str = "text") -> Broadcast:
+    """The model of all texts of ``docs``, as every task can read it."""
+    counts = count_trigrams(docs, text).toPandas()
+    return docs.sparkSession.sparkContext.broadcast(fit_model(counts["trigram"].to_numpy(), counts["count"].to_numpy()))
+
+
+def measure(docs: DataFrame, text: str = "text", into: str = "measures", model: Broadcast | None = None) -> DataFrame:
     """``docs`` with a struct of measures for every row.
 
     Words are runs of anything but ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` the
     characters of ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier line, ``n_repeat_words``
     the words in five-word windows that occur twice or more, ``n_lettered`` the words with a letter
-    or digit, ``n_echoes`` the words that equal the one before. ``log_perplexity`` is per byte, under a model of all
-    texts of ``docs``, and ``word_log_perplexity`` per lettered word; a text without words has neither.
+    or digit, ``n_echoes`` the words that equal the one before. ``log_perplexity`` is per byte, under ``model`` (by default
+    that of all texts of ``docs``), and ``word_log_perplexity`` per lettered word; a text without words has neither.
     """
-    counts = count_trigrams(docs, text).toPandas()
-    model = docs.sparkSession.sparkContext.broadcast(fit_model(counts["trigram"].to_numpy(), counts["count"].to_numpy()))
+    model = model or corpus_model(docs, text)
     at, kind = docs.columns.index(text), pa.struct([(f.name, pa.int64() if f.dataType == T.LongType() else pa.float64()) for f in MEASURES])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,9 +258,13 @@ def judge(
 
 
 def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang", reach: float = 8.0) -> DataFrame:
-    """The rows of ``docs`` that pass, unchanged. Texts are measured once; columns may have any names."""
+    """The rows of ``docs`` that pass, unchanged; columns may have any names.
+
+    Texts are measured for the bands and again for the verdicts, which costs less than to keep a copy of them.
+    """
     names = [f"column_{at}" for at in range(len(docs.columns))]
     text, lang = (names[docs.columns.index(name)] for name in (text, lang))
-    measured = stored(measure(docs.toDF(*names), text))
-    judged = judge(measured, perplexity_bands(measured, lang, reach), lang)
-    return judged.where("kept").select(*names).toDF(*docs.columns)
+    rows = docs.toDF(*names)
+    model = corpus_model(rows, text)
+    bands = perplexity_bands(measure(rows.select(text, lang), text, model=model), lang, reach).checkpoint()
+    return judge(measure(rows, text, model=model), bands, lang).where("kept").select(*names).toDF(*docs.columns)
