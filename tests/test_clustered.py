@@ -21,10 +21,11 @@ def test_statistics_move_no_rows_of_a_clustered_log(spark, sf001):
         risk = analytics.series_risk(log)
         assert_same_rows(analytics.series_risk(stored).toPandas(), risk.toPandas(), rel=1e-9)
         plan = analytics.series_risk(log)._jdf.queryExecution().executedPlan().toString()
-        moved = re.split(r"\bExchange ", plan)[1:]
-        # What is moved was aggregated before, by series or by slice.
-        assert moved and all("Aggregate(" in part.split("FileScan")[0] for part in moved[:1] + moved[2:]), plan
-        assert "hashpartitioning(asset_id" not in plan.split("FileScan")[0].split("Window")[-1], plan
+        exchanges = [match.end() for match in re.finditer(r"\bExchange ", plan)]
+        # Whatever is moved was aggregated between the scan and the exchange.
+        assert exchanges and all("Aggregate(" in plan[at:].split("FileScan")[0] for at in exchanges), plan
+        # The rows themselves go from the scan through their window into the join.
+        assert "Exchange" not in plan.split("FileScan")[0].split("SortMergeJoin")[-1], plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
         spark.sql(f"DROP TABLE IF EXISTS {name}")
