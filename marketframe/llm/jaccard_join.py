@@ -112,7 +112,7 @@ def parities(grams: np.ndarray) -> bytes:
 
 
 def sketches(docs: DataFrame, size: int, least: float) -> DataFrame:
-    """``key``, ``n``, ``same`` (equal for equal sets), ``parity`` and ``cells`` of every document.
+    """``doc``, ``key``, ``n``, ``same`` (equal for equal sets), ``parity`` and ``cells`` of every document.
 
     Of equal sets that one task meets, only the first has cells.
     """
@@ -121,21 +121,24 @@ def sketches(docs: DataFrame, size: int, least: float) -> DataFrame:
         cells, met = Cells(least), set()
         for batch in slices(batches):
             rows = []
-            for text in utf8_values(batch, 1):
+            for text in utf8_values(batch, 2):
                 grams = shingles(text, size)
                 same = int((mix(grams).sum(dtype=U) ^ U(len(grams))).astype(np.int64))
                 new = same not in met
                 met.add(same)
                 rows.append((len(grams), same, parities(grams) if new else None, cells.of(grams) if new else None))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["key", "n", "same", "parity", "cells"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["doc", "key", "n", "same", "parity", "cells"])
 
-    return docs.select("key", "text").mapInArrow(run, "key long, n long, same long, parity binary, cells array<long>")
+    return docs.select("doc", "key", "text").mapInArrow(run, "doc long, key long, n long, same long, parity binary, cells array<long>")
 
 
 def first_regions(sketched: DataFrame) -> DataFrame:
-    """``region`` and ``member`` of cells with several members; cells with the same members are one region."""
-    rows = sketched.select("member", F.explode("cells").alias("cell"))
+    """``region`` and ``member`` of cells with several members; cells with the same members are one region.
+
+    The rows are dealt by cell once, for the count and for the join with it.
+    """
+    rows = sketched.select("member", F.explode("cells").alias("cell")).where("cell is not null").repartition("cell")
     shared = rows.groupBy("cell").agg(
         F.min("member").alias("first"), F.max("member").alias("last"), F.count("*").alias("rows"),
         F.bit_xor(F.xxhash64("member")).alias("all"),
@@ -240,8 +243,11 @@ def candidates(members: DataFrame, least: float, every: bool) -> DataFrame:
     return dealt.mapInArrow(run, "a long, b long").distinct()
 
 
-def verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those ``pairs`` whose texts have a likeness of ``percent`` hundredths or more."""
+def verified(docs: DataFrame, keys: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those ``pairs`` whose texts have a likeness of ``percent`` hundredths or more.
+
+    ``keys`` has the ``key`` of a text for every ``member``.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, grams = None, None
@@ -255,25 +261,26 @@ def verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Data
                 linked.append(100 * common >= percent * (len(own) + len(grams) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    wanted = sized(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-    texts = docs.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("text").alias("text"))
-    named = [texts.select(F.col("key").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab"]
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("member")).distinct()
+    wanted = sized(keys.join(paired, "member").select("member", "key"))
+    texts = docs.join(wanted, "key").groupBy("member").agg(F.min("text").alias("text"))
+    named = [texts.select(F.col("member").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab"]
     return pairs.join(named[0], "a").join(named[1], "b").select("a", "b", "a_text", "b_text").mapInArrow(run, "a long, b long")
 
 
 def linked_components(docs: DataFrame, sketched: DataFrame, size: int, percent: int) -> DataFrame:
-    """``node`` and ``component`` of the sets in ``sketched`` that are linked to one with a smaller key."""
+    """``node`` and ``component`` of the members of ``sketched`` that are linked to one with a smaller number."""
     least = percent / 100
     regions = stored(first_regions(sketched))
     members = regions.join(sketched.select("member", "n", "parity"), "member")
-    links = stored(verified(docs, stored(candidates(members.withColumn("component", F.col("member")), least, False)), size, percent))
+    links = stored(verified(docs, sketched, stored(candidates(members.withColumn("component", F.col("member")), least, False)), size, percent))
     known = components(links)
     labelled = members.join(known, members["member"] == known["node"], "left").select(
         *members.columns, F.coalesce("component", "member").alias("component")
     )
     open_ = labelled.groupBy("region").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one != other")
     apart = labelled.join(open_, "region", "left_semi")
-    more = stored(verified(docs, stored(candidates(apart, least, True)), size, percent))
+    more = stored(verified(docs, sketched, stored(candidates(apart, least, True)), size, percent))
     return components(links.unionByName(more))
 
 
@@ -288,22 +295,40 @@ def group_near_duplicates(
     without words is linked with nothing, and so is one with a null key, whose ``component_id`` is null. ``key`` must
     be an integer.
     """
-    rows = docs.select(docs[key].cast("long").alias("key"), docs[text].alias("text"))
+    grouped = text_groups(docs, key, text, size, percent)
+    return grouped.select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def text_groups(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+    """``doc``, ``key`` (a hash of the text), ``n`` and ``component`` for every row.
+
+    Texts are told apart by their hashes, not by the keys of their rows, which may be repeated.
+    """
+    rows = docs.select(docs[key].cast("long").alias("doc"), F.xxhash64(docs[text]).alias("key"), docs[text].alias("text"))
     sketched = stored(sketches(rows, size, percent / 100))
-    sets = sketched.where("n > 0 and key is not null").groupBy("same").agg(F.min("key").alias("member"))
-    named = sketched.where("cells is not null").join(sets, "same").select("member", "n", "parity", "cells")
-    unique = stored(named.dropDuplicates(["member"]))
-    linked = linked_components(rows.where("key is not null"), unique, size, percent)
-    classes = sets.join(linked, sets["member"] == linked["node"], "left").select(
-        "same", F.coalesce("component", "member").alias("component")
+    sets = sketched.where("n > 0 and doc is not null").groupBy("same").agg(
+        F.min("doc").alias("first_doc"), F.min("key").alias("first_key")
+    )
+    named = sketched.where("cells is not null").join(sets, "same").dropDuplicates(["same"])
+    unique = stored(named.select(
+        F.monotonically_increasing_id().alias("member"), "same", "first_doc", F.col("first_key").alias("key"), "n", "parity", "cells"
+    ))
+    linked = linked_components(rows.where("doc is not null"), unique, size, percent)
+    members = unique.join(linked, unique["member"] == linked["node"], "left").select(
+        "same", "first_doc", F.coalesce("component", "member").alias("group")
     )
-    own = F.when((F.col("n") > 0) & F.col("key").isNotNull(), F.col("component")).otherwise(F.col("key"))
-    grouped = sketched.select("key", "n", "same").join(classes, "same", "left")
-    return grouped.select(F.col("key").alias(key), F.col("n").alias("n_shingles"), own.alias("component_id"))
+    smallest = members.groupBy("group").agg(F.min("first_doc").alias("component"))
+    classes = members.join(smallest, "group").select("same", "component")
+    own = F.when((F.col("n") > 0) & F.col("doc").isNotNull(), F.col("component")).otherwise(F.col("doc"))
+    return sketched.select("doc", "key", "n", "same").join(classes, "same", "left").select("doc", "key", "n", own.alias("component"))
 
 
 def keep_one_each(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the rows that are near duplicates of one with a smaller key."""
-    groups = group_near_duplicates(docs, key, text, size, percent)
-    extra = stored(groups.where(F.col("component_id") != F.col(key)).select(key).distinct())
-    return docs.join(sized(extra), key, "left_anti").select(*docs.columns)
+    """``docs`` without the rows that are near duplicates of one with a smaller key.
+
+    Rows with the same key are judged one by one: each stays if no text like its own has a smaller key.
+    """
+    groups = text_groups(docs, key, text, size, percent)
+    extra = sized(stored(groups.where("component != doc").select("doc", "key").distinct()))
+    same_row = (docs[key].cast("long") == extra["doc"]) & (F.xxhash64(docs[text]) == extra["key"])
+    return docs.join(extra, same_row, "left_anti").select(*docs.columns)
