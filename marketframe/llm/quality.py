@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe.llm.arrow_text import slices, utf8_values, words_of
+from marketframe.llm.components import sized
 
 SYMBOLS = b"#*$%&|<>"
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -39,7 +40,7 @@ WORD_REACH, WORD_NOISE = 3.0, 15.0
 MEASURES = T.StructType(
     [T.StructField(name, T.LongType()) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     + [T.StructField("log_perplexity", T.DoubleType()), T.StructField("n_lettered", T.LongType())]
-    + [T.StructField("n_echoes", T.LongType()), T.StructField("word_log_perplexity", T.DoubleType())]
+    + [T.StructField("word_log_perplexity", T.DoubleType())]
 )
 
 
@@ -158,7 +159,7 @@ def measures(text: bytes, words: list[bytes], cost: float, n_bytes: int) -> tupl
     return (
         len(words), len(joined.translate(None, CONTINUATION_BYTES)), sum(map(text.count, [b"%c" % s for s in SYMBOLS])),
         len(lines) - len(set(lines)), repeated_words(words), cost / n_bytes if words else None,
-        lettered, sum(map(bytes.__eq__, words, words[1:])), cost / max(1, lettered) if words else None,
+        lettered, cost / max(1, lettered) if words else None,
     )
 
 
@@ -173,8 +174,8 @@ def measure(docs: DataFrame, text: str = "text", into: str = "measures", model:
 
     Words are runs of anything but ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` the
     characters of ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier line, ``n_repeat_words``
-    the words in five-word windows that occur twice or more, ``n_lettered`` the words with a letter
-    or digit, ``n_echoes`` the words that equal the one before. ``log_perplexity`` is per byte, under ``model`` (by default
+    the words in five-word windows that occur twice or more, ``n_lettered`` the words with a
+    letter or digit. ``log_perplexity`` is per byte, under ``model`` (by default
     that of all texts of ``docs``), and ``word_log_perplexity`` per lettered word; a text without words has neither.
     """
     model = model or corpus_model(docs, text)
@@ -203,23 +204,11 @@ def fails_counts(measures: str = "measures") -> F.Column:
     return (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
 
 
-def fails_symbols(measures: str = "measures", most: float = 0.3) -> F.Column:
-    """More than ``most`` symbols a word: tables of links, markup, filler."""
-    m = F.col(measures)
-    return m["n_symbols"] > most * m["n_words"]
-
-
-def fails_echoes(measures: str = "measures", most: float = 0.2) -> F.Column:
-    """More than ``most`` of the words only repeat the word before; in prose hardly any do."""
-    m = F.col(measures)
-    return m["n_echoes"] > most * m["n_words"]
-
-
 def perplexity_bands(measured: DataFrame, lang: str, reach: float) -> DataFrame:
     """``lang``, and ``low`` and ``high`` per byte and per word: the quartiles of the texts that pass the counts, moved
     out by ``reach`` and WORD_REACH times their distance. Where a language's texts are all alike, the distance counts
     as 0.02 a byte and 0.1 a word at least."""
-    good = measured.where(~fails_counts() & ~fails_symbols() & ~fails_echoes())
+    good = measured.where(~fails_counts())
     quartiles = good.groupBy(measured[lang].alias("lang")).agg(*(
         F.percentile_approx(f"measures.{name}", [0.25, 0.75], 10_000).alias(name)
         for name in ("log_perplexity", "word_log_perplexity")
@@ -238,8 +227,7 @@ def perplexity_bands(measured: DataFrame, lang: str, reach: float) -> DataFrame:
 def judge(
     measured: DataFrame, bands: DataFrame, lang: str = "lang", into: str = "kept", noise: float = 6.0
 ) -> DataFrame:
-    """``measured`` with a boolean ``into``: it passes the counts of words, symbols and echoes, and its perplexity lies
-    in its language's bands.
+    """``measured`` with a boolean ``into``: it passes the counts, and its perplexity lies in its language's bands.
 
     The mean over few characters varies more, so the band per byte is wider by ``noise`` / sqrt(characters) on both
     sides, and that per word by WORD_NOISE / sqrt(lettered words). A null language is a language of its own; one without a band has no limits.
@@ -253,7 +241,7 @@ def judge(
 
     likely = inside("log_perplexity", "", noise, "word_chars") & inside("word_log_perplexity", "word_", WORD_NOISE, "n_lettered")
     judged = measured.join(bands, measured[lang].eqNullSafe(F.col("__lang")), "left")
-    passes = ~fails_counts() & ~fails_symbols() & ~fails_echoes() & F.coalesce(likely, F.lit(True))
+    passes = ~fails_counts() & F.coalesce(likely, F.lit(True))
     return judged.withColumn(into, passes).drop("__lang", *(f"__{name}" for name in limits))
 
 
@@ -267,4 +255,4 @@ def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang", reach: fl
     rows = docs.toDF(*names)
     model = corpus_model(rows, text)
     bands = perplexity_bands(measure(rows.select(text, lang), text, model=model), lang, reach).checkpoint()
-    return judge(measure(rows, text, model=model), bands, lang).where("kept").select(*names).toDF(*docs.columns)
+    return judge(measure(rows, text, model=model), sized(bands), lang).where("kept").select(*names).toDF(*docs.columns)
