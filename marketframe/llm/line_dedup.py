@@ -1,11 +1,12 @@
 """Removing lines that a site repeats on many of its pages: menus, notices, calls to subscribe.
 
-Lines are counted per site by the pages that hold them. Copies and near copies of
-a page count as one page, so a page that was crawled often, or stands there in
-several versions, doesn't lose its own text.
+A line's share is the number of pages that hold it over that of all pages of the
+site. Copies and near copies of a page count as one page, so a page that was crawled
+often, or stands there in several versions, doesn't lose its own text.
 
-Near copies are found by sketches, the smallest hashes of a page's three-word
-n-grams. Pages that share one of the first of these are compared with the first
+Near copies are found by sketches, the smallest hashes of the three-word n-grams in
+a page's running text. Short lines are left out, as menus make different pages look
+alike. Pages that share one of the first hashes are compared with the first
 page that has it, not with each other, so the work grows with the pages alone.
 """
 
@@ -19,8 +20,8 @@ from marketframe.llm.stored import stored
 
 #: Up to so many boilerplate lines of all sites together go to every task; beyond that the pages are joined by site.
 BROADCAST_LINES = 500_000
-#: On so many pages, a line is boilerplate from a smaller share of the site on.
-MANY_PAGES, MANY_RATIO = 10, 0.01
+#: Lines with fewer words are no running text.
+PROSE_WORDS = 10
 #: Hashes in a page's sketch, and how many of them lead to pages to compare it with.
 SKETCH, PROBES = 64, 8
 #: Pages are near copies if their n-grams have this Jaccard likeness, as their sketches estimate it.
@@ -38,9 +39,11 @@ def line_keys(text: Column) -> Column:
 def near_copies(pages: DataFrame) -> DataFrame:
     """``page`` and ``original`` for near copies within a site, from ``site``, ``page`` (a hash of ``text``) and ``text``.
 
-    All pages of a group have the same original, which has no row itself.
+    All pages of a group have the same original, which has no row itself. Pages without running text only match exact
+    copies.
     """
-    words = pages.withColumn("words", F.split(F.btrim("text"), r"\s+"))
+    lines = F.transform(F.split("text", "\n"), lambda line: F.split(F.btrim(line, F.lit(" \t\r")), r"\s+"))
+    words = pages.withColumn("words", F.flatten(F.filter(lines, lambda line: F.size(line) >= PROSE_WORDS))).where("size(words) > 0")
     grams = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2)))
     sketch = F.slice(F.sort_array(F.array_distinct(grams)), 1, SKETCH)
     sketches = stored(words.select("site", "page", sketch.alias("sketch")).dropDuplicates(["site", "page"]))
@@ -57,9 +60,9 @@ def near_copies(pages: DataFrame) -> DataFrame:
 
 def boilerplate_lines(docs: DataFrame, site: str, text: str, max_ratio: float, min_pages: int) -> DataFrame:
     """``site`` and ``lines``: hashes of the lines that at least ``min_pages`` and more than ``max_ratio`` of its different
-    pages hold, or at least MANY_PAGES and more than MANY_RATIO of them.
+    pages hold.
 
-    A site has at most (lines per page / the smaller ratio) such lines, however many pages it has.
+    A site has at most (lines per page / ``max_ratio``) such lines, however many pages it has.
     """
     pages = docs.select(docs[site].alias("site"), F.xxhash64(docs[text]).alias("page"), docs[text].alias("text")).where(
         "site is not null and text is not null"
@@ -71,22 +74,18 @@ def boilerplate_lines(docs: DataFrame, site: str, text: str, max_ratio: float, m
     totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
     lines = pages.select("site", "page", F.explode("lines").alias("line"))
     counts = lines.where("line is not null").distinct().groupBy("site", "line").agg(F.count("*").alias("held_by"))
-    held_by, on_pages = F.col("held_by"), F.col("pages")
-    often = (held_by >= min_pages) & (held_by > max_ratio * on_pages)
     return (
-        counts.where(held_by >= min(min_pages, MANY_PAGES)).join(totals, "site")
-        .where(often | (held_by >= MANY_PAGES) & (held_by > MANY_RATIO * on_pages))
+        counts.where(F.col("held_by") >= min_pages).join(totals, "site").where(F.col("held_by") > max_ratio * F.col("pages"))
         .groupBy("site").agg(F.collect_set("line").alias("lines"))
     )
 
 
 def drop_repeated_lines(
-    docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.05, min_pages: int = 3
+    docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.01, min_pages: int = 5
 ) -> DataFrame:
     """``docs`` with the same rows and columns, and texts without the boilerplate lines of their site.
 
     A line is boilerplate if at least ``min_pages`` different pages and more than ``max_ratio`` of the site's hold it.
-    On a site with many pages a smaller share is no chance any more: MANY_PAGES and more than MANY_RATIO are enough.
     A text without such a line, a null text and the texts of a null site stay as they are; a text of nothing else
     becomes empty.
     """
