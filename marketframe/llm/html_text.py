@@ -4,8 +4,8 @@ A page falls into blocks at its block-level tags. The first pass labels blocks
 that speak for themselves: those in menus, footers, forms and the like and those
 made of links are out; long ones with as many common words as running text are
 in. The second pass gives every block left open, mostly short ones, the label of
-its nearest decided neighbours. An article element speaks for its blocks: those are
-left out only if they stand between two that are out.
+its nearest decided neighbours. Article elements that hold most of the running text
+speak for their blocks: those are left out only if they stand between two that are out.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from marketframe.llm.arrow_text import slices
 
 #: Comments, elements whose content isn't text, and tags with quoted values.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|select|textarea|button|title|object)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|select|textarea|button|title|object)(?![\w:-]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+))>|<[!?][^>]*>",
     re.S | re.I,
 )
@@ -42,9 +42,15 @@ AROUND = frozenset(
     "notice notices notification overlay pagination pager popup promo promoted promotion recommended related replies "
     "respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+#: Class names that begin so tell what a container has or lacks, not what it is.
+STATES = frozenset("has no not with without".split())
+#: Class names of containers of the main text. Beside them, names of several words tell about the layout.
+CENTRAL = frozenset("article content entry main post story".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 UNSEEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
+SENTENCE_END = re.compile(r"[.!?…。！？؟।][\"'”’»)\]]*$")
+
 #: Common words of running text in English, German, French and Spanish.
 COMMON = frozenset(
     "a an and are as at be by for from has he in is it of on or that the this to was were which with "
@@ -69,6 +75,13 @@ class Block(NamedTuple):
     outside: bool
 
 
+def names_surroundings(names: Iterable[str]) -> bool:
+    """Whether the names of an element say that it lies around the article."""
+    parts = [[word for word in re.split(r"[^a-z]+", name) if word] for name in names]
+    parts = [words for words in parts if words and words[0] not in STATES and not AROUND.isdisjoint(words)]
+    return any(len(words) == 1 for words in parts) or bool(parts) and CENTRAL.isdisjoint(names)
+
+
 def is_around(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element lies around the article: by its tag, its names, or because nobody sees it."""
     if tag in OUTSIDE or tag == "header" and not in_article:
@@ -76,7 +89,7 @@ def is_around(tag: str, attributes: str, in_article: bool) -> bool:
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
     names = " ".join(next(filter(None, found), "") for found in NAMED.findall(attributes)).lower()
-    return not AROUND.isdisjoint(re.split(r"[^a-z]+", names)) or bool(UNSEEN.search(attributes))
+    return names_surroundings(names.split()) or bool(UNSEEN.search(attributes))
 
 
 def blocks_of(page: str) -> Iterator[Block]:
@@ -103,7 +116,7 @@ def blocks_of(page: str) -> Iterator[Block]:
         tag = (found[3] or "").lower()
         if tag == "a":
             in_link = int(not found[2])
-        elif tag in ("br", "img", "wbr") or found[1]:
+        elif tag in ("br", "img") or found[1]:
             texts.append(" ")
         elif tag in BLOCKS:
             yield from block()
@@ -122,33 +135,54 @@ def blocks_of(page: str) -> Iterator[Block]:
     yield from block()
 
 
-def first_label(block: Block, rules: Rules) -> bool | None:
+def has_common_words(text: str, rules: Rules) -> bool:
+    words = text.lower().split()
+    return sum(word in COMMON for word in words) >= rules.common_words * len(words)
+
+
+def first_label(block: Block, rules: Rules, known: bool) -> bool | None:
     """Whether a block belongs to the main text, or None if that depends on its neighbours.
 
-    Within an article, running text needn't look like it: tables, code and other languages have few common words.
+    In a language that isn't ``known``, long blocks that end like a sentence are running text. Within an article,
+    running text needn't look like it: tables and code have few common words.
     """
     if block.outside or block.linked > rules.most_links:
         return False
     if len(block.text) < rules.short:
         return None
-    words = block.text.lower().split()
-    if sum(word in COMMON for word in words) >= rules.common_words * len(words):
+    if has_common_words(block.text, rules) or not known and SENTENCE_END.search(block.text):
         return True
     return None if block.in_article else False
 
 
+def knows_language(blocks: list[Block], rules: Rules) -> bool:
+    """Whether most of what reads like sentences has common words of the languages known here."""
+    known = other = 0
+    for block in blocks:
+        if len(block.text) >= rules.short and block.linked <= rules.most_links:
+            if has_common_words(block.text, rules):
+                known += len(block.text)
+            elif SENTENCE_END.search(block.text):
+                other += len(block.text)
+    return known >= other
+
+
 def main_text(page: str, rules: Rules = Rules()) -> str:
     """The main text of an HTML page, its blocks joined by an empty line."""
     blocks = [block for block in blocks_of(page) if not block.outside]
+    known = knows_language(blocks, rules)
+    labelled = [(block, first_label(block, rules, known)) for block in blocks]
+    inside, beside = (sum(len(b.text) for b, label in labelled if label and b.in_article == x) for x in (True, False))
     if any(block.in_article for block in blocks):
-        blocks = [block for block in blocks if block.in_article]
-    labels = [first_label(block, rules) for block in blocks]
+        # Articles with less running text than the rest of the page are teasers of others, but for their running text.
+        labelled = [(b, label) for b, label in labelled if b.in_article and (label or inside >= beside) or not b.in_article and inside < beside]
+    blocks, labels = [b for b, _ in labelled], [label for _, label in labelled]
     before, after = list(labels), list(labels)
     for at in range(1, len(labels)):
         before[at] = labels[at] if labels[at] is not None else before[at - 1]
     for at in range(len(labels) - 2, -1, -1):
         after[at] = labels[at] if labels[at] is not None else after[at + 1]
-    readable = True in labels  # otherwise the language may be one without common words here, and no neighbour can be in
+    readable = True in labels  # otherwise no neighbour can be in
     kept = []
     for at, block in enumerate(blocks):
         near = {before[at], after[at]}
