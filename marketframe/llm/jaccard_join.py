@@ -28,6 +28,7 @@ from math import floor
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,13 +113,14 @@ def parities(grams: np.ndarray) -> bytes:
 
 
 def sketches(docs: DataFrame, size: int, least: float) -> DataFrame:
-    """``doc``, ``key``, ``n``, ``same`` (equal for equal sets), ``parity`` and ``cells`` of every document.
+    """``doc``, ``key``, ``member`` (the row's number), ``n``, ``same`` (equal for equal sets), ``parity`` and ``cells`` of
+    every document.
 
     Of equal sets that one task meets, only the first has cells.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, met = Cells(least), set()
+        cells, met, number = Cells(least), set(), TaskContext.get().partitionId() << 33
         for batch in slices(batches):
             rows = []
             for text in utf8_values(batch, 2):
@@ -126,11 +128,13 @@ def sketches(docs: DataFrame, size: int, least: float) -> DataFrame:
                 same = int((mix(grams).sum(dtype=U) ^ U(len(grams))).astype(np.int64))
                 new = same not in met
                 met.add(same)
-                rows.append((len(grams), same, parities(grams) if new else None, cells.of(grams) if new else None))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["doc", "key", "n", "same", "parity", "cells"])
+                rows.append((number, len(grams), same, parities(grams) if new else None, cells.of(grams) if new else None))
+                number += 1
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names)
 
-    return docs.select("doc", "key", "text").mapInArrow(run, "doc long, key long, n long, same long, parity binary, cells array<long>")
+    names = ["doc", "key", "member", "n", "same", "parity", "cells"]
+    return docs.select("doc", "key", "text").mapInArrow(run, "doc long, key long, member long, n long, same long, parity binary, cells array<long>")
 
 
 def first_regions(sketched: DataFrame) -> DataFrame:
@@ -306,14 +310,11 @@ def text_groups(docs: DataFrame, key: str, text: str, size: int, percent: int) -
     """
     rows = docs.select(docs[key].cast("long").alias("doc"), F.xxhash64(docs[text]).alias("key"), docs[text].alias("text"))
     sketched = stored(sketches(rows, size, percent / 100))
-    sets = sketched.where("n > 0 and doc is not null").groupBy("same").agg(
-        F.min("doc").alias("first_doc"), F.min("key").alias("first_key")
-    )
-    named = sketched.where("cells is not null").join(sets, "same").dropDuplicates(["same"])
-    unique = stored(named.select(
-        F.monotonically_increasing_id().alias("member"), "same", "first_doc", F.col("first_key").alias("key"), "n", "parity", "cells"
-    ))
-    linked = linked_components(rows.where("doc is not null"), unique, size, percent)
+    sets = sketched.where("n > 0").groupBy("same").agg(
+        F.min("doc").alias("first_doc"), F.min(F.when(F.col("cells").isNotNull(), F.col("member"))).alias("member")
+    ).where("first_doc is not null").select("member", "first_doc")
+    unique = stored(sketched.drop("doc").join(sized(stored(sets)), "member"))
+    linked = linked_components(rows, unique, size, percent)
     members = unique.join(linked, unique["member"] == linked["node"], "left").select(
         "same", "first_doc", F.coalesce("component", "member").alias("group")
     )
