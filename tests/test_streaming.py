@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 from datetime import datetime, timezone
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,12 @@ from marketframe.plans.warehouse import checkpoint_root
 from marketframe.streaming import jobs as streams
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    """Every part file is a micro-batch of its own, so that later ones meet what earlier ones stored."""
+    monkeypatch.setattr(streams, "landed_stream", partial(streams.landed_stream, max_files_per_trigger=1))
+
+
 def _land_in_parts(spark, src_folder: str, table: str, order: str, parts: int, dest: str, first: int = 0,
                    upto: int | None = None) -> None:
     """Write a landed table as ``parts`` files in arrival order, with increasing modification times."""
