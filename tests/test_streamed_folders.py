@@ -16,6 +16,7 @@ from marketframe.streaming import jobs as streams
 #: Each stream with the batch job that gives the same rows, and the tables it reads with the order of their rows.
 STREAMS = {
     "stream_asset_state": (jobs.asset_state_as_of, {"asset_records": "asset_seq"}),
+    "stream_bar_files": (jobs.ingest_daily_bars, {"bar_files": "file_id"}),
 }
 
 
