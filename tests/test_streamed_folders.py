@@ -17,6 +17,7 @@ from marketframe.streaming import jobs as streams
 STREAMS = {
     "stream_asset_state": (jobs.asset_state_as_of, {"asset_records": "asset_seq"}),
     "stream_bar_files": (jobs.ingest_daily_bars, {"bar_files": "file_id"}),
+    "stream_latest_values": (jobs.latest_values, {"observations": "obs_seq"}),
 }
 
 
