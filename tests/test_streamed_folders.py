@@ -18,6 +18,7 @@ STREAMS = {
     "stream_asset_state": (jobs.asset_state_as_of, {"asset_records": "asset_seq"}),
     "stream_bar_files": (jobs.ingest_daily_bars, {"bar_files": "file_id"}),
     "stream_latest_values": (jobs.latest_values, {"observations": "obs_seq"}),
+    "stream_forecast": (jobs.series_forecast, {"observations": "obs_seq"}),
 }
 
 
