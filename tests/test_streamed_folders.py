@@ -20,6 +20,7 @@ STREAMS = {
     "stream_latest_values": (jobs.latest_values, {"observations": "obs_seq"}),
     "stream_forecast": (jobs.series_forecast, {"observations": "obs_seq"}),
     "stream_payload_ingest": (jobs.ingest_payloads, {"payload_batches": "batch_id"}),
+    "stream_series_details": (jobs.series_details, {"observations": "obs_seq"}),
 }
 
 
