@@ -19,6 +19,7 @@ STREAMS = {
     "stream_bar_files": (jobs.ingest_daily_bars, {"bar_files": "file_id"}),
     "stream_latest_values": (jobs.latest_values, {"observations": "obs_seq"}),
     "stream_forecast": (jobs.series_forecast, {"observations": "obs_seq"}),
+    "stream_lookup_values": (jobs.lookup_values_as_of, {"observations": "obs_seq", "lookups": "probe_id"}),
     "stream_payload_ingest": (jobs.ingest_payloads, {"payload_batches": "batch_id"}),
     "stream_series_details": (jobs.series_details, {"observations": "obs_seq"}),
 }
