@@ -21,6 +21,7 @@ STREAMS = {
     "stream_forecast": (jobs.series_forecast, {"observations": "obs_seq"}),
     "stream_lookup_values": (jobs.lookup_values_as_of, {"observations": "obs_seq", "lookups": "probe_id"}),
     "stream_payload_ingest": (jobs.ingest_payloads, {"payload_batches": "batch_id"}),
+    "stream_observation_load": (jobs.load_observations, {"observations": "obs_seq"}),
     "stream_series_details": (jobs.series_details, {"observations": "obs_seq"}),
 }
 
