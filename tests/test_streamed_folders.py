@@ -23,6 +23,7 @@ STREAMS = {
     "stream_payload_ingest": (jobs.ingest_payloads, {"payload_batches": "batch_id"}),
     "stream_observation_load": (jobs.load_observations, {"observations": "obs_seq"}),
     "stream_series_details": (jobs.series_details, {"observations": "obs_seq"}),
+    "stream_series_risk": (jobs.series_risk, {"observations": "obs_seq"}),
 }
 
 
