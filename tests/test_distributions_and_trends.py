@@ -49,6 +49,24 @@ def test_outliers_equal_brute_force(spark, block_values):
     assert got == expected and ("flat", 9) in got and ("few", 5) not in got
 
 
+def test_outliers_are_found_once(spark):
+    rows = [("a", "s", builders.DAY0 + timedelta(hours=i), {"close": v}) for i, v in enumerate(walk(30, 5))]
+    submitted = builders.observations(spark, rows)
+    found = outliers.rolling_outliers(store.store_observations(submitted), submitted)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "FlatMapGroups" not in plan  # only their corrections are still to be joined
+
+
+def test_surroundings_taken_in_parts(monkeypatch):
+    values = np.array(walk(100, 6))
+    whole = outliers.surroundings(values, 4)
+    monkeypatch.setattr(outliers, "HELD_NUMBERS", 70)
+    for a, b in zip(whole, outliers.surroundings(values, 4)):
+        assert np.array_equal(a, b)
+    near = values[46:55]
+    assert [x[50] for x in whole] == [9, np.median(near), np.median(np.abs(near - np.median(near)))]
+
+
 def test_return_quantiles_have_the_right_ranks(spark, warehouse_root):
     times = [builders.DAY0 + timedelta(minutes=37 * i) for i in range(12_000)]
     values = walk(len(times), 4)
